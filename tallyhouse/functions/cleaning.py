@@ -12,7 +12,8 @@ MISSING_NUMBER = -999
 MISSING_TEXT = "unknown"
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
-_OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def as_column(column: Column | str) -> Column:
@@ -45,13 +46,17 @@ def whole_digits(number: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case text and strip outer white space, tabs and no-break spaces included."""
-    return F.lower(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""))
+    text = as_column(text)
+    # Nearly all values start and end with a visible ASCII character, and sparing them the trim halves the cost.
+    is_unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.lower(F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE))))
 
 
 def parse_double(text: Column | str) -> Column:
     """Read a finite decimal number. Anything else is null, also what a plain cast accepts ("NaN", "1d", "0x1p3")."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    # The remainder keeps finite numbers and turns an overflow such as "1e999" into NaN, without parsing twice.
+    return F.when(text.rlike(_DECIMAL_NUMBER), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_bigint(text: Column | str) -> Column:

@@ -79,7 +79,7 @@ class FilingHistory:
 
     @property
     def _releases(self) -> Releases:
-        return Releases(self.warehouse.spark, self.warehouse.path(FILINGS))
+        return self.warehouse.releases(FILINGS)
 
     def _index(self) -> dict[str, str]:
         """Each report year's folder, relative to the table."""

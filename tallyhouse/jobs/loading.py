@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import identity, profiling, quality
@@ -22,7 +22,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TRANSACTIONS = "raw.transactions"
+TRANSACTIONS = "raw.card_transactions"
 CAMPAIGNS = "raw.campaigns"
 REGULATORY = "raw.regulatory"
 REJECTED_CALL_FILES = "rejects.call_files"
@@ -105,7 +105,7 @@ def load_campaigns(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the calls of the sound files. One bad outcome or age rejects its whole file, which is then listed."""
     calls = parse_call_lines(lines)
 
-    def complaint(count: str, what: str):
+    def complaint(count: str, what: str) -> Column:
         return F.when(F.col(count) > 0, F.format_string(f"%d of %d records with {what}", count, "row_count"))
 
     reason = F.concat_ws(
@@ -133,8 +133,9 @@ def load_regulatory(filing_files: str, warehouse: Warehouse) -> DataFrame:
 
 def load_all_sources(landed: LandedFiles, warehouse: Warehouse) -> list[LoaderOutcome]:
     """Run the three loaders in turn. One that fails does not stop the next; the outcomes say which did."""
+    spark = warehouse.spark
     loaders: list[tuple[str, str, Callable[[], DataFrame]]] = [
-        ("load_campaigns", CAMPAIGNS, lambda: load_campaigns(read_call_lines(warehouse.spark, landed.calls), warehouse)),
+        ("load_campaigns", CAMPAIGNS, lambda: load_campaigns(read_call_lines(spark, landed.calls), warehouse)),
         ("load_regulatory", REGULATORY, lambda: load_regulatory(landed.filings, warehouse)),
         ("load_transactions", TRANSACTIONS, lambda: load_transactions(landed.transactions, landed.identity, warehouse)),
     ]
@@ -154,7 +155,7 @@ def load_all_sources(landed: LandedFiles, warehouse: Warehouse) -> list[LoaderOu
 
 
 def write_samples(datasets: Mapping[str, DataFrame], warehouse: Warehouse, rows: int = 1000) -> dict[str, str]:
-    """Write the first rows of each raw dataset as CSV for development, and return the paths. Absent ones are skipped."""
+    """Write the first rows of each raw dataset that is given as CSV, for development, and return the paths."""
     for name in SAMPLE_ORDER.keys() - datasets.keys():
         log.warning("No sample of %s: the dataset is missing", name)
 

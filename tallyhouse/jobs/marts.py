@@ -15,6 +15,9 @@ from tallyhouse.sources.warehouse import Warehouse
 VIEWS = ("stg_transactions", "stg_campaigns", "customer_risk_profile", "campaign_response")
 MARTS = ("mart_fraud_dashboard", "mart_campaign_performance", "mart_customer_360")
 
+# The columns in which aggregated models count their staged rows.
+_ROW_TOTALS = ("total_transactions", "total_contacts")
+
 
 def build_models(transactions: DataFrame, calls: DataFrame) -> dict[str, DataFrame]:
     """All seven models by name. The risk profile is computed once, for both marts that rest on it."""
@@ -54,7 +57,7 @@ def publish_marts(transactions: DataFrame, calls: DataFrame, warehouse: Warehous
 
 def _sizes(models: Mapping[str, DataFrame], materialized: str) -> DataFrame:
     def size(name: str, model: DataFrame) -> DataFrame:
-        rows_behind = next((total for total in ("total_transactions", "total_contacts") if total in model.columns), None)
+        rows_behind = next((total for total in _ROW_TOTALS if total in model.columns), None)
         return model.agg(
             F.lit(name).alias("model"),
             F.lit(materialized).alias("materialized"),

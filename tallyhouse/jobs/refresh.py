@@ -68,7 +68,7 @@ def quality_gate(transactions: DataFrame, calls: DataFrame) -> GateResult:
 
 def published_marts(warehouse: Warehouse) -> Releases:
     """The marts that the weekly refresh has checked. Read one with `published_marts(warehouse).read(name)`."""
-    return Releases(warehouse.spark, warehouse.path("published"))
+    return warehouse.releases("published")
 
 
 def weekly_refresh(
@@ -103,7 +103,9 @@ def weekly_refresh(
     return RefreshOutcome(built_rows, None, [])
 
 
-def _store_raw(transactions: DataFrame, calls: DataFrame, filings: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def _store_raw(
+    transactions: DataFrame, calls: DataFrame, filings: DataFrame, warehouse: Warehouse
+) -> dict[str, DataFrame]:
     writes = {
         "card_transactions": partial(warehouse.replace_checked, loading.TRANSACTIONS, transactions),
         "campaigns": partial(warehouse.replace_checked, loading.CAMPAIGNS, calls),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
@@ -17,7 +18,7 @@ from tallyhouse.ml.trees import TreeEnsemble
 from tallyhouse.session import materialize, scratch_folder
 
 # Every tree level is a pass with one task per partition, so partitions smaller than this only add overhead.
-_MIN_ROWS_PER_TASK = 40_000
+_MIN_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,10 @@ class LearningCurve:
 
 def boost(features: DataFrame, split: Split, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Add trees until the loss on the validation rows stops falling. Test rows play no part."""
-    classifier = _classifier(settings).setParams(validationIndicatorCol="validates", validationTol=settings.min_loss_gain)
-    return export_trees(classifier.fit(_examples(features.where(~split.is_test()), split)), features)
+    classifier = _classifier(settings).setParams(
+        validationIndicatorCol="validates", validationTol=settings.min_loss_gain
+    )
+    return export_trees(features.sparkSession, classifier.fit(_examples(features.where(~split.is_test()), split)))
 
 
 def boost_until_auc_stalls(
@@ -66,25 +69,24 @@ def boost_until_auc_stalls(
     """The trees up to the best validation AUC, searching on until `patience` further trees bring no gain.
 
     MLlib cannot add trees to a fitted model. So it is given a budget of trees, and a larger one if the curve has not
-    stalled within it.
+    stalled within it. More rows keep the curve rising for longer, so large tables get the full budget at once.
     """
     examples = _examples(features.where(~split.is_test() & ~split.is_validation()), split)
     if not all(stratum.validation_rows for stratum in split.strata):
         raise ModelError("Too few rows: the validation part lacks a class")
     validation = materialize(features.where(split.is_validation()))
 
-    budget = min(2 * settings.patience, settings.max_rounds)
+    budget = min(max(2 * settings.patience, math.isqrt(split.fit_rows)), settings.max_rounds)
     while True:
-        trees = export_trees(_classifier(settings).setMaxIter(budget).fit(examples), features)
+        trees = export_trees(features.sparkSession, _classifier(settings).setMaxIter(budget).fit(examples))
         curve = _follow_auc(TreeEnsemble.from_table(trees, FEATURES), validation, settings.patience)
         if budget == settings.max_rounds or curve.best_round + settings.patience <= budget:
             return trees.where(F.col("tree_id") < curve.best_round), curve
         budget = min(2 * budget, settings.max_rounds)
 
 
-def export_trees(model: GBTClassificationModel, features: DataFrame) -> DataFrame:
+def export_trees(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
     """A fitted model as a table of trees whose leaves add up to the log-odds, read from MLlib's saved form."""
-    spark = features.sparkSession
     folder = scratch_folder(spark, "boosted-trees")
     model.save(folder)
 
@@ -92,7 +94,7 @@ def export_trees(model: GBTClassificationModel, features: DataFrame) -> DataFram
     is_split = node["leftChild"] >= 0
     # MLlib sends a value equal to the threshold left, and its margin is half the log-odds.
     threshold = node["split"]["leftCategoriesOrThreshold"][0]
-    just_above = F.reflect(F.lit("java.lang.Math"), F.lit("nextUp"), threshold).cast("double")
+    just_above = threshold + F.greatest(F.abs(threshold) * math.ulp(1.0), F.lit(math.ulp(0.0)))
     log_odds = 2 * F.lit(model.treeWeights)[F.col("treeID")] * node["prediction"]
     exported = F.struct(
         node["id"].alias("node_id"),
@@ -113,7 +115,7 @@ def _examples(rows: DataFrame, split: Split) -> DataFrame:
         raise ModelError("Training needs both frauds and other transactions")
     spark = rows.sparkSession
     most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = min(most_tasks, (split.train_rows(0) + split.train_rows(1)) // _MIN_ROWS_PER_TASK + 1)
+    tasks = min(most_tasks, split.fit_rows // _MIN_ROWS_PER_TASK + 1)
     return materialize(
         rows.repartition(tasks, split.key)
         .sortWithinPartitions(split.key)

@@ -49,7 +49,8 @@ class CategoryCodes:
         )
         values = with_row_number(transactions.select(F.inline(F.array(*pairs))).distinct(), ["feature", "value"], "at")
         starts = dict(values.groupBy("feature").agg(F.min("at")).collect())
-        return cls(values.select("feature", "value", (F.col("at") - relabel("feature", starts, 0)).cast("int").alias("code")))
+        code = (F.col("at") - relabel("feature", starts, 0)).cast("int")
+        return cls(values.select("feature", "value", code.alias("code")))
 
     @classmethod
     def of(cls, spark: SparkSession, values: Mapping[str, Sequence[str]]) -> CategoryCodes:
@@ -66,7 +67,7 @@ class CategoryCodes:
         if self._inline is not None:
             return encoded.withColumns({name: relabel(name, self._inline[name], MISSING_NUMBER) for name in CATEGORIES})
         for name in CATEGORIES:
-            codes = self.table.where(F.col("feature") == name).select(F.col("value").alias(name), F.col("code").alias("_code"))
+            codes = self.table.where(F.col("feature") == name).select("value", "code").toDF(name, "_code")
             encoded = skew_safe_join(encoded, codes, [name], "left")
             encoded = encoded.withColumn(name, F.coalesce("_code", F.lit(MISSING_NUMBER))).drop("_code")
         return encoded.select(*transactions.columns)

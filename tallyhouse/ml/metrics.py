@@ -80,7 +80,9 @@ def class_scores(hits: str, false_alarms: str, misses: str) -> list[Column]:
     return [_share(F.col(hits), predicted), _share(F.col(hits), actual), _share(F.col(hits) * 2, predicted + actual)]
 
 
-def classification_report(scored: DataFrame, label: str, probability: str, cutoff: float = DECISION_CUTOFF) -> DataFrame:
+def classification_report(
+    scored: DataFrame, label: str, probability: str, cutoff: float = DECISION_CUTOFF
+) -> DataFrame:
     """Precision, recall, F1 and support of each class, with accuracy and the plain and weighted means."""
     others = F.col("true_negatives") + F.col("false_positives")
     frauds = F.col("true_positives") + F.col("false_negatives")
@@ -128,7 +130,8 @@ def _area(levels: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) ->
     sums = [F.sum(name).alias(name) for name in ("positives", "negatives", *also_sum)]
 
     def negatives_so_far(partition: Sequence[str], order: str) -> Column:
-        return F.sum(negatives).over(Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        in_order = Window.partitionBy(*partition).orderBy(order)
+        return F.sum(negatives).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     ranges = (
         levels.repartitionByRange(*by, "level")

@@ -87,6 +87,16 @@ class Split:
         """The size of a class in the training part."""
         return sum(stratum.train_rows for stratum in self.strata if stratum.label == label)
 
+    @property
+    def validation_rows(self) -> int:
+        """The number of validation rows of both classes."""
+        return sum(stratum.validation_rows for stratum in self.strata)
+
+    @property
+    def fit_rows(self) -> int:
+        """The number of rows that shape the model: those neither for testing nor for validation."""
+        return sum(stratum.train_rows for stratum in self.strata) - self.validation_rows
+
     @property
     def positive_weight(self) -> float:
         """The weight that makes the positive training rows count as much as the negative ones."""

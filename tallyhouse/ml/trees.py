@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
@@ -65,15 +65,15 @@ class TreeEnsemble:
             raise ModelError("The model has no trees")
         if nodes > MAX_NODES:
             raise ModelError(f"The model has {nodes:,} nodes; at most {MAX_NODES:,} are supported")
-        positions = {None: None, **{name: at for at, name in enumerate(features)}}
-        try:
-            trees = [
-                [Node(positions[n.feature], n.threshold, n.lt_node, n.ge_node, n.leaf_value, n.cover) for n in row.nodes]
-                for row in sorted(table.collect(), key=lambda row: row.tree_id)
-            ]
-        except KeyError as error:
-            raise ModelError(f"The model uses the unknown feature {error}") from None
-        return cls(tuple(features), trees)
+
+        def read_node(node: Row) -> Node:
+            if node.feature not in (None, *features):
+                raise ModelError(f"The model uses the unknown feature {node.feature!r}")
+            feature = None if node.feature is None else features.index(node.feature)
+            return Node(feature, node.threshold, node.lt_node, node.ge_node, node.leaf_value, node.cover)
+
+        in_order = sorted(table.collect(), key=lambda tree: tree.tree_id)
+        return cls(tuple(features), [list(map(read_node, tree.nodes)) for tree in in_order])
 
     @property
     def fingerprint(self) -> str:
@@ -135,8 +135,7 @@ class TreeEnsemble:
                 return pa.array(result)
             return pa.ListArray.from_arrays(np.arange(0, result.size + 1, len(result), np.int32), result.T.ravel())
 
-        apply_trees = F.arrow_udf(on_batch, result_type, F.ArrowUDFType.SCALAR)
-        return apply_trees(*(F.col(name).cast("double") for name in self.features))
+        return F.arrow_udf(on_batch, result_type)(*(F.col(name).cast("double") for name in self.features))
 
 
 def _leaf_values(tree: Tree, rows: np.ndarray) -> np.ndarray:

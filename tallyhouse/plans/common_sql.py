@@ -23,7 +23,8 @@ def finite(value: str) -> str:
 def ratio(numerator: str, denominator: str, places: int) -> str:
     """A quotient of whole numbers, with halves rounded away from zero."""
     top, bottom = f"CAST({numerator} AS HUGEINT)", f"CAST(NULLIF({denominator}, 0) AS HUGEINT)"
-    return f"CAST(sign({top}) * ((2 * abs({top}) * {10**places} + {bottom}) // (2 * {bottom})) AS DOUBLE) / {10**places}"
+    steps = f"(2 * abs({top}) * {10**places} + {bottom}) // (2 * {bottom})"
+    return f"CAST(sign({top}) * ({steps}) AS DOUBLE) / {10**places}"
 
 
 def money(value: str) -> str:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import filings, loading
 from tallyhouse.operators import dedupe
-from tallyhouse.sources import files, schemas
+from tallyhouse.session import report_frame
+from tallyhouse.sources import schemas
 from tallyhouse.sources.delimited import read_csv
 from tallyhouse.sources.filing_pages import PAGE_FIELDS
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import has_table, read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 # The columns by which people recognise a transaction.
@@ -58,10 +59,14 @@ def upsert_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first 1,000 rows of each raw dataset as CSV, and show the transaction sample."""
-    files.require(spark, table_path(data_dir, "card_transactions"))
-    present = [name for name in loading.SAMPLE_ORDER if files.exists(spark, table_path(data_dir, name))]
-    paths = loading.write_samples({name: read_table(spark, data_dir, name) for name in present}, Warehouse.scratch(spark))
-    sample = read_csv(spark, paths["card_transactions"], schemas.CARD_TRANSACTIONS, multiline=True)
+    datasets = {
+        name: read_table(spark, data_dir, name) for name in loading.SAMPLE_ORDER if has_table(spark, data_dir, name)
+    }
+    paths = loading.write_samples(datasets, Warehouse.scratch(spark))
+    if "card_transactions" in paths:
+        sample = read_csv(spark, paths["card_transactions"], schemas.CARD_TRANSACTIONS, multiline=True)
+    else:
+        sample = report_frame(spark, [], schemas.ddl(schemas.CARD_TRANSACTIONS))
     return sample.select("batch_no", *PAYMENT_COLUMNS, "addr1")
 
 

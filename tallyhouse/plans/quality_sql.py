@@ -47,7 +47,12 @@ CAMPAIGNS_SUITE = _UNION.join(
         _rule("in_set", "y", "y NOT IN ('yes', 'no')"),
         _rule("in_set", "contact", "contact NOT IN ('cellular', 'telephone')"),
         _rule("between", "age", "age NOT BETWEEN 17 AND 100"),
-        _rule("unique_share", "y", "false", "count(DISTINCT y) / NULLIF(count(y), 0)", "observed_value BETWEEN 0 AND 1"),
+        _rule(
+            "unique_share",
+            "y",
+            observed="count(DISTINCT y) / NULLIF(count(y), 0)",
+            success="observed_value BETWEEN 0 AND 1",
+        ),
     ]
 )
 
@@ -95,7 +100,7 @@ _ACCEPTED = [
 ]
 
 
-def _column_test(model: str, column: str, test: str, offends: str) -> str:
+def _check(model: str, column: str, test: str, offends: str) -> str:
     return f"""SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test_name, count(*) AS failures,
         count(*) = 0 AS success FROM {model} WHERE {offends}"""
 
@@ -103,15 +108,15 @@ def _column_test(model: str, column: str, test: str, offends: str) -> str:
 MODEL_TESTS = _MODELS + _UNION.join(
     [
         *(
-            _column_test(model, name, "not_null", f"{name} IS NULL OR typeof({name}) || {name} = 'DOUBLEnan'")
+            _check(model, name, "not_null", f"{name} IS NULL OR typeof({name}) || {name} = 'DOUBLEnan'")
             for model, names in _NEVER_NULL.items()
             for name in names.split()
         ),
         *(
-            _column_test(model, name, "unique", f"{name} IN (SELECT {name} FROM {model} GROUP BY 1 HAVING count(*) > 1)")
+            _check(model, name, "unique", f"{name} IN (SELECT {name} FROM {model} GROUP BY 1 HAVING count(*) > 1)")
             for model, name in _NEVER_TWICE.items()
         ),
-        *(_column_test(model, name, "accepted_values", f"{name} NOT IN ({values})") for model, name, values in _ACCEPTED),
+        *(_check(model, name, "accepted_values", f"{name} NOT IN ({values})") for model, name, values in _ACCEPTED),
     ]
 )
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import regulatory
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import has_table, read_table, read_table_as_stored
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def regulatory_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the regulatory table, without storing them."""
+    """The rows of the regulatory table: as loaded, if the folder has that table, or else made from raw filings."""
+    if has_table(spark, data_dir, "regulatory"):
+        return read_table_as_stored(spark, data_dir, "regulatory")
     return regulatory.regulatory_table(read_table(spark, data_dir, "bank_filings"))
 
 

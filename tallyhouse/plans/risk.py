@@ -67,7 +67,8 @@ def top_fraud_zips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppress_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign target lists without the high-risk segments."""
-    return suppression.suppress_targets(read_table(spark, data_dir, "offer_targets"), customer_segments(spark, data_dir))
+    targets = read_table(spark, data_dir, "offer_targets")
+    return suppression.suppress_targets(targets, customer_segments(spark, data_dir))
 
 
 def control_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

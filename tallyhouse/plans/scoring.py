@@ -49,7 +49,7 @@ def monthly_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under the ROC curve of each month to within 0.005, to watch the model for decay."""
     monthly = _scored(spark, data_dir).withColumn("month", F.trunc(transaction_date("transactiondt"), "month"))
     areas = metrics.approximate_roc_auc(monthly.where(F.isnotnull("month")), LABEL, "log_odds", by=["month"])
-    return areas.select(month_key("month").alias("month_key"), "positives", "negatives", F.col("auc").alias("approx_auc"))
+    return areas.withColumn("month", month_key("month")).withColumnsRenamed({"month": "month_key", "auc": "approx_auc"})
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ _VALID_REQUESTS = f"SELECT request_id, [{', '.join(_FEATURES)}] AS features FROM
 
 REQUEST_DECISIONS = f"SELECT request_id, {_DECISION} FROM ({_scored(_VALID_REQUESTS)})"
 
-SCORED_TRANSACTIONS = _scored(f"SELECT *, [{', '.join(map(_raw_feature, _FEATURES))}] AS features FROM card_transactions")
+SCORED_TRANSACTIONS = _scored(
+    f"SELECT *, [{', '.join(map(_raw_feature, _FEATURES))}] AS features FROM card_transactions"
+)
 
 SCORE_TRANSACTIONS = f"SELECT transactionid, isfraud, {_DECISION} FROM ({SCORED_TRANSACTIONS})"
 

@@ -9,7 +9,8 @@ def _numbers(names: str) -> str:
 
 def _codes(names: str) -> str:
     return ", ".join(
-        f"CAST(dense_rank() OVER (ORDER BY ifnull({name}, 'unknown')) - 1 AS INTEGER) AS {name}" for name in names.split()
+        f"CAST(dense_rank() OVER (ORDER BY ifnull({name}, 'unknown')) - 1 AS INTEGER) AS {name}"
+        for name in names.split()
     )
 
 

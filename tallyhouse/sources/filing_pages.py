@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import parse_as
 from tallyhouse.functions.documents import parse_json_object
-from tallyhouse.sources import schemas
+from tallyhouse.sources import files, schemas
 
 # The fields kept from each record. The pages spell their names in upper case.
 PAGE_FIELDS: schemas.Columns = {
@@ -17,6 +17,14 @@ PAGE_FIELDS: schemas.Columns = {
 }
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed pages: either a `.parquet` table of them, or one JSON file per page, whose path is its `page_id`."""
+    files.require(spark, path)
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(schemas.ddl(schemas.FILING_PAGES)).parquet(path)
+    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS page_id", "value AS body")
+
+
 def unwrap_pages(pages: DataFrame, fields: schemas.Columns = PAGE_FIELDS) -> DataFrame:
     """One row per record: `page_id`, a null `problem`, and the typed fields.
 

@@ -28,7 +28,9 @@ class Releases:
 
     def publish(self, draft: str) -> None:
         """Make a draft folder the release that readers see."""
-        files.create_file(self.spark, f"{self.root}/_published/{draft.rpartition('/')[2]}")
+        marker = f"{self.root}/_published/{draft.rpartition('/')[2]}"
+        if not files.exists(self.spark, marker):
+            files.create_file(self.spark, marker)
 
     def current(self) -> str | None:
         """The folder of the release that readers see, if there is one."""

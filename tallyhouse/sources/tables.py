@@ -1,26 +1,35 @@
-"""Raw tables in a data folder, each stored as `NAME.parquet` (a file or a folder of files)."""
+"""Raw Parquet tables in a data folder, each as `NAME.parquet` or `NAME`. A warehouse's raw layer is such a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import MissingInputError
 from tallyhouse.sources import files, schemas
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the named raw table lies."""
-    return f"{data_dir}/{name}.parquet"
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the named table."""
+    return any(files.exists(spark, path) for path in _possible_paths(data_dir, name))
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the named table lies. It is an error if the data folder lacks it."""
+    for path in _possible_paths(data_dir, name):
+        if files.exists(spark, path):
+            return path
+    raise MissingInputError(f"Table {name} not found in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared columns, which spares a look into the files."""
-    path = table_path(data_dir, name)
-    files.require(spark, path, f"Table {name}")
-    return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(path)
+    return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(spark, data_dir, name))
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table with the columns that its files really have, for checks that must notice a missing one."""
-    path = table_path(data_dir, name)
-    files.require(spark, path, f"Table {name}")
-    return spark.read.parquet(path)
+    """Read a table with the columns that its files really have, as checks must in order to notice a missing one."""
+    return spark.read.parquet(table_path(spark, data_dir, name))
+
+
+def _possible_paths(data_dir: str, name: str) -> tuple[str, str]:
+    return f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"

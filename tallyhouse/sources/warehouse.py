@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import RowCountError
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import files
+from tallyhouse.sources.releases import Releases
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,10 @@ class Warehouse:
         log.info("Stored %s rows in %s", f"{found:,}", self.sql_name(table))
         return stored
 
+    def releases(self, name: str) -> Releases:
+        """A place for tables or models that readers must never see half-written."""
+        return Releases(self.spark, self.path(name))
+
     def _create_namespace(self, table: str) -> None:
         layer = table.partition(".")[0]
         self.spark.sql(

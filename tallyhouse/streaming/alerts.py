@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.suppression import control_gap_alerts
+from tallyhouse.session import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.increments import StreamHome
 
@@ -19,7 +20,7 @@ class ControlGapAlerts:
 
     def start(self, contacts: DataFrame, drain: bool = False) -> StreamingQuery:
         def alert(new: DataFrame, number: int) -> None:
-            self._home.append("alerts", control_gap_alerts(new, self._customers), number)
+            self._home.append("alerts", control_gap_alerts(materialize(new), self._customers), number)
 
         return self._home.start_once_per_key(contacts, "contact_id", alert, drain)
 

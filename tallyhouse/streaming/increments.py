@@ -35,18 +35,11 @@ class StreamHome:
     def start(self, stream: DataFrame, handle: IncrementHandler, drain: bool, mode: str = "append") -> StreamingQuery:
         """Pass each increment and its number to `handle`. With `drain`, stop when what has arrived is done.
 
-        After a crash the last increment comes again, with the same rows and number.
+        After a crash the last increment comes again, with the same rows and number. If the stream keeps state, `handle`
+        must read the increment exactly once, because reading it is what updates the state.
         """
-
-        def handle_cached(increment: DataFrame, number: int) -> None:
-            increment.persist()
-            try:
-                handle(increment, number)
-            finally:
-                increment.unpersist()
-
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._path("checkpoint"))
-        return (writer.trigger(availableNow=True) if drain else writer).foreachBatch(handle_cached).start()
+        return (writer.trigger(availableNow=True) if drain else writer).foreachBatch(handle).start()
 
     def start_once_per_key(
         self, stream: DataFrame, key: str, handle: IncrementHandler, drain: bool, prefer: Sequence[str] = ()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from typing import Any
 
 import duckdb
@@ -57,11 +59,24 @@ def raw(spark: SparkSession, table: str, changes: Iterable[Mapping[str, Any]]) -
     return frame(spark, schemas.ddl(columns), [[record.get(name) for name in columns] for record in records])
 
 
+def request_body(**changes: Any) -> str:
+    """A made-up, valid scoring request for an everyday payment, with the given fields changed."""
+    fields = {"TransactionAmt": 25.5, "ProductCD": 4, "card4": 3, "card6": 1, "C1": 1, "C6": 1, "C13": 1}
+    return json.dumps({**fields, "D1": 200, "D15": 200, "V201": -999, "V258": -999, **changes})
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return _in_order(map(tuple, (df.select(*columns) if columns else df).collect()))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for a while."""
