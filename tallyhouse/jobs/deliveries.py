@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import RowCountError
 from tallyhouse.session import report_frame
+from tallyhouse.sources import schemas
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,8 +51,10 @@ def read_ledger(warehouse: Warehouse) -> dict[int, int]:
 
 def stored_deliveries(warehouse: Warehouse) -> DataFrame:
     """The rows of all completely stored deliveries."""
-    table = warehouse.spark.read.parquet(warehouse.path(DELIVERIES))
-    complete = table.where(F.col("batch_no").isin(list(read_ledger(warehouse))))
+    numbers = list(read_ledger(warehouse))
+    if not numbers:
+        return report_frame(warehouse.spark, [], schemas.ddl(schemas.CARD_TRANSACTIONS))
+    complete = warehouse.spark.read.parquet(warehouse.path(DELIVERIES)).where(F.col("batch_no").isin(numbers))
     return complete.withColumn("batch_no", F.col("batch_no").cast("bigint"))
 
 

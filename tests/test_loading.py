@@ -94,6 +94,7 @@ def test_a_load_that_stops_before_its_ledger_entry_resumes_without_doubling(offe
 
 
 def test_a_fresh_load_replaces_whatever_the_table_held(spark, offered, warehouse):
+    assert rows(deliveries.stored_deliveries(warehouse)) == []
     deliveries.load_deliveries(offered.withColumn("batch_no", F.col("batch_no") + 3), warehouse)
     deliveries.load_deliveries(offered, warehouse, fresh=True)
     assert rows(spark.read.parquet(warehouse.path(deliveries.DELIVERIES))) == rows(offered)

@@ -134,6 +134,7 @@ def test_scratch_work_goes_to_the_configured_shared_folder(spark, warehouse):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
