@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import QualityError, TallyhouseError
 from tallyhouse.jobs import deliveries, filings, loading, marts, refresh, scoring, training
 from tallyhouse.ml.boosting import BoostingSettings
+from tallyhouse.ml.features import labelled_transactions
 from tallyhouse.ml.model import FraudModel
 from tallyhouse.plans.catalog import reports
 from tallyhouse.session import build_session
@@ -118,17 +119,17 @@ def _refresh(warehouse: Warehouse, options: Options) -> None:
 def _train(warehouse: Warehouse, options: Options) -> None:
     """Train the fraud model and put it in service."""
     train = training.find_best_round if options.stop_on == "auc" else training.train_fraud_model
-    train(*_tables(warehouse, options, "card_transactions"), warehouse, BoostingSettings(max_rounds=options.max_rounds))
+    train(_labelled(warehouse, options), warehouse, BoostingSettings(max_rounds=options.max_rounds))
 
 
 def _evaluate(warehouse: Warehouse, options: Options) -> None:
     """Judge the trained fraud model on its held-out rows."""
-    _show(training.evaluate_fraud_model(*_tables(warehouse, options, "card_transactions"), warehouse))
+    _show(training.evaluate_fraud_model(_labelled(warehouse, options), warehouse))
 
 
 def _explain(warehouse: Warehouse, options: Options) -> None:
     """Store the trained fraud model's attributions and rank its features."""
-    _show(training.explain_fraud_model(*_tables(warehouse, options, "card_transactions"), warehouse))
+    _show(training.explain_fraud_model(_labelled(warehouse, options), warehouse))
 
 
 def _train_response(warehouse: Warehouse, options: Options) -> None:
@@ -155,10 +156,24 @@ def _report(warehouse: Warehouse, options: Options) -> None:
     _show(warehouse.replace(f"reports.{options.name}", result))
 
 
+def _sql(warehouse: Warehouse, options: Options) -> None:
+    """Run a SQL statement on the marts: those that the weekly refresh published, or else those last built."""
+    published = refresh.published_marts(warehouse).current()
+    folder = published or warehouse.path("marts")
+    files.require(warehouse.spark, folder, "Marts")
+    for name in files.list_names(warehouse.spark, folder):
+        warehouse.spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
+    _show(warehouse.spark.sql(options.statement))
+
+
 def _tables(warehouse: Warehouse, options: Options, *names: str) -> list[DataFrame]:
     return [read_table_as_stored(warehouse.spark, options.data or warehouse.path("raw"), name) for name in names]
 
 
+def _labelled(warehouse: Warehouse, options: Options) -> DataFrame:
+    return labelled_transactions(*_tables(warehouse, options, "card_transactions"))
+
+
 def _model(warehouse: Warehouse, options: Options) -> FraudModel:
     if options.trees is None:
         return training.load_fraud_model(warehouse)
@@ -217,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (score, stream):
         sub.add_argument("--trees", help="a Parquet table of trees to score with (default: the trained model)")
 
+    add("sql", _sql).add_argument("statement", help='for example "SELECT count(*) FROM mart_customer_360"')
     report = add("report", _report, data="optional")
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.formatter_class = argparse.RawDescriptionHelpFormatter

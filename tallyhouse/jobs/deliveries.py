@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import RowCountError
+from tallyhouse.errors import MissingInputError, RowCountError
 from tallyhouse.session import report_frame
 from tallyhouse.sources import schemas
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,8 +34,11 @@ def load_deliveries(offered: DataFrame, warehouse: Warehouse, fresh: bool = Fals
     if fresh:
         report_frame(warehouse.spark, [], _LEDGER_SCHEMA).write.parquet(warehouse.path(LEDGER), "overwrite")
     stored = read_ledger(warehouse)
-    pending = sorted(_delivery_sizes(offered.where(~F.col("batch_no").isin(list(stored)))).items())
+    unstored = _delivery_sizes(offered.where(F.isnull("batch_no") | ~F.col("batch_no").isin(list(stored))))
+    if None in unstored:
+        raise MissingInputError(f"{unstored[None]:,} rows have no batch_no, and so belong to no delivery")
 
+    pending = sorted(unstored.items())
     for start in range(0, len(pending), per_write):
         sizes = dict(pending[start : start + per_write])
         _store(offered, sizes, warehouse, replace_table=not stored and start == 0)

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,8 +160,7 @@ def write_samples(datasets: Mapping[str, DataFrame], warehouse: Warehouse, rows:
     for name in SAMPLE_ORDER.keys() - datasets.keys():
         log.warning("No sample of %s: the dataset is missing", name)
 
-    def writer(name: str) -> Callable[[], str]:
-        sample = head_sample(datasets[name], SAMPLE_ORDER.get(name, ()), rows)
-        return lambda: write_csv(sample, warehouse.path("samples"), name)
+    def write(name: str) -> str:
+        return write_csv(head_sample(datasets[name], SAMPLE_ORDER.get(name, ()), rows), warehouse.path("samples"), name)
 
-    return run_together(warehouse.spark, {name: writer(name) for name in datasets})
+    return run_together(warehouse.spark, {name: partial(write, name) for name in datasets})

@@ -15,7 +15,7 @@ from tallyhouse.ml.features import FEATURES, LABEL
 from tallyhouse.ml.metrics import roc_auc
 from tallyhouse.ml.split import SEED, Split
 from tallyhouse.ml.trees import TreeEnsemble
-from tallyhouse.session import materialize, scratch_folder
+from tallyhouse.session import materialize, scratch_folder, shuffle_partitions
 
 # Every tree level is a pass with one task per partition, so partitions smaller than this only add overhead.
 _MIN_ROWS_PER_TASK = 20_000
@@ -114,7 +114,7 @@ def _examples(rows: DataFrame, split: Split) -> DataFrame:
     if not (split.train_rows(0) and split.train_rows(1)):
         raise ModelError("Training needs both frauds and other transactions")
     spark = rows.sparkSession
-    most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     tasks = min(most_tasks, split.fit_rows // _MIN_ROWS_PER_TASK + 1)
     return materialize(
         rows.repartition(tasks, split.key)

@@ -81,12 +81,14 @@ class CategoryCodes:
 
 
 def labelled_transactions(raw: DataFrame) -> DataFrame:
-    """The id, raw features and label of the earliest row of each transaction, where that label is 0 or 1."""
-    return dedupe_transactions(raw).where(F.col(LABEL).isin(0, 1)).select(KEY, *FEATURES, LABEL)
+    """The id, raw features and label of the earliest row of each transaction, where that label is 0 or 1.
 
+    Training, evaluation and explanation all start from these rows, so they are computed once and kept.
+    """
+    return materialize(dedupe_transactions(raw).where(F.col(LABEL).isin(0, 1)).select(KEY, *FEATURES, LABEL))
 
-def feature_table(raw: DataFrame) -> tuple[DataFrame, CategoryCodes]:
+
+def feature_table(labelled: DataFrame) -> tuple[DataFrame, CategoryCodes]:
     """The training table (id, numeric features without nulls, label), and the codes that it was made with."""
-    labelled = materialize(labelled_transactions(raw))
     codes = CategoryCodes.fit(labelled)
     return codes.encode(labelled), codes

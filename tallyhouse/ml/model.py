@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
-from tallyhouse.ml.features import FEATURES, REQUEST_CATEGORIES, CategoryCodes, labelled_transactions
+from tallyhouse.ml.features import FEATURES, REQUEST_CATEGORIES, CategoryCodes
 from tallyhouse.ml.split import Split
 from tallyhouse.ml.trees import TreeEnsemble
 from tallyhouse.sources import files, schemas
@@ -53,11 +53,11 @@ class FraudModel:
         scored = encoded.select("_kept.*", self.trees.log_odds().alias("log_odds"))
         return scored.withColumn("fraud_probability", 1 / (1 + F.exp(-F.col("log_odds"))))
 
-    def test_rows(self, raw: DataFrame) -> DataFrame:
+    def test_rows(self, labelled: DataFrame) -> DataFrame:
         """The labelled transactions that neither shaped this model's trees nor decided when its training stopped."""
         if self.split is None:
             raise ModelError("This model was not trained here, so its held-out rows are unknown")
-        return labelled_transactions(raw).where(self.split.is_test())
+        return labelled.where(self.split.is_test())
 
 
 def save_model(folder: str, trees: DataFrame, codes: CategoryCodes, split: Split) -> None:

@@ -13,6 +13,7 @@ from tallyhouse.errors import ModelError
 from tallyhouse.functions import bands
 from tallyhouse.functions.cleaning import finite
 from tallyhouse.ml.split import Split
+from tallyhouse.session import materialize
 
 KEY = "campaign_contact_id"
 LABEL = "subscribed"
@@ -40,15 +41,17 @@ NEVER_CONTACTED = 999
 def fit_response_model(calls: DataFrame, split: Split) -> PipelineModel:
     """Fit a logistic regression on the training part of staged calls.
 
-    Features are hashed, so no list of category values is gathered and an unseen value costs no row.
+    Features are hashed, so no list of category values is gathered and an unseen value costs no row. Calls that look
+    alike are counted first, so the solver's many passes go over the distinct audiences rather than over all calls.
     """
     if not (split.train_rows(0) and split.train_rows(1)):
         raise ModelError("Training needs both subscriptions and refusals")
     stages = [
         FeatureHasher(inputCols=list(RESPONSE_FEATURES), outputCol="features", numFeatures=2**12),
-        LogisticRegression(labelCol=LABEL, regParam=0.02, tol=1e-4),
+        LogisticRegression(labelCol=LABEL, weightCol="count", regParam=0.02, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(_as_categories(calls.where(~split.is_test())))
+    audiences = _as_categories(calls.where(~split.is_test())).groupBy(LABEL, *RESPONSE_FEATURES).count()
+    return Pipeline(stages=stages).fit(materialize(audiences))
 
 
 def score_responses(calls: DataFrame, model: PipelineModel) -> DataFrame:

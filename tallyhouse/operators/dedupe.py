@@ -40,5 +40,12 @@ def dedupe_transactions(raw: DataFrame) -> DataFrame:
 
 
 def head_sample(df: DataFrame, leading: Sequence[str] = (), rows: int = 1000) -> DataFrame:
-    """The first rows by `total_order`, ascending with nulls last: the same sample on every run."""
-    return without_nan(df).orderBy(*map(F.asc_nulls_last, total_order(df, leading))).limit(rows)
+    """The first rows by `total_order`, ascending with nulls last: the same sample on every run.
+
+    A scan of the first column alone finds how far the sample reaches, so that whole rows are read only up to there.
+    """
+    df, order = without_nan(df), total_order(df, leading)
+    first = F.col(order[0])
+    found, reach = df.select(first).dropna().orderBy(first).limit(rows).agg(F.count("*"), F.max(first)).first()
+    candidates = df.where(first <= reach) if found == rows else df
+    return candidates.orderBy(*map(F.asc_nulls_last, order)).limit(rows)

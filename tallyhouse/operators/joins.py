@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize_measured
+from tallyhouse.session import materialize_measured, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_SALTS = ("_left_salt", "_right_salt")
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -45,10 +46,9 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, p
     if not measured["keys"]:
         return left.join(right.hint("merge"), keys, how)
 
-    salts = ["_left_salt", "_right_salt"]
     salted_left = _place_on_grid(left, keys, grids, own="_left", other="_right").drop("_left_ways")
     salted_right = _place_on_grid(right, keys, grids, own="_right", other="_left").drop("_left_ways", "_right_ways")
-    joined = salted_left.join(salted_right.hint("merge"), [*keys, *salts], "left" if how == "left_anti" else how)
+    joined = salted_left.join(salted_right.hint("merge"), [*keys, *_SALTS], "left" if how == "left_anti" else how)
     if how == "left_anti":
         joined = joined.where(F.isnull("_right_present") & (F.col("_right_ways") == 1))
     elif how == "left":
@@ -62,7 +62,7 @@ def _hot_keys(side: DataFrame, keys: list[str], name: str, probe_fraction: float
 
     By that rule there are fewer than twice as many of them as there are shuffle partitions.
     """
-    shares = 2 * int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(side.sparkSession)
     probe = side.select(F.struct(*keys).alias("_key")).sample(probe_fraction, seed=0)
     counts, measured = materialize_measured(probe.groupBy("_key").count(), rows=F.sum("count"))
     ways = F.ceil(F.col("count") / (measured["rows"] or 1) * shares).cast("int")
@@ -73,15 +73,17 @@ def _place_on_grid(side: DataFrame, keys: list[str], grids: DataFrame, own: str,
     """Give each row one salt of its own side and every salt of the other.
 
     The salt comes from the input partition. That splits even identical rows, and stays the same when a task is rerun.
+    The number of partitions is fixed, because identical rows compress so well that Spark would merge them again.
     """
     sized = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(grids), "_key", "left").drop("_key")
-    return sized.fillna(1, ["_left_ways", "_right_ways"]).withColumns(
+    salted = sized.fillna(1, ["_left_ways", "_right_ways"]).withColumns(
         {
             f"{own}_present": F.lit(True),
             f"{own}_salt": F.spark_partition_id() % F.col(f"{own}_ways"),
             f"{other}_salt": F.explode(F.sequence(F.lit(0), F.col(f"{other}_ways") - 1)),
         }
     )
+    return salted.repartition(shuffle_partitions(side.sparkSession), *keys, *_SALTS)
 
 
 def _row_bytes(df: DataFrame) -> Column:

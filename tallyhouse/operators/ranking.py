@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -20,7 +20,7 @@ def with_row_number(df: DataFrame, order: Order, name: str) -> DataFrame:
     """
     ranges = materialize(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(shuffle_partitions(df.sparkSession), *order, "_origin")
         .sortWithinPartitions(*order)
         .select(*df.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial"))
     )

@@ -85,17 +85,20 @@ def segment_bands(staged: DataFrame) -> DataFrame:
     return band_segments(in_segment(staged).groupBy(*SEGMENT_KEYS).agg(*fraud_counts()))
 
 
+def segment_eligibility(profile: DataFrame) -> DataFrame:
+    """A profile, with or without amounts, in the customer mart's terms and with each segment's eligibility."""
+    names = {
+        "risk_z_score": "avg_risk_z_score",
+        "fraud_count": "total_fraud_events",
+        "total_amt": "total_transaction_value",
+    }
+    return profile.withColumnsRenamed(names).withColumn("campaign_eligibility", bands.eligibility("risk_band"))
+
+
 def mart_customer_360(profile: DataFrame) -> DataFrame:
-    """Each segment's risk, and whether it may be sent offers."""
-    return profile.select(
-        *SEGMENT_KEYS,
-        F.col("risk_z_score").alias("avg_risk_z_score"),
-        F.col("fraud_count").alias("total_fraud_events"),
-        "total_transactions",
-        F.col("total_amt").alias("total_transaction_value"),
-        "risk_band",
-        bands.eligibility("risk_band").alias("campaign_eligibility"),
-    )
+    """Each segment's risk and business, and whether it may be sent offers."""
+    figures = ["avg_risk_z_score", "total_fraud_events", "total_transactions", "total_transaction_value"]
+    return segment_eligibility(profile).select(*SEGMENT_KEYS, *figures, "risk_band", "campaign_eligibility")
 
 
 def roll_up_eligibility(profile: DataFrame, by: Sequence[str] = ("billing_zip",)) -> DataFrame:

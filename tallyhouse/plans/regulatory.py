@@ -52,6 +52,11 @@ def top_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return regulatory.top_institutions(regulatory_filings(spark, data_dir))
 
 
+def largest_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest filings by assets in the whole table, whatever their date."""
+    return regulatory.top_institutions(regulatory_filings(spark, data_dir), per=())
+
+
 def loss_making_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of filings with negative net income."""
     return regulatory.loss_making_share(regulatory_filings(spark, data_dir))

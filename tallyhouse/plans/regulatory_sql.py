@@ -71,14 +71,21 @@ SELECT rag_status, round(avg(npl_ratio_pct), 2) AS avg_npl_ratio, count(*) AS in
 FROM ({_FILINGS}) GROUP BY ALL ORDER BY avg_npl_ratio DESC NULLS LAST
 """
 
+_LARGEST_FIRST = "ORDER BY total_assets_k DESC, cert_number NULLS FIRST, total_deposits_k NULLS FIRST, rag_status"
+_SIZE_FIGURES = f"""cert_number, {ratio("total_assets_k", "1000000", 2)} AS total_assets_billions, total_deposits_k,
+    rag_status"""
+
 TOP_INSTITUTIONS = f"""
-SELECT report_date,
-    CAST(row_number() OVER (PARTITION BY report_date ORDER BY total_assets_k DESC NULLS LAST, cert_number NULLS FIRST,
-        total_deposits_k NULLS FIRST, rag_status) AS INTEGER) AS rank_no,
-    cert_number, {ratio("total_assets_k", "1000000", 2)} AS total_assets_billions, total_deposits_k, rag_status
+SELECT report_date, CAST(row_number() OVER (PARTITION BY report_date {_LARGEST_FIRST}) AS INTEGER) AS rank_no,
+    {_SIZE_FIGURES}
 FROM ({_FILINGS}) WHERE report_date IS NOT NULL QUALIFY rank_no <= 10
 """
 
+LARGEST_INSTITUTIONS = f"""
+SELECT CAST(row_number() OVER ({_LARGEST_FIRST}) AS INTEGER) AS rank_no, {_SIZE_FIGURES}
+FROM ({_FILINGS}) QUALIFY rank_no <= 10
+"""
+
 LOSS_MAKING_SHARE = f"""
 SELECT {rows_where("netinc < 0")} AS loss_making_institutions,
     {ratio("100 * " + rows_where("netinc < 0"), "count(*)", 2)} AS pct_of_total

@@ -19,6 +19,11 @@ def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.customer_risk_profile(stg_transactions(spark, data_dir))
 
 
+def segment_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's counts, band and eligibility, which need no sums of amounts."""
+    return risk.segment_eligibility(risk.segment_bands(stg_transactions(spark, data_dir)))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the customer mart, without storing them."""
     return risk.mart_customer_360(customer_risk_profile(spark, data_dir))
@@ -57,30 +62,30 @@ def eligibility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten Critical segments with the most fraud events."""
-    return suppression.critical_segments(customer_segments(spark, data_dir))
+    return suppression.critical_segments(segment_eligibility(spark, data_dir))
 
 
 def top_fraud_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten billing zips with the most fraud events."""
-    return suppression.top_fraud_zips(customer_segments(spark, data_dir))
+    return suppression.top_fraud_zips(segment_eligibility(spark, data_dir))
 
 
 def suppress_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign target lists without the high-risk segments."""
     targets = read_table(spark, data_dir, "offer_targets")
-    return suppression.suppress_targets(targets, customer_segments(spark, data_dir))
+    return suppression.suppress_targets(targets, segment_eligibility(spark, data_dir))
 
 
 def control_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk segments that were sent offers, by channel, and how many offers were taken up."""
     contacts = read_table(spark, data_dir, "offer_contacts")
-    return suppression.control_gap_audit(contacts, customer_segments(spark, data_dir))
+    return suppression.control_gap_audit(contacts, segment_eligibility(spark, data_dir))
 
 
 def response_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, subscribers and response rate per risk band and channel."""
     contacts = read_table(spark, data_dir, "offer_contacts")
-    return suppression.response_by_risk_band(contacts, risk.segment_bands(stg_transactions(spark, data_dir)))
+    return suppression.response_by_risk_band(contacts, segment_eligibility(spark, data_dir))
 
 
 def suppression_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,11 @@ def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan with fewer splits than cores, ahead of costly per-row work. Larger scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

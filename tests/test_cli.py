@@ -12,7 +12,7 @@ def run(spark, warehouse):
     return lambda *words: main([*map(str, words), "--warehouse", warehouse.root, "--prefix", warehouse.prefix], spark)
 
 
-def test_landed_files_are_loaded_checked_built_and_reported_on(spark, warehouse, run, tmp_path):
+def test_landed_files_are_loaded_checked_built_and_reported_on(spark, warehouse, run, tmp_path, capsys):
     write_csv(raw(spark, "card_transactions", [{"isfraud": 1}] + [{}] * 19), str(tmp_path), "card_transactions")
     write_csv(raw(spark, "txn_identity", []), str(tmp_path), "txn_identity")
     (tmp_path / "campaigns.csv").write_text("age;job;contact;y\n30;admin.;cellular;yes\n")
@@ -23,6 +23,8 @@ def test_landed_files_are_loaded_checked_built_and_reported_on(spark, warehouse,
     assert run("gate") == 0
     assert run("build-marts") == 0
     assert rows(warehouse.read("marts.mart_customer_360"), "billing_zip", "total_transactions") == [("315", 20)]
+    assert run("sql", "SELECT concat('frauds=', sum(fraud_count)) FROM mart_fraud_dashboard") == 0
+    assert "frauds=1" in capsys.readouterr().out
     assert run("report", "npl_by_rag") == 0
     assert rows(warehouse.read("reports.npl_by_rag")) == [("Green", 1.0, 1)]
 

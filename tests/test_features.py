@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.ml.features import CategoryCodes, feature_table
+from tallyhouse.ml.features import CategoryCodes, feature_table, labelled_transactions
 from tallyhouse.ml.split import Split
 from tallyhouse.plans import training
 from tests.support import INF, data_folder, raw, rows
@@ -14,7 +14,7 @@ from tests.support import INF, data_folder, raw, rows
 def test_codes_follow_the_sorted_values_of_the_kept_rows(spark):
     kept = [{"card4": "visa", "c1": INF}, {"card4": None}, {"card4": "Visa", "transactionamt": -5.0}]
     dropped = [{"card4": "amex", "isfraud": 2}, {"card4": "amex", "transactionid": 1, "batch_no": 2}]
-    features, codes = feature_table(raw(spark, "card_transactions", kept + dropped))
+    features, codes = feature_table(labelled_transactions(raw(spark, "card_transactions", kept + dropped)))
     assert rows(features, "transactionid", "card4", "transactionamt", "c1") == [
         (1, 2, 10.0, -999.0),
         (2, 1, 10.0, -999.0),
@@ -46,12 +46,14 @@ def test_the_split_depends_on_the_seed_but_not_on_the_partitioning(spark):
     labelled = spark.range(500).withColumn("label", F.col("id") % 2)
     split = Split.fit(labelled, "id", "label")
     assert Split.fit(labelled.orderBy(F.desc("id")).repartition(3), "id", "label") == split
-    assert rows(labelled.where(split.is_test())) != rows(labelled.where(Split.fit(labelled, "id", "label", seed=1).is_test()))
+    reseeded = Split.fit(labelled, "id", "label", seed=1)
+    assert rows(labelled.where(split.is_test())) != rows(labelled.where(reseeded.is_test()))
 
 
 def test_test_rows_spread_over_all_ids_and_frauds_weigh_as_much_as_the_rest(spark):
     split = sorted(training.stratified_split(spark, data_folder("sf0.01")).collect())
     for start in range(0, len(split) - 4000, 4000):
         assert 700 < sum(row.split == "test" for row in split[start : start + 4000]) < 900
-    others, frauds = (sum(r.class_weight for r in split if (r.isfraud, r.split) == (label, "train")) for label in (0, 1))
+    train = [row for row in split if row.split == "train"]
+    others, frauds = (sum(row.class_weight for row in train if row.isfraud == label) for label in (0, 1))
     assert frauds == pytest.approx(others)

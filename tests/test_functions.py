@@ -5,7 +5,6 @@ from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import bands, calendar, cleaning, exact
 from tallyhouse.functions.documents import parse_json_object
@@ -88,7 +87,8 @@ def test_rfm_segments_go_by_the_first_matching_rule(spark):
 
 def test_only_one_whole_json_object_is_parsed(spark):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a": 1} x', '{"a": 1', '[{"a": 1}]', "{'a': 1}", '{"a": 1},{"a": 2}', '{"a": 1}]', "3", "null", "", None]
+    broken = ['{"a": 1} x', '{"a": 1', '[{"a": 1}]', "{'a': 1}", '{"a": 1},{"a": 2}', '{"a": 1}]']
+    broken += ["3", "null", "", None]
     texts = frame(spark, "at int, text string", enumerate([' {"a": 1}\n', "{}", *broken]))
     parsed = [value for _, value in sorted(texts.select("at", parse_json_object("text", "a: string")).collect())]
     assert parsed == [("1",), (None,), *[None] * len(broken)]
@@ -119,7 +119,8 @@ def test_absurd_amounts_and_no_amounts_do_not_fail_a_sum(spark):
 
 def test_percentages_round_halves_away_from_zero(spark):
     pairs = frame(spark, "part bigint, whole bigint", [(-1, 800), (1, 0), (1, 800), (2, 3), (10**12, 3 * 10**12)])
-    assert rows(pairs.select(exact.rounded_percent("part", "whole", 2))) == [(None,), (-0.13,), (0.13,), (33.33,), (66.67,)]
+    shares = pairs.select(exact.rounded_percent("part", "whole", 2))
+    assert rows(shares) == [(None,), (-0.13,), (0.13,), (33.33,), (66.67,)]
 
     volumes = frame(spark, "before double, after double", [(8.0, 7.99), (8.0, 8.01), (0.0, 5.0), (1e30, 2e30)])
     changes = volumes.select(exact.rounded_change_percent("before", "after", 2))

@@ -56,7 +56,8 @@ def test_the_guarded_load_keeps_the_earliest_row_and_leaves_no_null(spark, wareh
     transactions = raw(spark, "card_transactions", [{"transactionid": 1, **v} for v in versions] + [{}])
     devices = raw(spark, "txn_identity", [{"transactionid": 1, "deviceinfo": info} for info in (None, "b", "")])
     stored = loading.load_transactions_guarded(transactions, devices, warehouse)
-    assert rows(stored, "transactionid", "isfraud", "d15", "deviceinfo") == [(1, -999, -999, ""), (4, 0, -999, "unknown")]
+    expected = [(1, -999, -999, ""), (4, 0, -999, "unknown")]
+    assert rows(stored, "transactionid", "isfraud", "d15", "deviceinfo") == expected
     assert all(None not in row for row in rows(stored))
 
 
@@ -98,3 +99,8 @@ def test_a_fresh_load_replaces_whatever_the_table_held(spark, offered, warehouse
     deliveries.load_deliveries(offered.withColumn("batch_no", F.col("batch_no") + 3), warehouse)
     deliveries.load_deliveries(offered, warehouse, fresh=True)
     assert rows(spark.read.parquet(warehouse.path(deliveries.DELIVERIES))) == rows(offered)
+
+
+def test_rows_without_a_delivery_number_fail_the_load(spark, warehouse):
+    with pytest.raises(MissingInputError, match="no batch_no"):
+        deliveries.load_deliveries(raw(spark, "card_transactions", [{}, {"batch_no": None}]), warehouse)

@@ -24,7 +24,8 @@ def fraud_mart(spark, changes):
 
 
 def campaign_mart(spark, changes):
-    return campaigns.mart_campaign_performance(campaigns.campaign_response(clean_calls(raw(spark, "campaigns", changes))))
+    calls = clean_calls(raw(spark, "campaigns", changes))
+    return campaigns.mart_campaign_performance(campaigns.campaign_response(calls))
 
 
 def test_a_tiny_group_inflates_only_the_unweighted_rate(spark):
@@ -58,7 +59,8 @@ def test_calendar_comparisons_respect_gaps_while_network_trends_skip_them(spark)
         {"transactiondt": None},
     ]
     mart = fraud_mart(spark, changes)
-    assert rows(dashboard.mom_fraud_rate_change(mart))[:2] == [("2018-01", 100.0, 0.0, 100.0), ("2018-03", 0.0, 0.0, 0.0)]
+    january, march, _ = rows(dashboard.mom_fraud_rate_change(mart))
+    assert (january, march) == (("2018-01", 100.0, 0.0, 100.0), ("2018-03", 0.0, 0.0, 0.0))
     assert rows(dashboard.yoy_volume_change(mart))[1:] == [("2018-03", 15.0, None, 0.0), ("2019-01", 30.0, 10.0, 200.0)]
     by_row = trends.mom_volume(staged(spark, changes)).select("month_key", "mom_volume_change_pct").collect()
     assert by_row == [("2018-01", None), ("2018-03", 50.0), ("2019-01", 100.0)]
@@ -77,7 +79,8 @@ def test_tied_zips_fill_the_first_quintiles_first(spark, expected):
 
 
 def test_a_zip_without_dates_comes_last_in_recency(spark):
-    zips = staged(spark, [{"addr1": 1.0, "transactiondt": None}, {"addr1": 2.0, "transactiondt": MARCH}, {"addr1": 3.0}])
+    changes = [{"addr1": 1.0, "transactiondt": None}, {"addr1": 2.0, "transactiondt": MARCH}, {"addr1": 3.0}]
+    zips = staged(spark, changes)
     assert rows(rfm.rfm_segments(zips), "customer_proxy", "r_score") == [("1", 3), ("2", 2), ("3", 1)]
 
 

@@ -17,7 +17,8 @@ def pairwise_auc(scored):
 
 
 def test_a_tie_counts_half_and_other_labels_are_ignored(spark):
-    scored = frame(spark, "isfraud int, log_odds double", [(0, 1.0), (0, 5.0), (1, 5.0), (1, 9.0), (2, 0.0), (None, 3.0)])
+    scores = [(0, 1.0), (0, 5.0), (1, 5.0), (1, 9.0), (2, 0.0), (None, 3.0)]
+    scored = frame(spark, "isfraud int, log_odds double", scores)
     assert rows(check_auc(scored)) == [(2, 2, 0.875, True)]
 
 
@@ -29,8 +30,9 @@ def test_a_poor_or_missing_area_warns_without_failing(spark, caplog, scored):
 
 def test_areas_over_many_ranges_equal_the_pairwise_ones(spark, as_if_large):
     chance = random.Random(2)
-    groups = {name: [(at % 2, round(chance.gauss(at % 2, 1), 1)) for at in range(size)] for name, size in enumerate((1, 40, 600))}
-    scored = frame(spark, "group int, label int, score double", [(name, *row) for name in groups for row in groups[name]])
+    groups = {size: [(at % 2, round(chance.gauss(at % 2, 1), 1)) for at in range(size)] for size in (1, 40, 600)}
+    all_rows = [(name, *row) for name in groups for row in groups[name]]
+    scored = frame(spark, "group int, label int, score double", all_rows)
     per_group = [(name, *pairwise_auc(listed)) for name, listed in groups.items()]
     assert_same_rows(rows(metrics.roc_auc(scored, "label", "score", by=["group"])), per_group)
     assert_same_rows(rows(metrics.roc_auc(scored, "label", "score")), [pairwise_auc(sum(groups.values(), []))])

@@ -89,7 +89,8 @@ def test_segments_appear_once_when_no_young_adult_was_called(spark, customers):
 
 def test_a_segment_changes_eligibility_without_a_new_transaction(spark):
     recent = [*segment(50, 1, 0, batch_no=14), *segment(51, 0, 1, batch_no=2)]
-    changes = suppression.eligibility_changes(raw(spark, "card_transactions", TEN_CLEAN_SEGMENTS + segment(99, 1, 9) + recent))
+    transactions = raw(spark, "card_transactions", TEN_CLEAN_SEGMENTS + segment(99, 1, 9) + recent)
+    changes = suppression.eligibility_changes(transactions)
     assert rows(changes) == [
         ("50", "visa", None, "Critical", None, SUPPRESS, 1),
         ("99", "visa", "Critical", "Low", SUPPRESS, ELIGIBLE, 0),

@@ -41,7 +41,7 @@ def test_small_right_side_is_broadcast_and_the_left_is_not_shuffled(lopsided):
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
-    facts = spark.range(90_000, numPartitions=16).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
+    facts = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS id")
     joined = skew_safe_join(facts, spark.range(90_000), ["id"])
     assert joined.count() == 90_000
     assert _largest_partition(joined) < 25_000 < 30_000 < _largest_partition(facts.join(spark.range(90_000), "id"))
@@ -55,7 +55,8 @@ def test_outer_joins_are_refused(lopsided):
 def test_row_numbers_equal_those_of_a_global_window(spark, as_if_large):
     values = spark.range(3000).select(F.when(F.col("id") % 7 > 0, F.hash("id") % 50).alias("a"), F.col("id") % 11)
     values, order = values.toDF("a", "b"), [F.desc("a"), "b"]
-    assert rows(with_row_number(values, order, "n")) == rows(values.select("*", F.row_number().over(Window.orderBy(order))))
+    in_one_task = values.select("*", F.row_number().over(Window.orderBy(order)))
+    assert rows(with_row_number(values, order, "n")) == rows(in_one_task)
 
 
 def test_a_run_of_identical_rows_is_numbered_by_many_tasks(spark, as_if_large):
@@ -71,7 +72,8 @@ def test_no_rows_get_no_numbers(spark):
 def test_top_lists_never_grow_through_ties(spark):
     scores = frame(spark, "team string, id int, score int", [("a", 1, 5), ("a", 2, 5), ("a", 3, 5), ("b", 4, 1)])
     order = [F.desc("score"), "id"]
-    assert rows(flag_top(scores, order, 2, ["id"], "top"), "id", "top") == [(1, True), (2, True), (3, False), (4, False)]
+    flagged = flag_top(scores, order, 2, ["id"], "top")
+    assert rows(flagged, "id", "top") == [(1, True), (2, True), (3, False), (4, False)]
     assert rows(top_per_group(scores, ["team"], order, 2), "id", "rank_no") == [(1, 1), (2, 2), (4, 1)]
 
 

@@ -17,9 +17,11 @@ from tests.support import INF, NAN, frame, rows, setting
 
 @pytest.mark.parametrize("extra", [[], ["two\nlines", 'quote "\n" and break']], ids=["one line", "line breaks"])
 def test_csv_round_trip_keeps_text_and_numbers(spark, tmp_path, extra):
-    texts = ["a,b", 'say "hi"', '"', "back\\slash", 'end\\', '\\"', " padded ", "\ttab", " ", "端末", "#x", "null", *extra]
+    texts = ["a,b", 'say "hi"', '"', "back\\slash", "end\\", '\\"', " padded ", "\ttab", " ", "端末", "#x", "null"]
+    texts += extra
     kept = [(2**53 + at, text, 0.1 + at) for at, text in enumerate(texts)] + [(None, "x" * 50_000, INF)]
-    path = write_csv(frame(spark, "id bigint, text string, amount double", [*kept, (0, "", NAN)]), str(tmp_path), "data")
+    written = frame(spark, "id bigint, text string, amount double", [*kept, (0, "", NAN)])
+    path = write_csv(written, str(tmp_path), "data")
     back = read_csv(spark, path, {"id": "bigint", "amount": "double"})
     assert rows(back) == [kept[-1], (0, None, None), *kept[:-1]]
 
@@ -27,7 +29,7 @@ def test_csv_round_trip_keeps_text_and_numbers(spark, tmp_path, extra):
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "calls.csv").write_text('"emp.var.rate";Agent;"default";AGE\n1.5;x;no;41.0\nn/a;y;;junk\n')
     calls = read_csv(spark, str(tmp_path), schemas.CAMPAIGNS, sep=";")
-    assert calls.dtypes == [("emp_var_rate", "double"), ("agent", "string"), ("in_default", "string"), ("age", "bigint")]
+    assert calls.schema.simpleString() == "struct<emp_var_rate:double,agent:string,in_default:string,age:bigint>"
     assert rows(calls) == [(None, "y", None, None), (1.5, "x", "no", 41)]
 
 

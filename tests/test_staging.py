@@ -16,7 +16,8 @@ def test_unusable_transactions_are_dropped_and_repeats_stay(spark):
 def test_missing_values_are_filled_and_text_is_left_alone(spark):
     transactions = raw(spark, "card_transactions", [{"card4": None, "productcd": " w", "c1": NAN, "d15": -INF}])
     staged = staging.stg_transactions(transactions).first()
-    assert (staged.transaction_ts, staged.billing_zip, staged.billing_country_code) == (datetime(2017, 12, 1), "315", None)
+    assert staged.transaction_ts == datetime(2017, 12, 1)
+    assert (staged.billing_zip, staged.billing_country_code) == ("315", None)
     assert (staged.card_network, staged.product_code) == ("unknown", " w")
     assert (staged.c1_recipient_count, staged.d1_days_since_last, staged.d15_days_feature) == (0, -999, -999)
 
@@ -27,7 +28,7 @@ def test_calls_need_an_outcome_and_only_yes_subscribes(spark):
 
 
 def test_call_ids_follow_the_raw_values_whatever_the_input_order(spark):
-    changes = [{"age": None}, {"job": " zoo"}, {"job": "Bar"}, {"euribor3m": NAN}, {"euribor3m": 1.0}, {"euribor3m": 1.0}]
+    changes = [{"age": None}, {"job": " zoo"}, {"job": "Bar"}, {"euribor3m": NAN}] + [{"euribor3m": 1.0}] * 2
     expected = [
         (1, None, "admin.", None),
         (2, 40, "zoo", None),

@@ -19,7 +19,12 @@ from tests.support import data_folder, frame, raw, request_body, rows
 
 @pytest.fixture(scope="module")
 def transactions(spark):
-    return read_table(spark, data_folder("sf0.01"), "card_transactions")
+    return labelled_transactions(read_table(spark, data_folder("sf0.01"), "card_transactions"))
+
+
+@pytest.fixture(scope="module")
+def small(spark):
+    return labelled_transactions(read_table(spark, data_folder("sf0.001"), "card_transactions"))
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +37,7 @@ def trained(spark, transactions):
 
 def test_the_model_meets_its_target_on_a_fifth_of_each_class(transactions, trained):
     result = training.evaluate_fraud_model(transactions, trained).first()
-    sizes = dict(labelled_transactions(transactions).groupBy("isfraud").count().collect())
+    sizes = dict(transactions.groupBy("isfraud").count().collect())
     assert result.test_frauds == round(sizes[1] / 5) == result.true_positives + result.false_negatives
     assert result.test_others == round(sizes[0] / 5) == result.true_negatives + result.false_positives
     assert result.fraud_recall == result.true_positives / result.test_frauds > 0.5
@@ -61,8 +66,8 @@ def test_a_request_scores_like_the_same_transaction_although_the_codes_differ(sp
     assert len({p for _, p, _ in expected}) > 1
 
 
-def test_test_rows_and_row_order_do_not_shape_the_trees(spark, warehouse):
-    small, settings = read_table(spark, data_folder("sf0.001"), "card_transactions"), BoostingSettings(max_rounds=3)
+def test_test_rows_and_row_order_do_not_shape_the_trees(small, warehouse):
+    settings = BoostingSettings(max_rounds=3)
     model = training.train_fraud_model(small, warehouse, settings)
     held_out = F.col("transactionid").isin([key for (key,) in rows(model.test_rows(small), "transactionid")])
     scrambled = small.withColumn("c13", F.when(held_out, 500.0).otherwise(F.col("c13"))).repartition(3)
@@ -78,26 +83,26 @@ def test_exported_trees_score_like_mllib_also_on_a_threshold(spark):
     model = GBTClassifier(maxIter=3, maxDepth=3).fit(examples([(-3.0, 0.0), (-1.0, 1.0), (1.0, 0.0), (2.0, 1.0)]))
     ensemble = TreeEnsemble.from_table(export_trees(spark, model), FEATURES)
     probes = model.transform(examples([(x + nudge, 0.0) for x in (-2.0, 0.0, 1.5) for nudge in (-1e-9, 0.0, 1e-9)]))
-    for theirs, ours in probes.select(vector_to_array("probability")[1], 1 / (1 + F.exp(-ensemble.log_odds()))).collect():
+    both = probes.select(vector_to_array("probability")[1], 1 / (1 + F.exp(-ensemble.log_odds())))
+    for theirs, ours in both.collect():
         assert ours == pytest.approx(theirs)
 
 
 @pytest.mark.parametrize(("max_rounds", "patience"), [(4, 50), (40, 2)], ids=["runs out of trees", "stalls"])
-def test_boosting_keeps_the_best_round(spark, warehouse, max_rounds, patience):
-    small = read_table(spark, data_folder("sf0.001"), "card_transactions")
+def test_boosting_keeps_the_best_round(small, warehouse, max_rounds, patience):
     curve = training.find_best_round(small, warehouse, BoostingSettings(max_rounds, 2, patience=patience)).first()
     assert curve.rounds_run == len(curve.auc_by_round) == min(curve.best_round + patience, max_rounds)
     assert curve.best_round == curve.auc_by_round.index(max(curve.auc_by_round)) + 1
 
     model = training.load_fraud_model(warehouse)
-    validation = model.score(labelled_transactions(small).where(model.split.is_validation()))
+    validation = model.score(small.where(model.split.is_validation()))
     area = metrics.roc_auc(validation, "isfraud", "log_odds").first()
     assert len(model.trees.trees) == curve.best_round
     assert (area.positives + area.negatives, area.auc) == (curve.validation_rows, pytest.approx(curve.best_auc))
 
 
 def test_no_model_goes_into_service_without_frauds_to_learn_from(spark, warehouse):
-    harmless = raw(spark, "card_transactions", [{}] * 20)
+    harmless = labelled_transactions(raw(spark, "card_transactions", [{}] * 20))
     with pytest.raises(ModelError):
         training.train_fraud_model(harmless, warehouse)
     with pytest.raises(MissingInputError):
@@ -112,5 +117,6 @@ def test_the_response_model_beats_chance_without_knowing_the_call_length(spark,
 
     odd = {"job": "astronaut", "age": None, "campaign": 0}
     unseen = stg_campaigns(raw(spark, "campaigns", [{**odd, "duration": 5}, {**odd, "duration": 5000, "y": "yes"}]))
-    short, long = rows(response.score_responses(unseen, training.load_response_model(warehouse)), "response_probability")
+    model = training.load_response_model(warehouse)
+    short, long = rows(response.score_responses(unseen, model), "response_probability")
     assert short == long and 0 < short[0] < 1

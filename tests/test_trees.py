@@ -66,7 +66,8 @@ def brute_force(ensemble, row):
 def test_small_trees_match_brute_force_also_on_their_thresholds(spark):
     points = [(a, b, 1.0) for a in (-999.0, 5.0, 7.9, 8.0) for b in (-1.0, 0.0)]
     computed = [SMALL.log_odds(), SMALL.attributions(), SMALL.running_log_odds(0, 2), SMALL.running_log_odds(1, 2)]
-    for *row, log_odds, shapley, running, last in frame(spark, "a double, b double, c double", points).select("*", *computed).collect():
+    results = frame(spark, "a double, b double, c double", points).select("*", *computed)
+    for *row, log_odds, shapley, running, last in results.collect():
         expected_log_odds, base_value, expected_shapley = brute_force(SMALL, row)
         assert (log_odds, running, last) == (expected_log_odds, [log_odds - 0.25, log_odds], [log_odds])
         assert SMALL.base_value == pytest.approx(base_value)
