@@ -54,7 +54,7 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, p
     elif how == "left":
         # A key that is hot on the right does have partners, so copies that landed in an empty cell are surplus.
         joined = joined.where(F.isnotnull("_right_present") | (F.col("_right_ways") == 1))
-    return joined.drop(*salts, "_right_ways", "_left_present", "_right_present")
+    return joined.drop(*_SALTS, "_right_ways", "_left_present", "_right_present")
 
 
 def _hot_keys(side: DataFrame, keys: list[str], name: str, probe_fraction: float) -> DataFrame:

@@ -42,8 +42,8 @@ class Warehouse:
         return f"{self.prefix}_{table}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table has been written, by this session or an earlier one."""
-        return files.exists(self.spark, self.path(table))
+        """Whether the table has been written, by this session or an earlier one. A failed write leaves none."""
+        return any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path(table)))
 
     def read(self, table: str) -> DataFrame:
         """Read a table by name, first telling the catalog about it if another session wrote it."""

@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.sources import schemas
+from tallyhouse.session import temporary_settings
+from tallyhouse.sources import files, schemas
 from tallyhouse.sources.releases import Releases
 from tallyhouse.sources.warehouse import Warehouse
 
 IncrementHandler = Callable[[DataFrame, int], None]
 
+# Unless the session says otherwise, state is kept on disk instead of on the heap: some streams remember every id.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, columns: schemas.Columns) -> DataFrame:
     """Stream the Parquet files that appear in a folder or below it.
@@ -39,7 +48,9 @@ class StreamHome:
         must read the increment exactly once, because reading it is what updates the state.
         """
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self._path("checkpoint"))
-        return (writer.trigger(availableNow=True) if drain else writer).foreachBatch(handle).start()
+        spark = stream.sparkSession
+        with temporary_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}):
+            return (writer.trigger(availableNow=True) if drain else writer).foreachBatch(handle).start()
 
     def start_once_per_key(
         self, stream: DataFrame, key: str, handle: IncrementHandler, drain: bool, prefer: Sequence[str] = ()
@@ -69,6 +80,7 @@ class StreamHome:
 
     def appended(self, table: str) -> DataFrame:
         """All rows that have been appended to a table."""
+        files.require(self.warehouse.spark, self._path(table), "Stream output")
         return self.warehouse.spark.read.parquet(self._path(table)).drop("increment")
 
     @property

@@ -2,9 +2,8 @@
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, temporary_settings
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import setting
 
 
 @pytest.fixture(scope="session")
@@ -33,8 +32,6 @@ def warehouse(spark):
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for large tables: nothing fits a broadcast, and shuffle partitions are not merged."""
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
         yield

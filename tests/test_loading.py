@@ -43,6 +43,14 @@ def test_all_sources_load_and_a_failing_loader_leaves_its_table_alone(landed, wa
     assert reason in caplog.text
 
 
+def test_a_loader_that_fails_while_writing_does_not_stop_the_next(landed, warehouse, tmp_path):
+    (tmp_path / "mixed").mkdir()
+    (tmp_path / "mixed" / "one.csv").write_text("NPERFV,LNLSNET\n6,100\n")
+    (tmp_path / "mixed" / "two.csv").write_text("LNLSNET,NPERFV\n100,6\n")
+    outcomes = loading.load_all_sources(replace(landed, filings=str(tmp_path / "mixed")), warehouse)
+    assert [(run.status, run.stored_rows) for run in outcomes] == [("PASSED", 2), ("FAILED", 0), ("PASSED", 4)]
+
+
 def test_nothing_is_written_when_an_input_or_a_loan_column_is_missing(landed, warehouse):
     with pytest.raises(MissingInputError):
         loading.load_transactions(landed.transactions, f"{landed.identity}.absent", warehouse)

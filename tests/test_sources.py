@@ -12,7 +12,7 @@ from tallyhouse.sources.call_files import parse_call_lines, read_call_lines
 from tallyhouse.sources.delimited import read_csv, write_csv
 from tallyhouse.sources.filing_pages import read_pages, unwrap_pages
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import INF, NAN, frame, rows, setting
+from tests.support import INF, NAN, frame, rows
 
 
 @pytest.mark.parametrize("extra", [[], ["two\nlines", 'quote "\n" and break']], ids=["one line", "line breaks"])
@@ -67,7 +67,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}" for number in range(1, 501)]
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("\r\n".join(lines))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+    with session.temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         numbered = rows(read_call_lines(spark, str(tmp_path)))
     assert [row[1:] for row in numbered] == list(enumerate(lines, 1)) * 2
 
