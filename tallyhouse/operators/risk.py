@@ -24,9 +24,9 @@ DASHBOARD_KEYS = ("txn_date", "product_code", "card_network", "card_type", "risk
 UNKNOWN_NETWORKS = (MISSING_TEXT, "nan")
 
 
-def in_segment(staged: DataFrame) -> DataFrame:
-    """The staged transactions that have a zip and a known network."""
-    return staged.where(F.isnotnull("billing_zip") & ~F.col("card_network").isin(*UNKNOWN_NETWORKS))
+def has_segment() -> Column:
+    """Whether a staged transaction has a zip and a known network."""
+    return F.isnotnull("billing_zip") & ~F.col("card_network").isin(*UNKNOWN_NETWORKS)
 
 
 def with_txn_date(staged: DataFrame) -> DataFrame:
@@ -44,17 +44,11 @@ def fraud_counts() -> list[Column]:
     ]
 
 
-def segment_totals(staged: DataFrame) -> DataFrame:
-    """Counts and amounts per segment. Works on streams too."""
-    return (
-        in_segment(staged)
-        .groupBy(*SEGMENT_KEYS)
-        .agg(
-            *fraud_counts(),
-            rounded_sum("transaction_amt").alias("total_amt"),
-            rounded_mean("transaction_amt", 2).alias("avg_amt"),
-        )
-    )
+def segment_totals(staged: DataFrame, amounts: Sequence[str] = ("total_amt",)) -> DataFrame:
+    """Each segment's counts, and whichever of `total_amt` and `avg_amt` are asked for. Works on streams too."""
+    aggregates = {"total_amt": rounded_sum, "avg_amt": rounded_mean}
+    sums = (aggregates[name]("transaction_amt", 2).alias(name) for name in amounts)
+    return staged.where(has_segment()).groupBy(*SEGMENT_KEYS).agg(*fraud_counts(), *sums)
 
 
 def band_segments(
@@ -77,12 +71,12 @@ def band_segments(
 
 def customer_risk_profile(staged: DataFrame) -> DataFrame:
     """Each segment's totals, fraud rate, z-score and band."""
-    return band_segments(segment_totals(staged))
+    return band_segments(segment_totals(staged, amounts=["total_amt", "avg_amt"]))
 
 
 def segment_bands(staged: DataFrame) -> DataFrame:
     """The risk profile without its amounts, for work that only needs counts and bands."""
-    return band_segments(in_segment(staged).groupBy(*SEGMENT_KEYS).agg(*fraud_counts()))
+    return band_segments(segment_totals(staged, amounts=[]))
 
 
 def segment_eligibility(profile: DataFrame) -> DataFrame:
@@ -115,11 +109,16 @@ def roll_up_eligibility(profile: DataFrame, by: Sequence[str] = ("billing_zip",)
 
 
 def transactions_with_risk(staged: DataFrame, profile: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Tag every staged transaction with its segment's band, or Unknown if it has no segment."""
+    """Tag every staged transaction with its segment's band, or Unknown if it has no segment.
+
+    `profile` must be that of these same transactions. All their segments are then in it, and since about nine in ten
+    are Low, only the others need to be looked up.
+    """
     columns = ["transaction_id", "txn_date", "product_code", "card_network", "card_type", "transaction_amt", "is_fraud"]
     facts = with_txn_date(staged).select("billing_zip", *columns, *carry)
-    tagged = skew_safe_join(facts, profile.select(*SEGMENT_KEYS, "risk_band"), SEGMENT_KEYS, "left")
-    return tagged.select(*columns, F.coalesce("risk_band", F.lit(bands.UNKNOWN_BAND)).alias("risk_band"), *carry)
+    above_low = profile.where(F.col("risk_band") != "Low").select(*SEGMENT_KEYS, "risk_band")
+    band = F.coalesce("risk_band", F.when(has_segment(), "Low").otherwise(bands.UNKNOWN_BAND))
+    return skew_safe_join(facts, above_low, SEGMENT_KEYS, "left").select(*columns, band.alias("risk_band"), *carry)
 
 
 def mart_fraud_dashboard(staged: DataFrame, profile: DataFrame, average: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.exact import percent, rounded_sum
 from tallyhouse.operators.campaigns import channel_summary
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import top_ranked
-from tallyhouse.operators.risk import SEGMENT_KEYS, band_segments, in_segment, segment_rate_risk
+from tallyhouse.operators.risk import SEGMENT_KEYS, band_segments, has_segment, segment_rate_risk
 from tallyhouse.operators.staging import stg_transactions
 from tallyhouse.session import materialize
 
@@ -127,7 +127,8 @@ def eligibility_changes(raw: DataFrame, deliveries_back: int = 13) -> DataFrame:
     """
     is_old = F.col("batch_no") <= raw.agg(F.max("batch_no") - deliveries_back).scalar()
     totals = (
-        in_segment(stg_transactions(raw.withColumn("is_old", is_old), carry=["is_old"]))
+        stg_transactions(raw.withColumn("is_old", is_old), carry=["is_old"])
+        .where(has_segment())
         .groupBy(*SEGMENT_KEYS)
         .agg(
             F.count("*").alias("total_transactions"),

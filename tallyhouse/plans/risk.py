@@ -26,7 +26,7 @@ def segment_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the customer mart, without storing them."""
-    return risk.mart_customer_360(customer_risk_profile(spark, data_dir))
+    return risk.mart_customer_360(risk.band_segments(risk.segment_totals(stg_transactions(spark, data_dir))))
 
 
 def mart_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:

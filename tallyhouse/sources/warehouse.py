@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +16,17 @@ from tallyhouse.sources.releases import Releases
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """Table "layer.name" lies in `root/layer/name`, and SQL knows it as `prefix_layer.name`."""
+    """Table "layer.name" lies in `root/layer/name`, and SQL knows it as `prefix_layer.name`.
 
-    spark: SparkSession
-    root: str
-    prefix: str = "bank"
+    Warehouses that share a catalog need different prefixes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "bank") -> None:
+        self.spark = spark
+        # The catalog would take a relative path to start in its own folder.
+        self.root = files.absolute(spark, root)
+        self.prefix = prefix
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -38,7 +38,8 @@ def test_the_newest_version_replaces_all_rows_of_its_key_however_often_it_is_mer
 def test_a_merge_rewrites_only_the_years_that_it_touches(spark, warehouse, history):
     history.merge(raw(spark, "filing_updates", [update(1, 1, repdte=20270331)]))
     history.merge(raw(spark, "filing_updates", [update(2, 1)]))
-    years = sorted(path.name[-4:] for path in Path(warehouse.path(FILINGS)).glob("*/report_year=*"))
+    table = Path(warehouse.path(FILINGS).removeprefix("file:"))
+    years = sorted(path.name[-4:] for path in table.glob("*/report_year=*"))
     assert years == ["2019", "2026", "2026", "2027"]
     assert history.read().count() == 5
 

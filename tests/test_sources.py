@@ -1,6 +1,7 @@
 """Readers and writers. All file contents here, the corrupted ones too, are made up for the tests."""
 
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -109,6 +110,12 @@ def test_a_table_is_replaced_in_full_and_found_by_a_later_session(spark, warehou
         warehouse.read("raw.absent")
 
 
+def test_a_relative_root_with_a_space_means_the_same_to_files_and_catalog(spark, tmp_path):
+    nearby = Warehouse(spark, os.path.relpath(tmp_path / "my warehouse"), "nearby")
+    nearby.replace("raw.ids", spark.range(2))
+    assert spark.read.parquet(str(tmp_path / "my warehouse" / "raw" / "ids")).count() == 2
+
+
 def test_a_wrong_row_count_fails_the_write(spark, warehouse):
     assert warehouse.replace_checked("raw.things", frame(spark, "id int", [])).count() == 0
     with pytest.raises(RowCountError):
@@ -132,7 +139,7 @@ def test_readers_never_see_an_unpublished_release(spark, warehouse):
 
 
 def test_scratch_work_goes_to_the_configured_shared_folder(spark, warehouse):
-    assert warehouse.root.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert warehouse.root.startswith("file:" + spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
