@@ -49,8 +49,11 @@ class FraudModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """The columns in `keep` (by default all), unchanged, with unrounded `log_odds` and `fraud_probability`."""
-        encoded = self.codes.encode(rows.select(F.struct(*(keep or rows.columns)).alias("_kept"), *FEATURES))
-        scored = encoded.select("_kept.*", self.trees.log_odds().alias("log_odds"))
+        # Encoding replaces the feature columns, so the kept columns travel beside them under other names.
+        aliases = {f"_kept_{name}": name for name in keep or rows.columns}
+        kept = (F.col(name).alias(alias) for alias, name in aliases.items())
+        encoded = self.codes.encode(rows.select(*FEATURES, *kept))
+        scored = encoded.select(*aliases, self.trees.log_odds().alias("log_odds")).withColumnsRenamed(aliases)
         return scored.withColumn("fraud_probability", 1 / (1 + F.exp(-F.col("log_odds"))))
 
     def test_rows(self, labelled: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import without_nan
+from tallyhouse.operators.joins import measure_for_broadcast
 
 
 def total_order(df: DataFrame, leading: Sequence[str]) -> list[str]:
@@ -35,8 +36,21 @@ def first_per_key(df: DataFrame, key: str, leading: Sequence[str] = (), **aggreg
 
 
 def dedupe_transactions(raw: DataFrame) -> DataFrame:
-    """The earliest row of each transaction id, with the number of its `copies`. Rows without an id are dropped."""
-    return first_per_key(raw, "transactionid", ["transactiondt", "batch_no"], copies=F.count("*"))
+    """The earliest row of each transaction id, with the number of its `copies`. Rows without an id are dropped.
+
+    Few ids repeat, and the id column alone tells which. While that list fits a broadcast, only their rows are shuffled.
+    """
+    key = "transactionid"
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, key, ["transactiondt", "batch_no"], copies=F.count("*"))
+
+    keyed = raw.where(F.isnotnull(key))
+    repeated, are_few = measure_for_broadcast(keyed.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if not are_few:
+        return earliest(keyed)
+    single = without_nan(keyed.join(F.broadcast(repeated), key, "left_anti")).withColumn("copies", F.lit(1))
+    return earliest(keyed.join(F.broadcast(repeated), key, "left_semi").select(*raw.columns)).unionByName(single)
 
 
 def head_sample(df: DataFrame, leading: Sequence[str] = (), rows: int = 1000) -> DataFrame:

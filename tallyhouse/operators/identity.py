@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import fill_sentinels
 from tallyhouse.operators.dedupe import dedupe_transactions, first_per_key
-from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.operators.joins import measure_for_broadcast, skew_safe_join
 
 KEY = "transactionid"
 
@@ -20,10 +20,11 @@ def enrich_identity(transactions: DataFrame, identity: DataFrame) -> DataFrame:
 def enrich_identity_guarded(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """One row per transaction id with at most one identity row, and sentinels in place of all nulls.
 
-    Both sides leave deduplication unique and partitioned by id, so the join has no hot key and no shuffle of its own.
+    Both sides are unique by then, so the join has no hot key to spread.
     """
+    devices, are_few = measure_for_broadcast(first_per_key(identity, KEY))
     unique = dedupe_transactions(transactions).drop("copies")
-    return fill_sentinels(unique.join(first_per_key(identity, KEY).hint("merge"), KEY, "left"))
+    return fill_sentinels(unique.join(devices.hint("broadcast" if are_few else "merge"), KEY, "left"))
 
 
 def join_accounting(transactions: DataFrame, identity: DataFrame) -> DataFrame:

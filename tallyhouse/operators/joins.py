@@ -32,12 +32,18 @@ def skew_safe_join(
     if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()
 
-    right, measured = materialize_measured(right, size=F.sum(_row_bytes(right)))
-    if (measured["size"] or 0) <= _broadcast_limit(right.sparkSession):
+    right, is_small = measure_for_broadcast(right)
+    if is_small:
         return left.join(F.broadcast(right), keys, how)
     return _salted_join(left, right, keys, how, probe_fraction)
 
 
+def measure_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute `df` once, and tell whether its rows fit `spark.sql.autoBroadcastJoinThreshold`."""
+    df, measured = materialize_measured(df, size=F.sum(_row_bytes(df)))
+    return df, (measured["size"] or 0) <= _broadcast_limit(df.sparkSession)
+
+
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, probe_fraction: float) -> DataFrame:
     """Cut each hot key into a grid of cells: left rows pick a grid row, right rows pick a grid column."""
     hot_left = _hot_keys(left, keys, "_left_ways", probe_fraction)

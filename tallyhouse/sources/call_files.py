@@ -48,25 +48,24 @@ def parse_call_lines(lines: DataFrame, types: schemas.Columns = schemas.CAMPAIGN
         lines.where(F.col("line_no") == 1),
         separators=F.max(F.length("line") - F.length(F.replace("line", F.lit(sep)))),
     )
-    fields = _split_fields(F.col("line"), sep, width=(measured["separators"] or 0) + 1)
+    width = (measured["separators"] or 0) + 1
 
-    named = headers.select("file_id", F.transform(fields, _column_name).alias("names"))
-    positions = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = named.select("file_id", positions.alias("positions"))
+    named = _split_fields(headers, sep, width).withColumn("names", F.transform("fields", _column_name))
+    positions = ((F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in types)
+    layouts = named.select("file_id", *positions)
 
     records = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    split = skew_safe_join(records, layouts, ["file_id"], "left").select("file_id", "positions", fields.alias("fields"))
-    text = split.select(
-        "file_id", *(F.get("fields", F.get("positions", at)).alias(name) for at, name in enumerate(types))
-    )
-    return text.withColumns({name: parse_as(F.col(name), kind) for name, kind in types.items()})
+    split = _split_fields(skew_safe_join(records, layouts, ["file_id"], "left"), sep, width)
+    picked = (F.get("fields", f"{name}_at").alias(name) for name in types)
+    numbers = {name: parse_as(F.col(name), kind) for name, kind in types.items() if kind != "string"}
+    return split.select("file_id", *picked).withColumns(numbers)
 
 
-def _split_fields(line: Column, sep: str, width: int) -> Column:
-    """The first `width` fields of a line as an array. The one-element array around the parse makes it run once."""
-    names = [f"field_{at}" for at in range(width)]
-    parsed = F.from_csv(line, schemas.ddl(dict.fromkeys(names, "string")), {**DIALECT, "sep": sep})
-    return F.transform(F.array(parsed), lambda record: F.array(*(record[name] for name in names)))[0]
+def _split_fields(lines: DataFrame, sep: str, width: int) -> DataFrame:
+    """Add the first `width` fields of each line as the array `fields`."""
+    as_text = schemas.ddl({f"field_{at}": "string" for at in range(width)})
+    parsed = lines.withColumn("fields", F.from_csv("line", as_text, {**DIALECT, "sep": sep}))
+    return parsed.withColumn("fields", F.array("fields.*"))
 
 
 def _column_name(field: Column) -> Column:

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tallyhouse.ml.model import FraudModel
 from tallyhouse.operators import risk
 from tallyhouse.plans import campaigns, dashboard, ingest, regulatory, scoring, trends
 from tallyhouse.plans import risk as risk_plans
+from tallyhouse.sources.tables import read_table
 from tests.support import data_folder, physical_plan
 
 
@@ -39,6 +41,13 @@ def test_scoring_calls_python_once_and_in_batches(spark):
     assert [len(columns) for columns in columns_read(plan)] == [13]
 
 
+def test_columns_kept_through_scoring_are_read_only_if_used(spark):
+    data_dir = data_folder("sf0.001")
+    model = FraudModel.from_trees(read_table(spark, data_dir, "model_trees"))
+    scored = model.score(read_table(spark, data_dir, "card_transactions")).select("addr1", "card4", "log_odds")
+    assert columns_read(physical_plan(scored)) == [{"addr1", *model.trees.features}]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import first_per_key
+from tallyhouse.operators.dedupe import dedupe_transactions, first_per_key
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import flag_top, top_per_group, with_row_number
-from tests.support import NAN, frame, physical_plan, rows
+from tests.support import NAN, frame, physical_plan, raw, rows
 
 
 def _largest_partition(df):
@@ -81,3 +81,14 @@ def test_first_row_per_key_puts_nulls_and_nan_last_and_text_in_code_point_order(
     versions = [(1, NAN, "a"), (1, 7.0, "z"), (1, None, "A"), (2, NAN, "\U0001f600"), (2, None, "Ａ"), (None, 0.0, "")]
     firsts = first_per_key(frame(spark, "key int, time double, text string", versions), "key", copies=F.count("*"))
     assert rows(firsts) == [(1, 7.0, "z", 3), (2, None, "Ａ", 2)]
+
+
+@pytest.mark.parametrize("many_repeats", [False, True], ids=["few repeats", "too many to broadcast"])
+def test_deduplication_keeps_the_same_rows_by_either_plan(spark, request, many_repeats):
+    if many_repeats:
+        request.getfixturevalue("as_if_large")
+    versions = [{"transactiondt": 5, "batch_no": 2}] * 50 + [{"transactiondt": 5, "c1": 1.0}, {"transactiondt": None}]
+    changes = [{"c1": NAN}, {"transactionid": None}, *({"transactionid": 7, **version} for version in versions)]
+    unique = dedupe_transactions(raw(spark, "card_transactions", changes))
+    assert ("BroadcastHashJoin" not in physical_plan(unique)) == many_repeats
+    assert rows(unique, "transactionid", "batch_no", "c1", "copies") == [(1, 1, None, 1), (7, 1, 1.0, 52)]

@@ -50,7 +50,7 @@ def test_missing_and_empty_csv_input_is_an_error(spark, tmp_path):
 
 def test_each_call_file_is_read_by_its_own_header(spark):
     files = {
-        1: ['"age";"job";"y";"nr.employed"', '30;"a; ""b""";"yes";5.5', "", '"n/a";" x ";', '31;"cut'],
+        1: ['"age";"job";"y";"nr.employed"', '30;"a; ""b""";"yes";5.5', "", '"n/a";" x ";"";', '31;"cut'],
         2: ["y;agent;default;age", "no;desk;yes;50;surplus"],
     }
     lines = [(file_id, at, line) for file_id, listed in files.items() for at, line in enumerate(listed, 1)]
