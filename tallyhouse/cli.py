@@ -19,7 +19,7 @@ from tallyhouse.plans.catalog import reports
 from tallyhouse.session import build_session
 from tallyhouse.sources import files, schemas
 from tallyhouse.sources.filing_pages import read_pages
-from tallyhouse.sources.tables import read_table_as_stored
+from tallyhouse.sources.tables import read_present_tables, read_table_as_stored
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.alerts import ControlGapAlerts
 from tallyhouse.streaming.filings import FilingUpserts
@@ -68,7 +68,8 @@ def _load(warehouse: Warehouse, options: Options) -> None:
     """Load landed call, filing and transaction files into the raw tables."""
     given = {field.name: getattr(options, field.name) for field in fields(loading.LandedFiles)}
     landed = replace(loading.LandedFiles.under(options.landing), **{name: path for name, path in given.items() if path})
-    failed = [outcome.loader for outcome in loading.load_all_sources(landed, warehouse) if outcome.error]
+    outcomes = loading.load_all_sources(landed, warehouse, options.infer_types)
+    failed = [outcome.loader for outcome in outcomes if outcome.error]
     if failed:
         raise TallyhouseError(f"Failed loaders: {', '.join(failed)}")
 
@@ -96,6 +97,11 @@ def _upsert_filings(warehouse: Warehouse, options: Options) -> None:
     filings.upsert_quarter(*_tables(warehouse, options, "filing_updates"), warehouse)
 
 
+def _samples(warehouse: Warehouse, options: Options) -> None:
+    """Write the first rows of each raw dataset as CSV, for development."""
+    loading.write_samples(read_present_tables(warehouse.spark, options.data, loading.SAMPLE_ORDER), warehouse)
+
+
 def _gate(warehouse: Warehouse, options: Options) -> None:
     """Run both quality suites, and fail if any rule does."""
     result = refresh.quality_gate(*_tables(warehouse, options, "card_transactions", "campaigns"))
@@ -205,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="folder with the CSV inputs under their usual names")
     for field in fields(loading.LandedFiles):
         load.add_argument(f"--{field.name}", help="this input, if it lies elsewhere")
+    load.add_argument("--infer-types", action="store_true", help="type undeclared transaction columns by their values")
     add("load-guarded", _load_guarded, data="required")
     batches = add("load-deliveries", _load_deliveries, data="required")
     batches.add_argument("--fresh", action="store_true", help="replace the table instead of resuming")
@@ -212,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--pages", required=True, help="JSON files, or a .parquet table of pages")
     pages.add_argument("--report-date", type=int, default=filings.DEFAULT_REPORT_DATE, help="as yyyyMMdd")
     add("upsert-filings", _upsert_filings, data="required")
+    add("samples", _samples, data="required")
 
     add("gate", _gate, data="optional")
     add("build-marts", _build_marts, data="optional")

@@ -32,13 +32,13 @@ DEFAULT_REPORT_DATE = 20260331
 
 def flatten_filing_pages(pages: DataFrame, warehouse: Warehouse, report_date: int = DEFAULT_REPORT_DATE) -> str:
     """Write the records of one report date as CSV and return their path. Unreadable pages go to a reject table."""
-    is_unreadable = F.isnotnull("problem")
-    wanted = unwrap_pages(pages).where(is_unreadable | (F.col("repdte") == report_date))
-    rows, measured = materialize_measured(wanted, unreadable=F.count("problem"))
-    warehouse.replace(UNREADABLE_PAGES, rows.where(is_unreadable).select("page_id", "problem"))
+    # Stored before any filter, because a filter pushed into the unwrapping would parse each record again.
+    rows, measured = materialize_measured(unwrap_pages(pages), unreadable=F.count("problem"))
+    warehouse.replace(UNREADABLE_PAGES, rows.where(F.isnotnull("problem")).select("page_id", "problem"))
     if measured["unreadable"]:
         log.warning("%d pages could not be read; see %s", measured["unreadable"], warehouse.sql_name(UNREADABLE_PAGES))
-    return write_csv(rows.where(~is_unreadable).select(*PAGE_FIELDS), warehouse.path("landing"), "bank_filings")
+    records = rows.where(F.col("repdte") == report_date).select(*PAGE_FIELDS)
+    return write_csv(records, warehouse.path("landing"), "bank_filings")
 
 
 def regulatory_refresh(pages: DataFrame, warehouse: Warehouse, report_date: int = DEFAULT_REPORT_DATE) -> DataFrame:

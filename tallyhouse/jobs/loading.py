@@ -70,11 +70,16 @@ class LoaderOutcome:
         return "PASSED" if self.error is None else "FAILED"
 
 
-def load_transactions(transaction_files: str, identity_files: str, warehouse: Warehouse) -> DataFrame:
-    """Join transaction and identity CSV files into the raw transaction table. Nothing is filtered or deduplicated."""
-    spark, key = warehouse.spark, identity.KEY
-    transactions = read_csv(spark, transaction_files, schemas.CARD_TRANSACTIONS, required=[key, "isfraud"])
-    devices = read_csv(spark, identity_files, schemas.TXN_IDENTITY, required=[key])
+def load_transactions(
+    transaction_files: str, identity_files: str, warehouse: Warehouse, infer_types: bool = False
+) -> DataFrame:
+    """Join transaction and identity CSV files into the raw transaction table. Nothing is filtered or deduplicated.
+
+    Columns without a declared type are stored as text unless `infer_types` is set.
+    """
+    read = partial(read_csv, warehouse.spark, infer_others=infer_types)
+    transactions = read(transaction_files, schemas.CARD_TRANSACTIONS, required=[identity.KEY, "isfraud"])
+    devices = read(identity_files, schemas.TXN_IDENTITY, required=[identity.KEY])
     stored = warehouse.replace_checked(TRANSACTIONS, identity.enrich_identity(transactions, devices))
     log.info("Fraud rate of the stored transactions: %s%%", profiling.raw_fraud_rate(stored).first()[0])
     return stored
@@ -132,13 +137,17 @@ def load_regulatory(filing_files: str, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def load_all_sources(landed: LandedFiles, warehouse: Warehouse) -> list[LoaderOutcome]:
+def load_all_sources(landed: LandedFiles, warehouse: Warehouse, infer_types: bool = False) -> list[LoaderOutcome]:
     """Run the three loaders in turn. One that fails does not stop the next; the outcomes say which did."""
     spark = warehouse.spark
     loaders: list[tuple[str, str, Callable[[], DataFrame]]] = [
         ("load_campaigns", CAMPAIGNS, lambda: load_campaigns(read_call_lines(spark, landed.calls), warehouse)),
         ("load_regulatory", REGULATORY, lambda: load_regulatory(landed.filings, warehouse)),
-        ("load_transactions", TRANSACTIONS, lambda: load_transactions(landed.transactions, landed.identity, warehouse)),
+        (
+            "load_transactions",
+            TRANSACTIONS,
+            lambda: load_transactions(landed.transactions, landed.identity, warehouse, infer_types),
+        ),
     ]
     outcomes = []
     for name, table, load in loaders:

@@ -71,9 +71,14 @@ def expect_in_set(column: str, allowed: Sequence[Any], mostly: float = 1.0, name
     return Rule(name, column, judge)
 
 
-def expect_mean_between(column: str, low: float, high: float) -> Rule:
-    """There is a mean, and it lies in the range."""
-    return Rule("mean_between", column, lambda values: _observed_between(F.avg(values), low, high))
+def expect_mean_between(column: str, low: float, high: float, weight: str | None = None) -> Rule:
+    """There is a mean, plain or weighted by another column, and it lies in the range."""
+
+    def judge(values: Column) -> Column:
+        weights = F.when(values.isNotNull(), F.col(weight) if weight else 1).cast("double")
+        return _observed_between(F.try_divide(F.sum(values * weights), F.sum(weights)), low, high)
+
+    return Rule("mean_between", column, judge)
 
 
 def expect_unique_share(column: str, low: float, high: float) -> Rule:

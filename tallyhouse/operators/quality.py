@@ -85,6 +85,9 @@ MODEL_TESTS: Mapping[str, Sequence[Rule]] = {
     "mart_fraud_dashboard": _column_tests(["txn_date", "risk_band"]),
 }
 
+# The overall fraud rate, in percent, outside which the fraud mart is more likely broken than right.
+PLAUSIBLE_FRAUD_RATE_PCT = (1, 6)
+
 # The ages that a call file may hold and still be loaded.
 LOADABLE_AGES = (0, 120)
 
@@ -129,6 +132,19 @@ def model_tests(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def mart_plausibility(fraud_mart: DataFrame, campaign_mart: DataFrame) -> DataFrame:
+    """Whether the marts' figures can be true: a believable overall fraud rate, and no rate outside 0 to 100."""
+    fraud_rules = [
+        expect_mean_between("fraud_rate_pct", *PLAUSIBLE_FRAUD_RATE_PCT, weight="total_transactions"),
+        expect_between("fraud_rate_pct", 0, 100),
+    ]
+    reports = {
+        "mart_fraud_dashboard": evaluate(fraud_mart, fraud_rules),
+        "mart_campaign_performance": evaluate(campaign_mart, [expect_between("response_rate_pct", 0, 100)]),
+    }
+    return _stack(reports, "model")
+
+
 def preload_checks(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whether raw calls, or each group of them, may be loaded. Unlike in the suites, a missing value is a bad one."""
     rows = F.count("*")

@@ -30,14 +30,22 @@ COLUMN_NAMES = {
 }
 LOAN_FIELDS = ("lnlsnet", "nperfv")
 
-# The named dimensions, metrics and filters of the regulatory table.
+# The named dimensions, facts, metrics and filters of the regulatory table.
 DIMENSIONS = ("cert_number", "rag_status", "report_date")
+FACTS = {
+    "total_assets": "total_assets_k",
+    "total_deposits": "total_deposits_k",
+    "net_income": "net_income_k",
+    "net_loans": "net_loans_k",
+    "npl_ratio": "npl_ratio_pct",
+    "tier1_capital_ratio": "tier1_capital_ratio",
+}
 METRICS: Mapping[str, Callable[[], Column]] = {
     "institution_count": lambda: F.count("cert_number"),
-    "average_npl_ratio": lambda: F.avg("npl_ratio_pct"),
-    "average_tier1_capital_ratio": lambda: F.avg("tier1_capital_ratio"),
-    "total_assets_sum": lambda: F.sum("total_assets_k"),
-    "total_deposits_sum": lambda: F.sum("total_deposits_k"),
+    "average_npl_ratio": lambda: F.avg(FACTS["npl_ratio"]),
+    "average_tier1_capital_ratio": lambda: F.avg(FACTS["tier1_capital_ratio"]),
+    "total_assets_sum": lambda: F.sum(FACTS["total_assets"]),
+    "total_deposits_sum": lambda: F.sum(FACTS["total_deposits"]),
 }
 FILTERS: Mapping[str, Callable[[], Column]] = {
     "all": lambda: F.lit(True),

@@ -10,7 +10,7 @@ from tallyhouse.session import report_frame
 from tallyhouse.sources import schemas
 from tallyhouse.sources.delimited import read_csv
 from tallyhouse.sources.filing_pages import PAGE_FIELDS
-from tallyhouse.sources.tables import has_table, read_table
+from tallyhouse.sources.tables import read_present_tables, read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 # The columns by which people recognise a transaction.
@@ -59,10 +59,7 @@ def upsert_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first 1,000 rows of each raw dataset as CSV, and show the transaction sample."""
-    datasets = {
-        name: read_table(spark, data_dir, name) for name in loading.SAMPLE_ORDER if has_table(spark, data_dir, name)
-    }
-    paths = loading.write_samples(datasets, Warehouse.scratch(spark))
+    paths = loading.write_samples(read_present_tables(spark, data_dir, loading.SAMPLE_ORDER), Warehouse.scratch(spark))
     if "card_transactions" in paths:
         sample = read_csv(spark, paths["card_transactions"], schemas.CARD_TRANSACTIONS, multiline=True)
     else:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import marts, refresh
 from tallyhouse.operators import profiling, quality
+from tallyhouse.plans.campaigns import graded_audiences
+from tallyhouse.plans.dashboard import daily_fraud_groups
 from tallyhouse.sources.tables import read_table, read_table_as_stored
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -33,6 +35,11 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.model_tests({**raw, **marts.build_models(*raw.values())})
 
 
+def mart_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the fraud mart's overall rate is believable, and all fraud and response rates are possible."""
+    return quality.mart_plausibility(daily_fraud_groups(spark, data_dir), graded_audiences(spark, data_dir))
+
+
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four views and three marts, and show that each accounts for all of its staged rows."""
     return marts.publish_marts(*(read_table(spark, data_dir, name) for name in _RAW_TABLES), Warehouse.scratch(spark))

@@ -120,6 +120,20 @@ MODEL_TESTS = _MODELS + _UNION.join(
     ]
 )
 
+_WEIGHTED_RATE = "sum(fraud_rate_pct * total_transactions) / sum(total_transactions)"
+
+MART_PLAUSIBILITY = _MODELS + _UNION.join(
+    f"SELECT '{model}' AS model, {rule} FROM {model}"
+    for model, rule in [
+        (
+            "mart_fraud_dashboard",
+            _rule("mean_between", "fraud_rate_pct", observed=_WEIGHTED_RATE, success="observed_value BETWEEN 1 AND 6"),
+        ),
+        ("mart_fraud_dashboard", _rule("between", "fraud_rate_pct", "fraud_rate_pct NOT BETWEEN 0 AND 100")),
+        ("mart_campaign_performance", _rule("between", "response_rate_pct", "response_rate_pct NOT BETWEEN 0 AND 100")),
+    ]
+)
+
 PUBLISH_MARTS = _MODELS + _UNION.join(
     f"""SELECT '{model}' AS model, '{kind}' AS materialized, count(*) AS row_count,
         ifnull({total(rows_behind)}, 0) AS source_rows FROM {model}"""

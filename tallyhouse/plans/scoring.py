@@ -65,9 +65,13 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request's score, attributed exactly to its eleven features."""
     model = _model(spark, data_dir)
-    distinct = requests.distinct_requests(read_table(spark, data_dir, "score_requests"))
-    checked = materialize(requests.validate_requests(distinct).drop("body"))
-    return explain.shap_values(requests.as_transactions(checked), model, "request_id")
+    return explain.shap_values(_valid_requests(spark, data_dir), model, "request_id")
+
+
+def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request that is not approved, the three features that raised its score most."""
+    model = _model(spark, data_dir)
+    return explain.decision_reasons(_valid_requests(spark, data_dir), model, "request_id")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +85,12 @@ def _model(spark: SparkSession, data_dir: str) -> FraudModel:
     return FraudModel.from_trees(read_table(spark, data_dir, "model_trees"))
 
 
+def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked requests are stored before they are filtered; a pushed-down filter would parse each body many times."""
+    distinct = requests.distinct_requests(read_table(spark, data_dir, "score_requests"))
+    return requests.as_transactions(materialize(requests.validate_requests(distinct).drop("body")))
+
+
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "card_transactions"))
 

@@ -38,12 +38,13 @@ def read_csv(
     sep: str = ",",
     required: Iterable[str] = (),
     multiline: bool | None = None,
+    infer_others: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, under safe column names.
 
-    Columns are matched to `types` by name, in any order and case; others are carried as text. A number that does not
-    parse is null. A missing input or `required` column is an error at once, and a file with another header is one
-    when it is read.
+    Columns are matched to `types` by name, in any order and case. Others are carried as text, or with `infer_others`
+    get the type that one more pass over the data finds. A number that does not parse is null. A missing input or
+    `required` column is an error at once, and a file with another header is one when it is read.
 
     Large files are split among tasks unless some field holds a line break. A quick pass over the text finds that out;
     pass `multiline` to skip it.
@@ -57,13 +58,13 @@ def read_csv(
         multiline = lines.where(quotes % 2 == 1).count() > 0
 
     options = {**DIALECT, "sep": sep, "header": "true", "multiLine": str(multiline).lower()}
-    header = spark.read.options(**options).csv(path).columns
+    header = dict(spark.read.options(**options).csv(path, inferSchema=infer_others).dtypes)
     missing = sorted(set(required) - set(map(safe_name, header)))
     if missing:
         raise MissingInputError(f"Columns {', '.join(missing)} not found in {path}")
 
     # Whole numbers are read as text first: many tools write them as "12.0", which the CSV reader would turn into null.
-    declared = {field: types.get(safe_name(field), "string") for field in header}
+    declared = {field: types.get(safe_name(field), found) for field, found in header.items()}
     as_read = {field: "string" if kind == "bigint" else kind for field, kind in declared.items()}
     rows = spark.read.options(**options, enforceSchema="false").schema(schemas.ddl(as_read)).csv(path)
     whole_numbers = [safe_name(field) for field, kind in declared.items() if kind == "bigint"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingInputError
@@ -26,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(spark, data_dir, name))
 
 
+def read_present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read whichever of the named raw tables the data folder holds."""
+    return {name: read_table(spark, data_dir, name) for name in names if has_table(spark, data_dir, name)}
+
+
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files really have, as checks must in order to notice a missing one."""
     return spark.read.parquet(table_path(spark, data_dir, name))

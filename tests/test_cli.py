@@ -42,3 +42,17 @@ def test_scoring_needs_a_model(warehouse, run, tmp_path):
 
     assert run("score", "--data", data_dir, "--trees", f"{data_dir}/model_trees.parquet") == 0
     assert warehouse.read("scoring.decisions").count() > warehouse.read("rejects.score_requests").count() > 0
+
+
+@pytest.mark.parametrize(
+    ("command", "output"),
+    [
+        ("samples", "samples"),
+        ("load-guarded", "raw.card_transactions"),
+        ("load-deliveries", "raw.delivery_ledger"),
+        ("upsert-filings", "raw.filings"),
+    ],
+)
+def test_commands_on_a_data_folder_write_their_output(warehouse, run, command, output):
+    assert run(command, "--data", data_folder("sf0.001")) == 0
+    assert warehouse.exists(output)

@@ -72,6 +72,13 @@ def test_the_gate_passes_sound_data_and_names_what_fails(spark):
         result.enforce()
 
 
+def test_the_overall_rate_of_a_mart_is_weighted_and_no_rate_may_exceed_100(spark):
+    fraud_mart = frame(spark, "fraud_rate_pct double, total_transactions bigint", [(200.0, 1), (0.0, 99)])
+    report = quality.mart_plausibility(fraud_mart, frame(spark, "response_rate_pct double", [(100.0,)]))
+    assert failures(report) == [("fraud_rate_pct", "between", 1)]
+    assert rows(report, "observed_value") == [(None,), (None,), (2.0,)]
+
+
 def test_distinct_counts_are_within_three_percent(spark):
     data_dir = data_folder("sf0.1")
     columns, [filled, distinct] = run_sql(

@@ -34,6 +34,13 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert rows(calls) == [(None, "y", None, None), (1.5, "x", "no", 41)]
 
 
+def test_only_undeclared_columns_are_inferred(spark, tmp_path):
+    (tmp_path / "payments.csv").write_text("addr1,V9,M4,V10\n315,1.5,M0,\n")
+    payments = read_csv(spark, str(tmp_path), schemas.CARD_TRANSACTIONS, infer_others=True)
+    assert payments.schema.simpleString() == "struct<addr1:double,v9:double,m4:string,v10:string>"
+    assert rows(payments) == [(315.0, 1.5, "M0", None)]
+
+
 def test_csv_files_with_differing_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -14,7 +14,7 @@ from tallyhouse.ml.model import FraudModel
 from tallyhouse.ml.trees import Node, TreeEnsemble
 from tallyhouse.plans import scoring
 from tallyhouse.sources.tables import read_table
-from tests.support import data_folder, frame, raw
+from tests.support import data_folder, frame, raw, rows
 
 
 def leaf(value, cover):
@@ -92,6 +92,18 @@ def test_request_attributions_match_brute_force_and_add_up_to_the_decisions(spar
             assert shares[0].base_value == round(base_value, 6)
 
 
+def test_reasons_are_the_largest_positive_attributions_of_the_unapproved_requests(spark):
+    data_dir = data_folder("sf0.001")
+    flagged = rows(scoring.score_request_batch(spark, data_dir).where("risk_band != 'Low'"), "request_id", "risk_band")
+    shares = scoring.shap_values(spark, data_dir).where("shap_value > 0").orderBy(F.desc("shap_value")).collect()
+    expected = [
+        (request_id, band, number, share.feature, share.feature_value, pytest.approx(share.shap_value, abs=1e-6))
+        for request_id, band in flagged
+        for number, share in enumerate([share for share in shares if share.request_id == request_id][:3], 1)
+    ]
+    assert expected and rows(scoring.decision_reasons(spark, data_dir)) == expected
+
+
 def test_importance_is_the_mean_absolute_attribution_of_all_rows(spark, tmp_path):
     trees = read_table(spark, data_folder("sf0.001"), "model_trees").where("tree_id % 20 = 0")
     trees.write.parquet(f"{tmp_path}/model_trees")
