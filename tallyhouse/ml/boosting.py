@@ -1,29 +1,35 @@
-"""Gradient-boosted trees for fraud, trained by MLlib and handed on as a table of trees."""
+"""Gradient-boosted trees for fraud. MLlib grows the trees; test rows play no part."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, islice
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
 from tallyhouse.ml.features import FEATURES, LABEL
 from tallyhouse.ml.metrics import roc_auc
 from tallyhouse.ml.split import SEED, Split
-from tallyhouse.ml.trees import TreeEnsemble
-from tallyhouse.session import materialize, scratch_folder, shuffle_partitions
+from tallyhouse.ml.trees import Node, Tree, TreeEnsemble
+from tallyhouse.session import materialize, run_together, scratch_folder, shuffle_partitions
 
 # Every tree level is a pass with one task per partition, so partitions smaller than this only add overhead.
 _MIN_ROWS_PER_TASK = 20_000
+# Keeps the Newton step finite for a row that the model is already sure about.
+_MIN_CURVATURE = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the fraud model is boosted."""
+    """How the fraud model is boosted. A round adds one tree."""
 
     max_rounds: int = 500
     max_depth: int = 6
@@ -37,6 +43,8 @@ class BoostingSettings:
     min_loss_gain: float = 0.001
     # `boost_until_auc_stalls` stops after this many trees without a better validation AUC.
     patience: int = 50
+    # It grows this many trees in the same passes over the rows, from the same gradients. With 1, each sees all before.
+    trees_per_pass: int = 10
 
 
 @dataclass(frozen=True)
@@ -55,99 +63,115 @@ class LearningCurve:
         return self.auc_by_round.index(self.best_auc) + 1
 
 
-def boost(features: DataFrame, split: Split, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
-    """Add trees until the loss on the validation rows stops falling. Test rows play no part."""
-    classifier = _classifier(settings).setParams(
-        validationIndicatorCol="validates", validationTol=settings.min_loss_gain
+def boost(features: DataFrame, split: Split, settings: BoostingSettings = BoostingSettings()) -> TreeEnsemble:
+    """Add trees until the loss on the validation rows stops falling."""
+    examples = _in_fixed_order(features.where(~split.is_test()), split).select(
+        _feature_vector(), LABEL, split.class_weight().alias("weight"), split.is_validation().alias("validates")
     )
-    return export_trees(features.sparkSession, classifier.fit(_examples(features.where(~split.is_test()), split)))
+    model = GBTClassifier(
+        labelCol=LABEL,
+        maxIter=settings.max_rounds,
+        stepSize=settings.learning_rate,
+        validationIndicatorCol="validates",
+        validationTol=settings.min_loss_gain,
+        seed=settings.seed,
+        **_tree_parameters(settings),
+    ).fit(examples)
+    # MLlib's margin is half the log-odds.
+    return export_trees(features.sparkSession, model, [2 * weight for weight in model.treeWeights])
 
 
 def boost_until_auc_stalls(
     features: DataFrame, split: Split, settings: BoostingSettings = BoostingSettings()
-) -> tuple[DataFrame, LearningCurve]:
+) -> tuple[TreeEnsemble, LearningCurve]:
     """The trees up to the best validation AUC, searching on until `patience` further trees bring no gain.
 
-    MLlib cannot add trees to a fitted model. So it is given a budget of trees, and a larger one if the curve has not
-    stalled within it. More rows keep the curve rising for longer, so large tables get the full budget at once.
+    Trees are grown only as far as the best one so far calls for, and the exact AUC after each of the new ones is then
+    measured in one pass over the validation rows.
     """
-    examples = _examples(features.where(~split.is_test() & ~split.is_validation()), split)
+    fit_rows = _in_fixed_order(features.where(~split.is_test() & ~split.is_validation()), split)
     if not all(stratum.validation_rows for stratum in split.strata):
         raise ModelError("Too few rows: the validation part lacks a class")
     validation = materialize(features.where(split.is_validation()))
 
-    budget = min(max(2 * settings.patience, math.isqrt(split.fit_rows)), settings.max_rounds)
-    while True:
-        trees = export_trees(features.sparkSession, _classifier(settings).setMaxIter(budget).fit(examples))
-        curve = _follow_auc(TreeEnsemble.from_table(trees, FEATURES), validation, settings.patience)
-        if budget == settings.max_rounds or curve.best_round + settings.patience <= budget:
-            return trees.where(F.col("tree_id") < curve.best_round), curve
-        budget = min(2 * budget, settings.max_rounds)
+    spark, forests = features.sparkSession, _newton_forests(fit_rows, split, settings)
+    weights = [settings.learning_rate] * settings.trees_per_pass
+    trees: list[Tree] = []
+    areas: list[float] = []
+    horizon = min(1 + settings.patience, settings.max_rounds)
+    while len(areas) < horizon:
+        grown = islice(forests, math.ceil((horizon - len(trees)) / settings.trees_per_pass))
+        exported = run_together(spark, {at: partial(export_trees, spark, new, weights) for at, new in enumerate(grown)})
+        trees += [tree for forest in exported.values() for tree in forest.trees]
+        running = TreeEnsemble(FEATURES, trees).running_log_odds(len(areas), horizon)
+        per_tree = validation.select(LABEL, F.posexplode_outer(running).alias("tree", "log_odds"))
+        areas += [row.auc for row in sorted(roc_auc(per_tree, LABEL, "log_odds", by=["tree"]).collect())]
+        horizon = min(LearningCurve(areas).best_round + settings.patience, settings.max_rounds)
+    curve = LearningCurve(areas)
+    return TreeEnsemble(FEATURES, trees[: curve.best_round]), curve
 
 
-def export_trees(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
-    """A fitted model as a table of trees whose leaves add up to the log-odds, read from MLlib's saved form."""
-    folder = scratch_folder(spark, "boosted-trees")
+def export_trees(
+    spark: SparkSession, model: GBTClassificationModel | RandomForestRegressionModel, weights: Sequence[float]
+) -> TreeEnsemble:
+    """A fitted model's trees, each scaled by its weight. Only MLlib's saved form shows their nodes."""
+    folder = scratch_folder(spark, "fitted-trees")
     model.save(folder)
 
-    node = F.col("nodeData")
-    is_split = node["leftChild"] >= 0
-    # MLlib sends a value equal to the threshold left, and its margin is half the log-odds.
-    threshold = node["split"]["leftCategoriesOrThreshold"][0]
-    just_above = threshold + F.greatest(F.abs(threshold) * math.ulp(1.0), F.lit(math.ulp(0.0)))
-    log_odds = 2 * F.lit(model.treeWeights)[F.col("treeID")] * node["prediction"]
-    exported = F.struct(
-        node["id"].alias("node_id"),
-        F.when(is_split, F.lit(list(FEATURES))[node["split"]["featureIndex"]]).alias("feature"),
-        F.when(is_split, just_above).alias("threshold"),
-        F.when(is_split, node["leftChild"]).alias("lt_node"),
-        F.when(is_split, node["rightChild"]).alias("ge_node"),
-        F.when(~is_split, log_odds).alias("leaf_value"),
-        node["impurityStats"][0].alias("cover"),
-    )
-    trees = spark.read.parquet(f"{folder}/data").groupBy(F.col("treeID").cast("bigint").alias("tree_id"))
-    return materialize(trees.agg(F.sort_array(F.collect_list(exported)).alias("nodes")))
+    def read_node(node: Row, weight: float) -> Node:
+        cover = node.impurityStats[0]
+        if node.leftChild < 0:
+            return Node(None, None, None, None, weight * node.prediction, cover)
+        # MLlib sends a value equal to the threshold left.
+        threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
+        return Node(node.split.featureIndex, threshold, node.leftChild, node.rightChild, None, cover)
+
+    trees: list[list[Node]] = [[] for _ in weights]
+    for tree, node in sorted(spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect()):
+        trees[tree].append(read_node(node, weights[tree]))
+    return TreeEnsemble(FEATURES, trees)
+
 
+def _newton_forests(rows: DataFrame, split: Split, settings: BoostingSettings) -> Iterator[RandomForestRegressionModel]:
+    """Boost for as long as trees are asked for, which MLlib's own booster cannot do.
 
-def _examples(rows: DataFrame, split: Split) -> DataFrame:
-    """Weighted MLlib input. It is stored in id order, so that a rerun or a retried task samples the same rows."""
+    A regression tree on gradient / curvature, weighted by curvature, has the Newton step of the logistic loss in each
+    leaf (Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000). MLlib grows several such trees at
+    once, each on its own sample of rows and features.
+    """
+    rows = rows.withColumn("log_odds", F.lit(0.0))
+    probability = 1 / (1 + F.exp(-F.col("log_odds")))
+    curvature = F.greatest(probability * (1 - probability), F.lit(_MIN_CURVATURE))
+    step, weight = (F.col(LABEL) - probability) / curvature, split.class_weight() * curvature
+    grower = RandomForestRegressor(numTrees=settings.trees_per_pass, bootstrap=False, **_tree_parameters(settings))
+    for seed in count(settings.seed, settings.trees_per_pass):
+        examples = rows.select("*", _feature_vector(), step.alias("label"), weight.alias("weight"))
+        forest = grower.setSeed(seed).fit(examples)
+        yield forest
+        # A forest predicts the mean of its trees, and boosting adds their sum.
+        log_odds = F.col("log_odds") + settings.learning_rate * settings.trees_per_pass * F.col("prediction")
+        rows = materialize(forest.transform(examples).withColumn("log_odds", log_odds).select(*rows.columns))
+
+
+def _in_fixed_order(rows: DataFrame, split: Split) -> DataFrame:
+    """Store training rows in id order, so that a rerun or a retried task samples the same ones."""
     if not (split.train_rows(0) and split.train_rows(1)):
         raise ModelError("Training needs both frauds and other transactions")
     spark = rows.sparkSession
     most_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     tasks = min(most_tasks, split.fit_rows // _MIN_ROWS_PER_TASK + 1)
-    return materialize(
-        rows.repartition(tasks, split.key)
-        .sortWithinPartitions(split.key)
-        .select(
-            array_to_vector(F.array(*FEATURES)).alias("features"),
-            F.col(LABEL).cast("double").alias("label"),
-            split.class_weight().alias("weight"),
-            split.is_validation().alias("validates"),
-        )
-    )
+    return materialize(rows.repartition(tasks, split.key).sortWithinPartitions(split.key))
 
 
-def _classifier(settings: BoostingSettings) -> GBTClassifier:
-    return GBTClassifier(
-        maxIter=settings.max_rounds,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(settings.feature_share),
-        minWeightFractionPerNode=settings.min_leaf_share,
-        seed=settings.seed,
-        weightCol="weight",
-    )
+def _feature_vector() -> Column:
+    return array_to_vector(F.array(*FEATURES)).alias("features")
 
 
-def _follow_auc(ensemble: TreeEnsemble, validation: DataFrame, patience: int) -> LearningCurve:
-    """Measure the exact AUC tree by tree, each pass reaching just as far as the best tree so far calls for."""
-    curve: list[float] = []
-    horizon = min(1 + patience, len(ensemble.trees))
-    while len(curve) < horizon:
-        running = ensemble.running_log_odds(len(curve), horizon)
-        per_tree = validation.select(LABEL, F.posexplode_outer(running).alias("tree", "log_odds"))
-        curve += [row.auc for row in sorted(roc_auc(per_tree, LABEL, "log_odds", by=["tree"]).collect())]
-        horizon = min(LearningCurve(curve).best_round + patience, len(ensemble.trees))
-    return LearningCurve(curve)
+def _tree_parameters(settings: BoostingSettings) -> dict[str, float | str]:
+    return {
+        "maxDepth": settings.max_depth,
+        "subsamplingRate": settings.row_share,
+        "featureSubsetStrategy": str(settings.feature_share),
+        "minWeightFractionPerNode": settings.min_leaf_share,
+        "weightCol": "weight",
+    }

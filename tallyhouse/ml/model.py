@@ -12,6 +12,7 @@ from tallyhouse.errors import ModelError
 from tallyhouse.ml.features import FEATURES, REQUEST_CATEGORIES, CategoryCodes
 from tallyhouse.ml.split import Split
 from tallyhouse.ml.trees import TreeEnsemble
+from tallyhouse.session import report_frame
 from tallyhouse.sources import files, schemas
 
 _DESCRIPTION = "model.json"
@@ -32,16 +33,25 @@ class FraudModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
-        """Load a model that `save_model` wrote. A missing or half-written one is an error."""
+        """Load a model that `save` wrote. A missing or half-written one is an error."""
         files.require(spark, f"{folder}/{_DESCRIPTION}", "Model")
         description = files.read_json(spark, f"{folder}/{_DESCRIPTION}")
         trees = spark.read.schema(schemas.ddl(schemas.MODEL_TREES)).parquet(f"{folder}/trees")
         return cls(
             TreeEnsemble.from_table(trees, description["features"]),
             CategoryCodes(spark.read.parquet(f"{folder}/category_codes")),
-            Split.from_dict(description["split"]),
+            Split.from_dict(description["split"]) if description["split"] else None,
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. Its description comes last, and so marks it as complete."""
+        trees = report_frame(spark, self.trees.as_rows(), schemas.ddl(schemas.MODEL_TREES))
+        trees.coalesce(1).write.parquet(f"{folder}/trees")
+        self.codes.table.write.parquet(f"{folder}/category_codes")
+        split = asdict(self.split) if self.split else None
+        description = {"version": self.version, "features": self.trees.features, "split": split}
+        files.create_json(spark, f"{folder}/{_DESCRIPTION}", description)
+
     @property
     def version(self) -> str:
         """Names the model in every decision that it makes."""
@@ -61,12 +71,3 @@ class FraudModel:
         if self.split is None:
             raise ModelError("This model was not trained here, so its held-out rows are unknown")
         return labelled.where(self.split.is_test())
-
-
-def save_model(folder: str, trees: DataFrame, codes: CategoryCodes, split: Split) -> None:
-    """Write a model to a new folder. Its description comes last, and so marks it as complete."""
-    trees.coalesce(1).write.parquet(f"{folder}/trees")
-    codes.table.write.parquet(f"{folder}/category_codes")
-    version = FraudModel(TreeEnsemble.from_table(trees, FEATURES), codes).version
-    description = {"version": version, "features": FEATURES, "split": asdict(split)}
-    files.create_json(trees.sparkSession, f"{folder}/{_DESCRIPTION}", description)

@@ -75,6 +75,14 @@ class TreeEnsemble:
         in_order = sorted(table.collect(), key=lambda tree: tree.tree_id)
         return cls(tuple(features), [list(map(read_node, tree.nodes)) for tree in in_order])
 
+    def as_rows(self) -> list[tuple[int, list[tuple]]]:
+        """The rows of the table that `from_table` reads."""
+        names = dict(enumerate(self.features))
+        return [
+            (tree_id, [(node_id, names.get(node.feature), *node[1:]) for node_id, node in enumerate(tree)])
+            for tree_id, tree in enumerate(self.trees)
+        ]
+
     @property
     def fingerprint(self) -> str:
         """A short text that changes whenever the trees do."""

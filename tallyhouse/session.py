@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConfigurationError
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -107,7 +108,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions side by side. All have ended by the time this returns or raises."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}

@@ -10,7 +10,6 @@ from tallyhouse.jobs import scoring, training
 from tallyhouse.ml import metrics, response
 from tallyhouse.ml.boosting import BoostingSettings, export_trees
 from tallyhouse.ml.features import FEATURES, labelled_transactions
-from tallyhouse.ml.trees import TreeEnsemble
 from tallyhouse.operators.staging import stg_campaigns
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -81,17 +80,21 @@ def test_exported_trees_score_like_mllib_also_on_a_threshold(spark):
         return table.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
     model = GBTClassifier(maxIter=3, maxDepth=3).fit(examples([(-3.0, 0.0), (-1.0, 1.0), (1.0, 0.0), (2.0, 1.0)]))
-    ensemble = TreeEnsemble.from_table(export_trees(spark, model), FEATURES)
+    ensemble = export_trees(spark, model, [2 * weight for weight in model.treeWeights])
     probes = model.transform(examples([(x + nudge, 0.0) for x in (-2.0, 0.0, 1.5) for nudge in (-1e-9, 0.0, 1e-9)]))
     both = probes.select(vector_to_array("probability")[1], 1 / (1 + F.exp(-ensemble.log_odds())))
     for theirs, ours in both.collect():
         assert ours == pytest.approx(theirs)
 
 
-@pytest.mark.parametrize(("max_rounds", "patience"), [(4, 50), (40, 2)], ids=["runs out of trees", "stalls"])
-def test_boosting_keeps_the_best_round(small, warehouse, max_rounds, patience):
-    curve = training.find_best_round(small, warehouse, BoostingSettings(max_rounds, 2, patience=patience)).first()
-    assert curve.rounds_run == len(curve.auc_by_round) == min(curve.best_round + patience, max_rounds)
+@pytest.mark.parametrize(
+    "settings",
+    [BoostingSettings(max_rounds=14), BoostingSettings(max_rounds=40, max_depth=2, patience=2, trees_per_pass=1)],
+    ids=["runs out of trees", "stalls"],
+)
+def test_boosting_keeps_the_best_round(small, warehouse, settings):
+    curve = training.find_best_round(small, warehouse, settings).first()
+    assert curve.rounds_run == len(curve.auc_by_round) == min(curve.best_round + settings.patience, settings.max_rounds)
     assert curve.best_round == curve.auc_by_round.index(max(curve.auc_by_round)) + 1
 
     model = training.load_fraud_model(warehouse)

@@ -119,6 +119,14 @@ def test_importance_is_the_mean_absolute_attribution_of_all_rows(spark, tmp_path
     assert ranked == sorted(ranked, key=lambda row: (-row.mean_abs_shap, row.feature))
 
 
+def test_a_saved_model_comes_back_with_the_same_trees_and_codes(spark, tmp_path):
+    model = FraudModel.from_trees(read_table(spark, data_folder("sf0.001"), "model_trees"))
+    model.save(spark, str(tmp_path))
+    loaded = FraudModel.load(spark, str(tmp_path))
+    assert (loaded.trees, loaded.version, loaded.split) == (model.trees, model.version, None)
+    assert rows(loaded.codes.table) == rows(model.codes.table)
+
+
 def test_unusable_models_are_refused_before_scoring(spark, tmp_path, monkeypatch):
     trees = read_table(spark, data_folder("sf0.001"), "model_trees")
     with pytest.raises(MissingInputError):
