@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,11 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConfigurationError
+from tallyhouse.sources import files
 
 K = TypeVar("K")
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LIBRARY_ARCHIVE = "tallyhouse-library.zip"
 
 # Results never depend on these settings; they only make the jobs faster or lighter.
 RECOMMENDED_SETTINGS = {
@@ -84,6 +89,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, whether or not it is installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A library that was itself imported from an archive came with `--py-files`.
+    if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = files.absolute(spark, f"{scratch_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}")
+    files.create_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where the rows outlive any executor."""
     shared_folder(df.sparkSession)

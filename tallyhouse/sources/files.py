@@ -36,31 +36,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small new file. Fails if the file is already there."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
 def create_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small new JSON file."""
-    create_file(spark, path, json.dumps(document, indent=2))
+    create_file(spark, path, json.dumps(document, indent=2).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    return json.loads(read_file(spark, path))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
