@@ -15,14 +15,12 @@ _SALTS = ("_left_salt", "_right_salt")
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
-def skew_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, probe_fraction: float = 0.01
-) -> DataFrame:
+def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The same rows as `left.join(right, keys, how)`, for inner, left, semi and anti joins.
 
     The right side is computed once and measured. If it fits `spark.sql.autoBroadcastJoinThreshold` it is broadcast,
-    and the left side is not shuffled at all. Otherwise `probe_fraction` of each side's keys is counted to find those
-    that would overload a task, and each of them is spread over as many tasks as its share calls for.
+    and the left side is not shuffled at all. Otherwise the keys of both sides are counted, and each key whose input
+    or output would overload a task is spread over as many tasks as its share calls for.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}")
@@ -35,7 +33,7 @@ def skew_safe_join(
     right, is_small = measure_for_broadcast(right)
     if is_small:
         return left.join(F.broadcast(right), keys, how)
-    return _salted_join(left, right, keys, how, probe_fraction)
+    return _salted_join(left, right, keys, how)
 
 
 def measure_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
@@ -44,11 +42,9 @@ def measure_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
     return df, (measured["size"] or 0) <= _broadcast_limit(df.sparkSession)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, probe_fraction: float) -> DataFrame:
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Cut each hot key into a grid of cells: left rows pick a grid row, right rows pick a grid column."""
-    hot_left = _hot_keys(left, keys, "_left_ways", probe_fraction)
-    hot_right = _hot_keys(right, keys, "_right_ways", probe_fraction)
-    grids, measured = materialize_measured(hot_left.join(hot_right, "_key", "full"), keys=F.count("*"))
+    grids, measured = materialize_measured(_hot_key_grids(left, right, keys), keys=F.count("*"))
     if not measured["keys"]:
         return left.join(right.hint("merge"), keys, how)
 
@@ -58,38 +54,54 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, p
     if how == "left_anti":
         joined = joined.where(F.isnull("_right_present") & (F.col("_right_ways") == 1))
     elif how == "left":
-        # A key that is hot on the right does have partners, so copies that landed in an empty cell are surplus.
+        # A key that is split on the right does have partners, so copies that landed in an empty cell are surplus.
         joined = joined.where(F.isnotnull("_right_present") | (F.col("_right_ways") == 1))
     return joined.drop(*_SALTS, "_right_ways", "_left_present", "_right_present")
 
 
-def _hot_keys(side: DataFrame, keys: list[str], name: str, probe_fraction: float) -> DataFrame:
-    """Keys with more than half a task's share of the rows, and how many ways to split each.
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with over half a task's share of the left, right or joined rows, and how many ways to split each side.
 
-    By that rule there are fewer than twice as many of them as there are shuffle partitions.
+    By that rule there are fewer than six times as many of them as there are shuffle partitions.
     """
-    shares = 2 * shuffle_partitions(side.sparkSession)
-    probe = side.select(F.struct(*keys).alias("_key")).sample(probe_fraction, seed=0)
-    counts, measured = materialize_measured(probe.groupBy("_key").count(), rows=F.sum("count"))
-    ways = F.ceil(F.col("count") / (measured["rows"] or 1) * shares).cast("int")
-    return counts.where((ways > 1) & (F.col("count") > 1)).select("_key", ways.alias(name))
+    shares = 2 * shuffle_partitions(left.sparkSession)
+    key = F.struct(*keys).alias("_key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counted = sides.groupBy("_key").agg(F.count_if("is_left").alias("left"), F.count_if(~sides.is_left).alias("right"))
+    counts, totals = materialize_measured(
+        counted.withColumn("joined", F.col("left").cast("double") * F.col("right")),
+        **{name: F.sum(name) for name in ("left", "right", "joined")},
+    )
+    tasks = {name: F.col(name) * shares / max(total or 0, shares) for name, total in totals.items()}
+    # Of all grids with enough cells for the joined rows, the one shaped like the two sides copies the fewest rows.
+    balanced = F.least(tasks["joined"], F.sqrt(F.try_divide(tasks["joined"] * F.col("left"), F.col("right"))))
+    left_ways = F.ceil(F.greatest(tasks["left"], balanced, F.lit(1)))
+    right_ways = F.least(F.ceil(F.greatest(tasks["right"], tasks["joined"] / left_ways)), F.col("right"))
+    grids = counts.select(
+        "_key",
+        left_ways.cast("int").alias("_left_ways"),
+        F.greatest(right_ways, F.lit(1)).cast("int").alias("_right_ways"),
+    )
+    return grids.where(F.greatest("_left_ways", "_right_ways") > 1)
 
 
 def _place_on_grid(side: DataFrame, keys: list[str], grids: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one salt of its own side and every salt of the other.
 
-    The salt comes from the input partition. That splits even identical rows, and stays the same when a task is rerun.
-    The number of partitions is fixed, because identical rows compress so well that Spark would merge them again.
+    A task deals the rows of a hot key to the salts in turn, which splits even identical rows that lie together. It
+    first orders them by content, so a rerun deals them alike. The number of partitions is fixed, because identical
+    rows compress so well that Spark would merge them again.
     """
-    sized = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(grids), "_key", "left").drop("_key")
-    salted = sized.fillna(1, ["_left_ways", "_right_ways"]).withColumns(
-        {
-            f"{own}_present": F.lit(True),
-            f"{own}_salt": F.spark_partition_id() % F.col(f"{own}_ways"),
-            f"{other}_salt": F.explode(F.sequence(F.lit(0), F.col(f"{other}_ways") - 1)),
-        }
+    sized = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(grids), "_key", "left")
+    is_hot = F.isnotnull("_left_ways")
+    content = F.xxhash64(F.struct("*").cast("string"))
+    ordered = sized.withColumn("_order", F.when(is_hot, F.struct("_key", content))).sortWithinPartitions("_order")
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    salted = ordered.fillna(1, ["_left_ways", "_right_ways"]).withColumns(
+        {f"{own}_present": F.lit(True), f"{own}_salt": F.pmod(turn, F.col(f"{own}_ways")).cast("int")}
     )
-    return salted.repartition(shuffle_partitions(side.sparkSession), *keys, *_SALTS)
+    copies = salted.withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), F.col(f"{other}_ways") - 1)))
+    return copies.drop("_key", "_order").repartition(shuffle_partitions(side.sparkSession), *keys, *_SALTS)
 
 
 def _row_bytes(df: DataFrame) -> Column:

@@ -26,7 +26,7 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_join(lopsided, as_if_large, how):
     left, right = lopsided
-    salted, plain = skew_safe_join(left, right, ["key"], how, probe_fraction=1.0), left.join(right, "key", how)
+    salted, plain = skew_safe_join(left, right, ["key"], how), left.join(right, "key", how)
     assert "_left_salt" in physical_plan(salted)
     assert salted.columns == plain.columns
     assert rows(salted) == rows(plain)
