@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConfigurationError
-from tallyhouse.llm import bpe, line_dedup, near_dedup, packing, quality
+from tallyhouse.llm import bpe, chat, language_model, licenses, line_dedup, near_dedup, packing, pii, quality, search
 from tallyhouse.session import use_all_cores
 from tallyhouse.sources.tables import read_table_as_stored
 
@@ -25,12 +25,33 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table_as_stored(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others with the highest quantized inner product."""
+    vectors = search.quantized(read_table_as_stored(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    hits = search.top_k(vectors.where(F.col("id") % 100 == 0), vectors, 10, skip_own_id=True)
+    return hits.withColumnRenamed("id", "vec_id")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by four-word shingles and a similarity of 80%, and whether it is kept."""
     similarity = near_dedup.Similarity(shingle_words=4, min_percent=80)
     return near_dedup.near_duplicate_groups(read_documents(spark, data_dir), similarity)
 
 
+def chat_round_trip_of(conversations: DataFrame) -> DataFrame:
+    """Format every conversation, and give sizes and digests of its turns and trained text as read back from that."""
+    parsed = chat.read_back(chat.format_reply_trees(chat.as_reply_chains(conversations)))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return parsed.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and the digest of what remains."""
     cleaned = line_dedup.drop_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -50,7 +71,43 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main quality signals, whether it is kept, and the rules that object to it."""
     signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assessed = quality.assess(read_documents(spark, data_dir))
-    return assessed.select("doc_id", *signals, "base_failed", "kept", "quality", "objections")
+    objections = F.array_join("objections", ",").alias("objections")
+    return assessed.select("doc_id", *signals, "base_failed", "kept", "quality", objections)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent and a unigram model. A seventh is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(read_documents(spark, data_dir), held_out)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with the counts and digest of the certain kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_documents(spark, data_dir)
+    return pii.find_spans(docs, pii.fit_span_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*pii.CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, separated by commas, what the strictest allows, and the sentences that show it."""
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        "usage",
+        F.array_join("sentence_ids", ",").alias("sentence_ids"),
+    )
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
