@@ -60,7 +60,9 @@ class Similarity:
         return shingles[is_first], arrays.offsets_of(arrays.sums(is_first, offsets))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable by links) and `kept` (is it).
 
     A null, empty or blank text is linked to nothing. Rows with the same `doc_id` are one document, linked by any of
@@ -69,9 +71,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketches = materialize(_sketch(texts, similarity, forest))
     comparable = sketches.where(F.isnotnull("doc_id") & (F.col("size") > 0))
-    originals = materialize(
-        comparable.groupBy("digest", "size", "signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
-    )
+    equal_sets = comparable.groupBy("digest", "size", "signature")
+    originals = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")))
     copied = originals.where(F.col("rows") > 1).select("digest", F.col("doc_id").alias("other_id"))
     copies = skew_safe_join(comparable.select("digest", "doc_id"), copied, ["digest"]).drop("digest")
 
@@ -86,7 +87,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, unchanged. Of rows with one `doc_id`, the first by `text` stays.
 
     Rows that surely stay bypass the shuffle.
@@ -148,9 +151,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _in_divided_crowds(neighbours: DataFrame, components: DataFrame) -> DataFrame:
-    members = with_component(neighbours.where(F.isnotnull("crowd")).select("doc_id", "crowd"), components)
-    extremes = members.groupBy("crowd").agg((F.min("component_id") < F.max("component_id")).alias("is_divided"))
-    return members.join(extremes.where("is_divided"), "crowd", "left_semi").select("doc_id").distinct()
+    members = neighbours.where(F.isnotnull("crowd")).select("doc_id", "crowd")
+    is_divided = (F.min("component_id") < F.max("component_id")).alias("is_divided")
+    extremes = with_component(members, components).groupBy("crowd").agg(is_divided)
+    return skew_safe_join(members, extremes.where("is_divided"), ["crowd"], "left_semi").select("doc_id").distinct()
 
 
 def _complete(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,8 +168,8 @@ def _complete(sets: DataFrame, components: DataFrame, similarity: Similarity) ->
     if not measured["contacts"]:
         return components
 
-    visitors = skew_safe_join(postings, contacts, ["shingle", "component_id"])
-    visitors = materialize(visitors.where("size <= host.reach AND host.size <= reach"))
+    within_reach = "size <= host.reach AND host.size <= reach"
+    visitors = materialize(skew_safe_join(postings, contacts, ["shingle", "component_id"]).where(within_reach))
     trials = visitors.select("doc_id", F.col("host.best_id").alias("other_id"))
     components = connected_components(components.union(_confirmed(trials, sets, similarity)))
 
@@ -176,7 +180,7 @@ def _complete(sets: DataFrame, components: DataFrame, similarity: Similarity) ->
         return components
 
     hosts = postings.select("shingle", "component_id", F.struct("doc_id", "size", "reach").alias("host"))
-    meetings = skew_safe_join(hosts, apart, ["shingle", "component_id"]).where("size <= host.reach AND host.size <= reach")
+    meetings = skew_safe_join(hosts, apart, ["shingle", "component_id"]).where(within_reach)
     remaining = meetings.select("doc_id", F.col("host.doc_id").alias("other_id"))
     return connected_components(components.union(_confirmed(remaining, sets, similarity)))
 
