@@ -48,7 +48,7 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 def format_reply_trees(messages: DataFrame, per_tree: int | None = 1, trained_role: str = "assistant") -> DataFrame:
     """One conversation for each of a tree's `per_tree` best root-to-leaf paths, or for every path if that is None.
 
-    Gives `tree_id`, `branch` (the rank, from 1), `leaf_id`, `score`, the `formatted` text, and `loss_spans`: the `start`
+    Gives `tree_id`, `branch` (its rank from 1), `leaf_id`, `score`, the `formatted` text and `loss_spans`: the `start`
     and `end` there, in code points, of each text of `trained_role`. Paths rank by their messages' mean score; ties go
     to the longer path, then to the smaller leaf id. A conversation is one row, so each path must fit in memory.
 
@@ -63,13 +63,15 @@ def format_reply_trees(messages: DataFrame, per_tree: int | None = 1, trained_ro
         "score": F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))),
     }
     known = messages.select(*_MESSAGE, *(value.alias(name) for name, value in content.items())).dropna(subset=_MESSAGE)
-    nodes, measured = materialize_measured(top_per_group(known, _MESSAGE, list(content), 1), replies=F.count("parent_id"))
+    unique = top_per_group(known, _MESSAGE, list(content), 1)
+    nodes, measured = materialize_measured(unique, replies=F.count("parent_id"))
 
     *jumps, paths = _climb(nodes, measured["replies"])
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).dropna().distinct()
     leaves = paths.where(F.isnull("ancestor_id")).join(answered, _MESSAGE, "left_anti")
     best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
-    ranked = leaves.withColumn("score", F.col("total") / F.col("length")).withColumn("branch", F.row_number().over(best_first))
+    scored = leaves.withColumn("score", F.col("total") / F.col("length"))
+    ranked = scored.withColumn("branch", F.row_number().over(best_first))
     chosen = ranked if per_tree is None else ranked.where(F.col("branch") <= per_tree)
     return _render(_unfold(chosen, jumps).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE), trained_role)
 
@@ -95,12 +97,14 @@ def _climb(nodes: DataFrame, unfinished: int) -> list[DataFrame]:
     """Follow all messages to their roots by self-joins, doubling the distance each time.
 
     In the k-th table a message has its ancestor 2^k steps up, if any, and the `length` and `total` score of the way
-    there. A round in which no message reaches a root leaves only cycles.
+    there. A round in which no message reaches a root leaves only cycles. Nothing after a join needs its partitioning,
+    which leaves Spark free to split the replies of a much-answered message among tasks.
     """
-    levels = [nodes.select(*_MESSAGE, "parent_id", F.lit(1).cast("long"), "score").toDF(*_MESSAGE, "ancestor_id", "length", "total")]
+    own_step = {"ancestor_id": F.col("parent_id"), "length": F.lit(1).cast("long"), "total": F.col("score")}
+    levels = [nodes.withColumns(own_step).select(*_MESSAGE, *own_step)]
     while unfinished:
         ways = levels[-1]
-        above = ways.select("tree_id", F.col("message_id").alias("via"), F.struct("ancestor_id", "length", "total").alias("above"))
+        above = ways.select("tree_id", F.col("message_id").alias("via"), F.struct(*own_step).alias("above"))
         # Finished messages meet themselves. A null key would send them all to one task.
         joined = ways.withColumn("via", F.coalesce("ancestor_id", "message_id")).join(above, ["tree_id", "via"], "left")
         onward = F.when(F.isnotnull("ancestor_id"), F.col("above"))

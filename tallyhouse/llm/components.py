@@ -41,7 +41,9 @@ def connected_components(links: DataFrame, links_per_shard: int = 1_000_000) ->
         stars = _jump(stars)
 
 
-def with_component(rows: DataFrame, components: DataFrame, key: str = "doc_id", name: str = "component_id") -> DataFrame:
+def with_component(
+    rows: DataFrame, components: DataFrame, key: str = "doc_id", name: str = "component_id"
+) -> DataFrame:
     """Add the component of the id in `key` as `name`. An id that reaches no smaller one is its own component."""
     return rows.join(components.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
 

@@ -121,7 +121,9 @@ def score_documents(
 
     scored = with_kernel(encoded.drop("unlisted"), F.col("symbols"), network_scores, "network double").drop("symbols")
     rare_words = skew_safe_join(encoded.select("serial", F.explode("unlisted").alias("word")), rare_counts, ["word"])
-    rare = rare_words.groupBy("serial").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+    rare = rare_words.groupBy("serial").agg(
+        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
+    )
     normaliser = F.col("n_tokens") * math.log10(train_tokens + lexicon.distinct_tokens + 1)
     return scored.join(rare, "serial", "left").select(
         "doc_id",

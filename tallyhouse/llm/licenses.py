@@ -2,7 +2,7 @@
 
 Each sentence is normalised and mapped to the identifiers of the known licence sentences and clauses in it. Rules then
 match sequences of identifiers, in their order of precedence, each using up what it matches. So the clause against
-endorsement tells three-clause BSD from two-clause BSD, and "All rights reserved" above an open licence restricts nothing.
+endorsement tells three-clause from two-clause BSD, and "All rights reserved" above an open licence restricts nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _NORMALISATION = (
     (r"(version|gpl|apache) ([0-9])(?![0-9.])", "$1 $2.0"),
 )
 
-_UNDER = r"(?:(?:under|subject to|governed by|covered by)(?: the terms(?: and conditions)? of)?|license(?: identifier)?)"
+_UNDER = "(?:(?:under|subject to|governed by|covered by)(?: the terms(?: and conditions)? of)?|license(?: identifier)?)"
 _NAMED = _UNDER + " (?:the |an? )?"
 
 # The identifier of each known sentence or clause, and its wording in the licences' public texts and usual notices.
@@ -40,7 +40,7 @@ SENTENCES = {
     "DENIAL": "(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available|published) under",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "this permission notice shall be included in all copies",
-    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "redistributions of source code must retain",
     "BSD_BINARY": "redistributions in binary form must reproduce",

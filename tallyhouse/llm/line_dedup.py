@@ -24,7 +24,9 @@ from tallyhouse.session import materialize, materialize_measured
 
 _COUNT_TYPE = np.dtype("<u2")
 _MAX_COUNT = 2**16 - 1
-_SHARD_SCHEMA = "shard long, probes long, bits binary, levels binary, fingerprints binary, counts binary, keepers binary"
+_SHARD_SCHEMA = (
+    "shard long, probes long, bits binary, levels binary, fingerprints binary, counts binary, keepers binary"
+)
 _RESULT_SCHEMA = "text string, n_lines long, n_dropped long"
 _BYTES_PER_SLOT = 19
 
@@ -62,7 +64,8 @@ class _Lines:
         keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines))
         places = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
         long_keys = keys.cast(pa.large_binary()).to_numpy(zero_copy_only=False)[places]
-        addresses, fingerprints = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, long_keys)), "<i8").reshape(-1, 2).T
+        digests = b"".join(map(xxhash.xxh3_128_digest, long_keys))
+        addresses, fingerprints = np.frombuffer(digests, "<i8").reshape(-1, 2).T
         return cls(lines, offsets, places, arrays.owners(offsets)[places], addresses.copy(), fingerprints.copy())
 
 
@@ -185,7 +188,8 @@ def _probe_at_shards(texts: DataFrame, shards: DataFrame, shard_count: int, sett
         list_probes,
         "address long, fingerprint long, holder long, version long, line_number long",
     )
-    probes, measured = materialize_measured(listed.withColumn("serial", F.monotonically_increasing_id()), n=F.count("*"))
+    numbered = listed.withColumn("serial", F.monotonically_increasing_id())
+    probes, measured = materialize_measured(numbered, n=F.count("*"))
     expected_probes = F.col("probes") + measured["n"] / shard_count
     shards = materialize(shards.withColumn("copies", F.ceil(expected_probes / settings.probes_per_task)))
     homes = probes.withColumn("shard", F.pmod("fingerprint", F.lit(shard_count)))
@@ -208,7 +212,8 @@ def _drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
         places = offsets[line_numbers.value_parent_indices().to_numpy()] + line_numbers.flatten().to_numpy()
         return _without(split.flatten(), offsets, places)
 
-    keyed = docs.select(F.struct("*").alias("doc"), _holder().alias("holder"), F.xxhash64(text_or_empty()).alias("version"))
+    version = F.xxhash64(text_or_empty()).alias("version")
+    keyed = docs.select(F.struct("*").alias("doc"), _holder().alias("holder"), version)
     # The list borrows the name of a result column, which no column of the documents can keep.
     matched = skew_safe_join(keyed, listed, ["holder", "version"], "left").select("doc", "line_numbers")
     widened = matched.select(F.col("doc").withField("n_dropped", F.col("line_numbers")).alias("doc")).select("doc.*")

@@ -99,6 +99,8 @@ class SumOfSquares:
 
     def place(self, size: int) -> tuple[int, int]:
         """Add an item, and return its bin and its offset there."""
+        if not 1 <= size <= self.capacity:
+            raise ValueError(f"Every piece needs a length from 1 to {self.capacity}, not {size}")
         gap = size + int((self._leaving[size:] + self._entering[:-size]).argmin())
         if gap == self.capacity:
             chosen, self.bin_count = self.bin_count, self.bin_count + 1
@@ -145,24 +147,31 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = 20
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = 50_000) -> DataFrame:
+def estimate_pieces(docs: DataFrame, capacity: int = 2048, bytes_per_token: int = 3) -> int:
+    """About how many pieces the documents will make, without tokenizing them."""
+    count, size = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    return count + size // (bytes_per_token * capacity)
+
+
+def place_pieces(
+    pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = 50_000, expected_pieces: int | None = None
+) -> DataFrame:
     """Add or replace each piece's `sequence_id` and its `offset` there, which runs from 0 without gaps.
 
     Pieces are dealt to shards by a hash of `doc_id` and `piece`, so every shard has the corpus's mix of lengths,
     whatever its sources. Each shard is packed longest first as its rows stream by; only open bins are held in memory.
     Equal lengths go in the order of `doc_id` and `piece`, so the plan does not depend on the partitioning.
+
+    The pieces are stored and counted first, unless `expected_pieces` says about how many they are.
     """
-    stored, measured = materialize_measured(
-        pieces.select(*columns_except(pieces, ["sequence_id", "offset"])),
-        pieces=F.count("*"),
-        fitting=F.count_if(F.col("length").between(1, capacity)),
-    )
-    if measured["fitting"] < measured["pieces"]:
-        raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    shards = measured["pieces"] // pieces_per_shard + 1
+    pieces = pieces.select(*columns_except(pieces, ["sequence_id", "offset"]))
+    if expected_pieces is None:
+        pieces, measured = materialize_measured(pieces, pieces=F.count("*"))
+        expected_pieces = measured["pieces"]
+    shards = expected_pieces // pieces_per_shard + 1
     # A shard numbers its sequences in steps of `shards`, from the id that its pieces are given here.
     first_id = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("sequence_id")
-    dealt = stored.select("*", first_id, F.lit(0).cast("long").alias("offset"))
+    dealt = pieces.select("*", first_id, F.lit(0).cast("long").alias("offset"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, bins = None, None

@@ -115,7 +115,8 @@ def _candidates(text: Column) -> Column:
 
     spans = F.flatten(F.transform(_let(text, _matches), _located))
     checked = F.transform(spans, lambda span: span.withField("passes", pii_labelers.passes_check(span)))
-    return F.transform(F.filter(checked, lambda span: ~(_is_certain(span) & span.passes.eqNullSafe(False))), with_features)
+    viable = F.filter(checked, lambda span: ~(_is_certain(span) & span["passes"].eqNullSafe(False)))
+    return F.transform(viable, with_features)
 
 
 def _matches(text: Column) -> Column:

@@ -30,7 +30,9 @@ CARD_PREFIXES = "34 35 37 4 51 52 53 54 55 6011 62 65"
 TOKEN_PREFIXES = "AIza AKIA ghp_ gho_ glpat- sk- sk_live_ xoxb- xoxp-"
 
 # Words that announce a number or name of a thing and not of a person, and units that follow a mere quantity.
-IMPERSONAL_CUES = "build checksum commit digest ean hash invoice isbn md5 order serial sha sha1 sha256 sku ticket version"
+IMPERSONAL_CUES = """
+    build checksum commit digest ean hash invoice isbn md5 order serial sha sha1 sha256 sku ticket version
+"""
 UNITS = "bytes dollars eur euros kb kg km mb ms points times usd"
 
 

@@ -126,7 +126,8 @@ def assess(docs: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float =
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
     """The rows that `assess` keeps, unchanged. The texts are read twice and never shuffled."""
     measured = measure(docs.select(F.struct("*").alias("doc"), "text"))
-    return judge(measured, fit_rules(measure(docs.select("text")), rules), rules, threshold).where("kept").select("doc.*")
+    model = fit_rules(measure(docs.select("text")), rules)
+    return judge(measured, model, rules, threshold).where("kept").select("doc.*")
 
 
 def _signals(texts: pa.Array) -> list[np.ndarray]:

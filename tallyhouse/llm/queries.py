@@ -63,7 +63,10 @@ def encoding_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     vocabulary = bpe.Vocabulary.read(spark, _tokenizer_path(tokenizer_dir, ENCODING_RANKS))
     encoded = bpe.encode(read_documents(spark, data_dir), vocabulary).select("doc_id", "n_tokens", "token_ids")
     return bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -111,15 +114,14 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_plan_of(read_documents(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), packing_tokenizer(spark, tokenizer_dir))
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
-def packing_plan_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing plan of the given documents. It has a checksum in place of each piece's ids."""
-    tokenizer = packing.DocumentTokenizer.read(docs.sparkSession, _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER))
-    pieces = packing.cut_pieces(docs, tokenizer)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+def packing_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> packing.DocumentTokenizer:
+    """The tokenizer that training sequences are made with."""
+    return packing.DocumentTokenizer.read(spark, _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER))
 
 
 def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:

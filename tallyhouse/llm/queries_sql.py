@@ -26,7 +26,7 @@ FROM scores QUALIFY rank <= 10
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, if(words = [], [], list_distinct(
-        list_transform(range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1 : i + 4], ' ')))) AS set
+        [array_to_string(words[i + 1 : i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))])) AS set
     FROM (SELECT doc_id, {_FOLDED_WORDS} AS words FROM documents)),
 shingles AS (SELECT doc_id, len(set) AS size, unnest(set) AS shingle FROM sets),
 links AS (

@@ -76,7 +76,8 @@ def top_k(
     shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     meetings = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
     hits = meetings.applyInArrow(search, "query_id long, id long, score long")
-    return top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank").select("query_id", "rank", "id", "score")
+    merged = top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank")
+    return merged.select("query_id", "rank", "id", "score")
 
 
 def _dealt(vectors: DataFrame, name: str, weights_per_part: int) -> tuple[DataFrame, int]:
@@ -95,8 +96,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own: bool, shar
     query_ids, offsets, terms, weights = _flattened(block)
     shard = shard.sort_by("id")
     # Python's own integers take over where a sum might not fit 64 bits.
-    most = math.prod(arrays.sums(np.abs(side[3] * 1.0), side[1]).max(initial=1) for side in map(_flattened, (block, shard)))
-    number = np.int64 if most < _LONG.max / 2 else object
+    number = np.int64 if _largest_norm(block) * _largest_norm(shard) < _LONG.max / 2 else object
 
     windows, start, size = [], 0, sharding.first_window
     while start < len(shard):
@@ -138,7 +138,8 @@ class _Window:
         is_posted = np.searchsorted(self.terms, terms, side="right") > lists
         lists, weights = lists[is_posted], weights[is_posted]
         bounds = np.maximum(np.maximum(weights * self.least[lists], weights * self.greatest[lists]), 0)
-        weakest_first = sorted(zip(*(part.tolist() for part in (bounds, weights, self.starts[lists], self.ends[lists]))))
+        columns = bounds, weights, self.starts[lists], self.ends[lists]
+        weakest_first = sorted(zip(*(column.tolist() for column in columns)))
         headroom = [total for total in accumulate(term[0] for term in weakest_first) if total < needed]
 
         scores = np.zeros(len(self.ids), self.weights.dtype)
@@ -158,6 +159,11 @@ class _Window:
         return np.stack([self.ids[rows[alive]], scores[alive].clip(_LONG.min, _LONG.max).astype(np.int64)])
 
 
+def _largest_norm(vectors: pa.Table) -> float:
+    _, offsets, _, weights = _flattened(vectors)
+    return arrays.sums(np.abs(weights.astype(float)), offsets).max(initial=1)
+
+
 def _flattened(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids, offsets, terms and weights."""
     terms, weights = vectors["terms"].combine_chunks(), vectors["weights"].combine_chunks()

@@ -47,7 +47,8 @@ def invented_words(count: int, seed: int) -> list[str]:
 def prose(count: int, seed: int) -> str:
     """Sentences of invented words and articles, a few to a line."""
     words = invented_words(count, seed)
-    sentences = [f"The {' '.join(words[at : at + 3])} of a {' '.join(words[at + 3 : at + 6])}." for at in range(0, count, 6)]
+    halves = ((" ".join(words[at : at + 3]), " ".join(words[at + 3 : at + 6])) for at in range(0, count, 6))
+    sentences = [f"The {first} of a {second}." for first, second in halves]
     return "\n".join(" ".join(sentences[at : at + 3]) for at in range(0, len(sentences), 3))
 
 

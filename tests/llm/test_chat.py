@@ -46,7 +46,8 @@ def test_markup_in_texts_and_roles_survives_and_the_mask_covers_only_the_assista
     draw = random.Random(2)
     parts = [chat.TURN, chat.TEXT, chat.END, "<", "\\", "|end|>", "<\\|turn|>", "<|", "$1", "😀", "\n", "a"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(0, 8))) for _ in range(200))]
-    given = [(at % 9, at, draw.choice(["user", "assistant", f"assistant{chat.TEXT}"]), text) for at, text in enumerate(texts)]
+    roles = ["user", "assistant", f"assistant{chat.TEXT}"]
+    given = [(at % 9, at, draw.choice(roles), text) for at, text in enumerate(texts)]
     conversations = chat.read_back(chat.format_reply_trees(chat.as_reply_chains(frame(spark, TURNS, given)))).collect()
     assert len(conversations) == 9
     for found in conversations:
@@ -57,7 +58,8 @@ def test_markup_in_texts_and_roles_survives_and_the_mask_covers_only_the_assista
 
 
 def test_turns_with_ties_and_nulls_have_a_fixed_order(spark):
-    given = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, None, "a"), (1, -1, "assistant", None)]
+    given = [(1, None, "user", "last"), *[(1, 5, "user", "b")] * 2, (1, 5, None, "a"), (1, -1, "assistant", None)]
     turns = frame(spark, TURNS, given)
-    assert paths_read_back(chat.format_reply_trees(chat.as_reply_chains(turns))) == [(1, 1, ["", "a", "b", "b", "last"])]
+    conversations = chat.format_reply_trees(chat.as_reply_chains(turns))
+    assert paths_read_back(conversations) == [(1, 1, ["", "a", "b", "b", "last"])]
     assert rows(queries.chat_round_trip_of(turns), "conv_id", "n_turns", "loss_chars") == [(1, 5, 0)]

@@ -77,9 +77,9 @@ def test_odd_rows_get_exact_counts_although_most_words_are_joined(spark, as_if_l
 def test_word_order_is_learnt_across_shards_whatever_the_partitioning(spark):
     cycle = "one two three four five six seven".split()
     texts = [" ".join(cycle * 4), " ".join(cycle[::-1] * 4), *(" ".join(cycle * (9 + at % 5)) for at in range(300))]
-    settings = LanguageModelSettings(rounds=2, tokens_per_shard=5000)
+    docs, settings = documents(spark, texts), LanguageModelSettings(rounds=2, tokens_per_shard=5000)
     runs = [
-        rows(score_documents(documents(spark, texts).repartition(parts), F.col("doc_id") < 2, settings), "doc_id", "score")
+        rows(score_documents(docs.repartition(parts), F.col("doc_id") < 2, settings), "doc_id", "score")
         for parts in (1, 3)
     ]
     (_, in_order), (_, backwards) = runs[0][:2]

@@ -51,7 +51,8 @@ def test_notices_are_recognised_by_their_sentences_and_order(spark):
     docs = with_clashing_columns(documents(spark, [*NOTICES, *ODD_TEXTS]), "licenses", "usage")
     scanned = scan_licenses(docs.union(docs))
     expected = [*NOTICES.values(), *[([], "none")] * len(ODD_TEXTS)]
-    assert rows(scanned, "doc_id", "licenses", "usage") == sorted([(at, *found) for at, found in enumerate(expected)] * 2)
+    numbered = [(at, *found) for at, found in enumerate(expected)]
+    assert rows(scanned, "doc_id", "licenses", "usage") == sorted(numbered * 2)
     assert not re.search("Python|Exchange", physical_plan(scanned))
 
 

@@ -41,7 +41,7 @@ def test_lines_go_as_in_plain_python(spark, settings):
     pool = [f"Line number {number} of the pool" for number in range(150)] + ["é" * 19, "é" * 20, "É" * 20, "", " "]
     dressings = [str, str.upper, " \t{}\r".format, "{}\xa0".format]
     texts = [
-        "\n".join(draw.choice(dressings)(line) for line in ["A line that most documents have", *draw.choices(pool, k=5)])
+        "\n".join(draw.choice(dressings)(line) for line in ["A line of most documents", *draw.choices(pool, k=5)])
         for _ in range(200)
     ]
     texts += [*ODD_TEXTS * 3, "twice in each of two documents\n" * 2, "twice in each of two documents\n" * 2]

@@ -26,10 +26,12 @@ def smallest_reachable(nodes, links):
 
 def brute_force(texts, width):
     sequences = [words_of(text, fold_case=True) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()} for words in sequences]
+    starts = (range(max(len(words) - width + 1, 1)) for words in sequences)
+    sets = [{tuple(words[at : at + width]) for at in own} - {()} for words, own in zip(sequences, starts)]
     pairs = combinations(enumerate(sets), 2)
     links = [(a, b) for (a, one), (b, other) in pairs if one and 100 * len(one & other) >= 80 * len(one | other)]
-    return [(at, len(sets[at]), first, at == first) for at, first in smallest_reachable(range(len(sets)), links).items()]
+    firsts = smallest_reachable(range(len(sets)), links)
+    return [(at, len(sets[at]), first, at == first) for at, first in firsts.items()]
 
 
 def edited(words, edits, seed):
@@ -64,7 +66,7 @@ def test_groups_equal_those_of_all_pairs(spark, forest):
 
 
 def test_the_exact_search_finds_all_that_crowded_neighbours_miss(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_candidates", lambda found: found.where("crowd IS NULL").select("doc_id", "other_id"))
+    monkeypatch.setattr(near_dedup, "_candidates", lambda found: found.where("crowd IS NULL").drop("depth", "crowd"))
     texts = hard_corpus()
     assert rows(near_duplicate_groups(documents(spark, texts), Similarity(5))) == brute_force(texts, 5)
 

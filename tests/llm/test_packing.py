@@ -79,12 +79,13 @@ def test_the_plan_does_not_depend_on_the_partitioning(spark):
     pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "pmod(hash(id), 90) + 1 AS length")
     plans = [rows(packing.place_pieces(pieces.repartition(parts), 100, pieces_per_shard=700)) for parts in (1, 5)]
     assert plans[0] == plans[1]
-    with pytest.raises(ValueError, match="length"):
-        packing.place_pieces(pieces, 50)
+    with pytest.raises(Exception, match="needs a length from 1 to 50"):
+        packing.place_pieces(pieces, 50).collect()
 
 
 def test_a_tokenizer_with_a_normalizer_encodes_whole_texts(tokenizer, expected_ids):
-    folding = packing.DocumentTokenizer(json.dumps(json.loads(tokenizer.definition) | {"normalizer": {"type": "Lowercase"}}))
+    definition = json.loads(tokenizer.definition) | {"normalizer": {"type": "Lowercase"}}
+    folding = packing.DocumentTokenizer(json.dumps(definition))
     assert folding.encode(pa.array(["Hello World"])).to_pylist() == [expected_ids("hello world")[:-4]]
 
 

@@ -75,7 +75,8 @@ def test_the_model_adds_what_the_certain_patterns_miss_and_leaves_the_rest(spark
     docs = with_clashing_columns(documents(spark, [*PERSONAL, *untouched]), "spans", "kind", "features")
     masked = pii.mask_personal_data(docs.union(docs))
     assert masked.columns == docs.columns
-    assert rows(masked, "doc_id", "text") == sorted([*enumerate([*PERSONAL.values(), *untouched])] * 2, key=lambda row: row[0])
+    expected = [row for row in enumerate([*PERSONAL.values(), *untouched]) for _ in range(2)]
+    assert rows(masked, "doc_id", "text") == expected
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(masked))
 
 

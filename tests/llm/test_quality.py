@@ -70,6 +70,7 @@ def test_the_query_agrees_with_labels_that_it_never_saw(spark):
     assert verdicts.where("base_failed AND kept").count() == 0
 
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    outcomes = Counter(rows(verdicts.where("NOT base_failed").drop("quality").join(labels, "doc_id"), "quality", "kept"))
+    voted_on = verdicts.where("NOT base_failed").drop("quality")
+    outcomes = Counter(rows(voted_on.join(labels, "doc_id"), "quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
