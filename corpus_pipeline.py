@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import line_dedup, near_dedup, pii, quality, queries
+from tallyhouse.llm import line_dedup, near_dedup, packing, pii, quality, queries
 from tallyhouse.session import scratch_folder
 
 
@@ -36,8 +36,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
-    return queries.packing_plan_of(docs)
+    """Give each piece of each document its token ids and its place in a sequence of 2,048 tokens."""
+    pieces = packing.cut_pieces(docs, queries.packing_tokenizer(spark))
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return packing.place_pieces(checksummed, expected_pieces=packing.estimate_pieces(docs))
 
 
 STAGES = [
@@ -50,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take `documents` through all stages, and return the packing plan.
+    """Take `documents` through all stages, and return the placed pieces, which `packing.assemble_sequences` joins.
 
     Each stage's result is a Parquet table of the stage's name in `output_dir`, by default a new place in the shared
     folder. A table that is already there is an error and is left alone.
