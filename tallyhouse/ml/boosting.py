@@ -3,33 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import count, islice
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
 from tallyhouse.ml.features import FEATURES, LABEL
 from tallyhouse.ml.metrics import roc_auc
 from tallyhouse.ml.split import SEED, Split
-from tallyhouse.ml.trees import Node, Tree, TreeEnsemble
-from tallyhouse.session import materialize, run_together, scratch_folder, shuffle_partitions
+from tallyhouse.ml.trees import Node, TreeEnsemble
+from tallyhouse.session import materialize, scratch_folder
 
-# Every tree level is a pass with one task per partition, so partitions smaller than this only add overhead.
-_MIN_ROWS_PER_TASK = 20_000
-# Keeps the Newton step finite for a row that the model is already sure about.
-_MIN_CURVATURE = 1e-6
+# MLlib cannot continue a fit, so a search for the best round that runs out of trees starts over with this many times
+# as many. The same seed grows the same first trees again.
+_REFIT_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the fraud model is boosted. A round adds one tree."""
+    """How the fraud model is boosted. A round adds one tree. The same rows and settings give the same trees."""
 
     max_rounds: int = 500
     max_depth: int = 6
@@ -37,14 +33,14 @@ class BoostingSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = SEED
-    # A leaf holds at least this share of the training weight, so that a few heavy frauds cannot get one of their own.
-    min_leaf_share: float = 0.01
-    # `boost` stops once a tree lowers the validation loss by less than this share.
-    min_loss_gain: float = 0.001
     # `boost_until_auc_stalls` stops after this many trees without a better validation AUC.
     patience: int = 50
-    # It grows this many trees in the same passes over the rows, from the same gradients. With 1, each sees all before.
-    trees_per_pass: int = 10
+    # MLlib samples each partition on its own, so their number shapes the trees. None leaves it to `for_split`.
+    partitions: int | None = None
+
+    def for_split(self, split: Split) -> BoostingSettings:
+        """These settings with a number of partitions. By default it is 5 for 100,000 fit rows and 448 for a billion."""
+        return replace(self, partitions=self.partitions or math.isqrt(split.fit_rows // 5000) + 1)
 
 
 @dataclass(frozen=True)
@@ -64,21 +60,9 @@ class LearningCurve:
 
 
 def boost(features: DataFrame, split: Split, settings: BoostingSettings = BoostingSettings()) -> TreeEnsemble:
-    """Add trees until the loss on the validation rows stops falling."""
-    examples = _in_fixed_order(features.where(~split.is_test()), split).select(
-        _feature_vector(), LABEL, split.class_weight().alias("weight"), split.is_validation().alias("validates")
-    )
-    model = GBTClassifier(
-        labelCol=LABEL,
-        maxIter=settings.max_rounds,
-        stepSize=settings.learning_rate,
-        validationIndicatorCol="validates",
-        validationTol=settings.min_loss_gain,
-        seed=settings.seed,
-        **_tree_parameters(settings),
-    ).fit(examples)
-    # MLlib's margin is half the log-odds.
-    return export_trees(features.sparkSession, model, [2 * weight for weight in model.treeWeights])
+    """Add trees for as long as each one lowers the loss on the validation rows, by however little."""
+    booster = _booster(settings).setParams(validationIndicatorCol="validates", validationTol=0.0)
+    return _grow(booster, _examples(features, split, settings))
 
 
 def boost_until_auc_stalls(
@@ -86,34 +70,30 @@ def boost_until_auc_stalls(
 ) -> tuple[TreeEnsemble, LearningCurve]:
     """The trees up to the best validation AUC, searching on until `patience` further trees bring no gain.
 
-    Trees are grown only as far as the best one so far calls for, and the exact AUC after each of the new ones is then
-    measured in one pass over the validation rows.
+    They are the same trees that `boost` grows. One pass over the validation rows gives the exact AUC after each of
+    those that the best one so far calls for.
     """
-    fit_rows = _in_fixed_order(features.where(~split.is_test() & ~split.is_validation()), split)
+    fit_rows = _examples(features, split, settings).where(~F.col("validates"))
     if not all(stratum.validation_rows for stratum in split.strata):
         raise ModelError("Too few rows: the validation part lacks a class")
     validation = materialize(features.where(split.is_validation()))
 
-    spark, forests = features.sparkSession, _newton_forests(fit_rows, split, settings)
-    weights = [settings.learning_rate] * settings.trees_per_pass
-    trees: list[Tree] = []
+    grown = TreeEnsemble(FEATURES, [])
     areas: list[float] = []
     horizon = min(1 + settings.patience, settings.max_rounds)
     while len(areas) < horizon:
-        grown = islice(forests, math.ceil((horizon - len(trees)) / settings.trees_per_pass))
-        exported = run_together(spark, {at: partial(export_trees, spark, new, weights) for at, new in enumerate(grown)})
-        trees += [tree for forest in exported.values() for tree in forest.trees]
-        running = TreeEnsemble(FEATURES, trees).running_log_odds(len(areas), horizon)
+        if len(grown.trees) < horizon:
+            rounds = max(horizon, _REFIT_GROWTH * len(grown.trees), settings.max_rounds // _REFIT_GROWTH)
+            grown = _grow(_booster(settings).setMaxIter(min(rounds, settings.max_rounds)), fit_rows)
+        running = grown.running_log_odds(len(areas), horizon)
         per_tree = validation.select(LABEL, F.posexplode_outer(running).alias("tree", "log_odds"))
         areas += [row.auc for row in sorted(roc_auc(per_tree, LABEL, "log_odds", by=["tree"]).collect())]
         horizon = min(LearningCurve(areas).best_round + settings.patience, settings.max_rounds)
     curve = LearningCurve(areas)
-    return TreeEnsemble(FEATURES, trees[: curve.best_round]), curve
+    return TreeEnsemble(FEATURES, grown.trees[: curve.best_round]), curve
 
 
-def export_trees(
-    spark: SparkSession, model: GBTClassificationModel | RandomForestRegressionModel, weights: Sequence[float]
-) -> TreeEnsemble:
+def export_trees(spark: SparkSession, model: GBTClassificationModel, weights: Sequence[float]) -> TreeEnsemble:
     """A fitted model's trees, each scaled by its weight. Only MLlib's saved form shows their nodes."""
     folder = scratch_folder(spark, "fitted-trees")
     model.save(folder)
@@ -132,46 +112,33 @@ def export_trees(
     return TreeEnsemble(FEATURES, trees)
 
 
-def _newton_forests(rows: DataFrame, split: Split, settings: BoostingSettings) -> Iterator[RandomForestRegressionModel]:
-    """Boost for as long as trees are asked for, which MLlib's own booster cannot do.
-
-    A regression tree on gradient / curvature, weighted by curvature, has the Newton step of the logistic loss in each
-    leaf (Friedman, Hastie and Tibshirani, "Additive Logistic Regression", 2000). MLlib grows several such trees at
-    once, each on its own sample of rows and features.
-    """
-    rows = rows.withColumn("log_odds", F.lit(0.0))
-    probability = 1 / (1 + F.exp(-F.col("log_odds")))
-    curvature = F.greatest(probability * (1 - probability), F.lit(_MIN_CURVATURE))
-    step, weight = (F.col(LABEL) - probability) / curvature, split.class_weight() * curvature
-    grower = RandomForestRegressor(numTrees=settings.trees_per_pass, bootstrap=False, **_tree_parameters(settings))
-    for seed in count(settings.seed, settings.trees_per_pass):
-        examples = rows.select("*", _feature_vector(), step.alias("label"), weight.alias("weight"))
-        forest = grower.setSeed(seed).fit(examples)
-        yield forest
-        # A forest predicts the mean of its trees, and boosting adds their sum.
-        log_odds = F.col("log_odds") + settings.learning_rate * settings.trees_per_pass * F.col("prediction")
-        rows = materialize(forest.transform(examples).withColumn("log_odds", log_odds).select(*rows.columns))
-
-
-def _in_fixed_order(rows: DataFrame, split: Split) -> DataFrame:
-    """Store training rows in id order, so that a rerun or a retried task samples the same ones."""
+def _examples(features: DataFrame, split: Split, settings: BoostingSettings) -> DataFrame:
+    """The training rows, stored in id order so that any session, rerun or retried task samples the same ones."""
     if not (split.train_rows(0) and split.train_rows(1)):
         raise ModelError("Training needs both frauds and other transactions")
-    spark = rows.sparkSession
-    most_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    tasks = min(most_tasks, split.fit_rows // _MIN_ROWS_PER_TASK + 1)
-    return materialize(rows.repartition(tasks, split.key).sortWithinPartitions(split.key))
+    dealt = features.where(~split.is_test()).repartition(settings.for_split(split).partitions, split.key)
+    return materialize(dealt.sortWithinPartitions(split.key)).select(
+        array_to_vector(F.array(*FEATURES)).alias("features"),
+        LABEL,
+        split.class_weight().alias("weight"),
+        split.is_validation().alias("validates"),
+    )
 
 
-def _feature_vector() -> Column:
-    return array_to_vector(F.array(*FEATURES)).alias("features")
+def _booster(settings: BoostingSettings) -> GBTClassifier:
+    return GBTClassifier(
+        labelCol=LABEL,
+        weightCol="weight",
+        maxIter=settings.max_rounds,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(settings.feature_share),
+        seed=settings.seed,
+    )
 
 
-def _tree_parameters(settings: BoostingSettings) -> dict[str, float | str]:
-    return {
-        "maxDepth": settings.max_depth,
-        "subsamplingRate": settings.row_share,
-        "featureSubsetStrategy": str(settings.feature_share),
-        "minWeightFractionPerNode": settings.min_leaf_share,
-        "weightCol": "weight",
-    }
+def _grow(booster: GBTClassifier, examples: DataFrame) -> TreeEnsemble:
+    model = booster.fit(examples)
+    # MLlib's margin is half the log-odds.
+    return export_trees(examples.sparkSession, model, [2 * weight for weight in model.treeWeights])

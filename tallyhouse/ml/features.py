@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import relabel
 from tallyhouse.functions.cleaning import MISSING_NUMBER, MISSING_TEXT, finite
-from tallyhouse.operators.dedupe import dedupe_transactions
+from tallyhouse.operators.dedupe import EARLIEST_BY, dedupe_transactions
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import with_row_number
 from tallyhouse.session import materialize, report_frame
@@ -58,6 +58,11 @@ class CategoryCodes:
         rows = [(name, value, code) for name, listed in values.items() for code, value in enumerate(listed)]
         return cls(report_frame(spark, rows, "feature string, value string, code int"))
 
+    def for_requests(self) -> CategoryCodes:
+        """Only the codes that scoring requests can need. They are so few that encoding takes no join."""
+        known = [value for values in REQUEST_CATEGORIES.values() for value in values]
+        return CategoryCodes(self.table.where(F.col("value").isin(known)))
+
     def encode(self, transactions: DataFrame) -> DataFrame:
         """Replace the eleven raw feature columns by numbers. Missing numbers and values without a code become -999."""
         numbers = {
@@ -88,6 +93,12 @@ def labelled_transactions(raw: DataFrame) -> DataFrame:
     return materialize(dedupe_transactions(raw).where(F.col(LABEL).isin(0, 1)).select(KEY, *FEATURES, LABEL))
 
 
+def transaction_labels(raw: DataFrame) -> DataFrame:
+    """The id and label of the rows of `labelled_transactions`. Rows that tie in the four columns read agree in both."""
+    earliest = dedupe_transactions(raw.select(KEY, LABEL, *(name for name in EARLIEST_BY if name in raw.columns)))
+    return materialize(earliest.where(F.col(LABEL).isin(0, 1)).select(KEY, LABEL))
+
+
 def feature_table(labelled: DataFrame) -> tuple[DataFrame, CategoryCodes]:
     """The training table (id, numeric features without nulls, label), and the codes that it was made with."""
     codes = CategoryCodes.fit(labelled)

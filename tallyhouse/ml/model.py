@@ -1,4 +1,4 @@
-"""A fraud model ready for use: its trees, its category codes and its version."""
+"""A fraud model ready for use: its trees, its category codes, its version and how well it does."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
+from tallyhouse.ml.boosting import BoostingSettings
 from tallyhouse.ml.features import FEATURES, REQUEST_CATEGORIES, CategoryCodes
+from tallyhouse.ml.metrics import TARGET_AUC
 from tallyhouse.ml.split import Split
 from tallyhouse.ml.trees import TreeEnsemble
 from tallyhouse.session import report_frame
@@ -18,13 +20,31 @@ from tallyhouse.sources import files, schemas
 _DESCRIPTION = "model.json"
 
 
+@dataclass(frozen=True)
+class Measurement:
+    """The frauds and other rows that a model was measured on, and its AUC there; None if a class was missing."""
+
+    positives: int
+    negatives: int
+    auc: float | None
+
+    @property
+    def meets_target(self) -> bool:
+        return self.auc is not None and self.auc >= TARGET_AUC
+
+
 @dataclass(frozen=True)
 class FraudModel:
-    """Scores rows with the eleven raw feature columns. A model trained here also knows which rows it was kept from."""
+    """Scores rows with the eleven raw feature columns.
+
+    A model trained here also knows its settings and which rows it was kept from, and a released one its measurement.
+    """
 
     trees: TreeEnsemble
     codes: CategoryCodes
     split: Split | None = None
+    settings: BoostingSettings | None = None
+    measurement: Measurement | None = None
 
     @classmethod
     def from_trees(cls, trees: DataFrame) -> FraudModel:
@@ -41,6 +61,8 @@ class FraudModel:
             TreeEnsemble.from_table(trees, description["features"]),
             CategoryCodes(spark.read.parquet(f"{folder}/category_codes")),
             Split.from_dict(description["split"]) if description["split"] else None,
+            BoostingSettings(**description["settings"]) if description.get("settings") else None,
+            Measurement(**description["measurement"]) if description.get("measurement") else None,
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -48,8 +70,9 @@ class FraudModel:
         trees = report_frame(spark, self.trees.as_rows(), schemas.ddl(schemas.MODEL_TREES))
         trees.coalesce(1).write.parquet(f"{folder}/trees")
         self.codes.table.write.parquet(f"{folder}/category_codes")
-        split = asdict(self.split) if self.split else None
-        description = {"version": self.version, "features": self.trees.features, "split": split}
+        parts = {"split": self.split, "settings": self.settings, "measurement": self.measurement}
+        known = {name: part and asdict(part) for name, part in parts.items()}
+        description = {"version": self.version, "features": self.trees.features, **known}
         files.create_json(spark, f"{folder}/{_DESCRIPTION}", description)
 
     @property

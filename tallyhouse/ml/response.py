@@ -38,16 +38,17 @@ RESPONSE_FEATURES = (
 NEVER_CONTACTED = 999
 
 
-def fit_response_model(calls: DataFrame, split: Split) -> PipelineModel:
+def fit_response_model(calls: DataFrame, split: Split, hash_buckets: int = 2**12) -> PipelineModel:
     """Fit a logistic regression on the training part of staged calls.
 
     Features are hashed, so no list of category values is gathered and an unseen value costs no row. Calls that look
     alike are counted first, so the solver's many passes go over the distinct audiences rather than over all calls.
+    `hash_buckets` should be well above the number of distinct feature values, as values in a bucket share one weight.
     """
     if not (split.train_rows(0) and split.train_rows(1)):
         raise ModelError("Training needs both subscriptions and refusals")
     stages = [
-        FeatureHasher(inputCols=list(RESPONSE_FEATURES), outputCol="features", numFeatures=2**12),
+        FeatureHasher(inputCols=list(RESPONSE_FEATURES), outputCol="features", numFeatures=hash_buckets),
         LogisticRegression(labelCol=LABEL, weightCol="count", regParam=0.02, tol=1e-4),
     ]
     audiences = _as_categories(calls.where(~split.is_test())).groupBy(LABEL, *RESPONSE_FEATURES).count()

@@ -7,12 +7,34 @@ billions of copies costs no more than any other rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import without_nan
-from tallyhouse.operators.joins import measure_for_broadcast
+from tallyhouse.operators.bloom import KeyFilter
+from tallyhouse.session import materialize_measured
+
+_KEY = "transactionid"
+
+# What makes one row of a transaction earlier than another.
+EARLIEST_BY = ("transactiondt", "batch_no")
+
+
+@dataclass(frozen=True)
+class RepeatedIds:
+    """A filter of the transaction ids that have several rows, and how many rows they have beyond one each."""
+
+    key_filter: KeyFilter
+    surplus_rows: int
+
+    @classmethod
+    def of(cls, raw: DataFrame) -> RepeatedIds:
+        """Find them with one shuffle of the id column."""
+        counted = raw.where(F.isnotnull(_KEY)).groupBy(_KEY).count().where(F.col("count") > 1)
+        repeated, measured = materialize_measured(counted, ids=F.count("*"), surplus=F.sum(F.col("count") - 1))
+        return cls(KeyFilter.of(repeated, _KEY, measured["ids"]), measured["surplus"] or 0)
 
 
 def total_order(df: DataFrame, leading: Sequence[str]) -> list[str]:
@@ -35,22 +57,14 @@ def first_per_key(df: DataFrame, key: str, leading: Sequence[str] = (), **aggreg
     )
 
 
-def dedupe_transactions(raw: DataFrame) -> DataFrame:
+def dedupe_transactions(raw: DataFrame, repeated: RepeatedIds | None = None) -> DataFrame:
     """The earliest row of each transaction id, with the number of its `copies`. Rows without an id are dropped.
 
-    Few ids repeat, and the id column alone tells which. While that list fits a broadcast, only their rows are shuffled.
+    Few ids repeat. Only the rows that pass a Bloom filter of those are shuffled and sorted.
     """
-    key = "transactionid"
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, key, ["transactiondt", "batch_no"], copies=F.count("*"))
-
-    keyed = raw.where(F.isnotnull(key))
-    repeated, are_few = measure_for_broadcast(keyed.groupBy(key).count().where(F.col("count") > 1).select(key))
-    if not are_few:
-        return earliest(keyed)
-    single = without_nan(keyed.join(F.broadcast(repeated), key, "left_anti")).withColumn("copies", F.lit(1))
-    return earliest(keyed.join(F.broadcast(repeated), key, "left_semi").select(*raw.columns)).unionByName(single)
+    key_filter, keyed = (repeated or RepeatedIds.of(raw)).key_filter, raw.where(F.isnotnull(_KEY))
+    single = without_nan(key_filter.others(keyed)).withColumn("copies", F.lit(1))
+    return first_per_key(key_filter.suspects(keyed), _KEY, EARLIEST_BY, copies=F.count("*")).unionByName(single)
 
 
 def head_sample(df: DataFrame, leading: Sequence[str] = (), rows: int = 1000) -> DataFrame:

@@ -8,9 +8,11 @@ import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
+from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import report_frame
@@ -41,6 +43,8 @@ _SERIAL_COLUMNS = {"card_transactions": "transactionid", "bank_filings": "cert"}
 
 def data_folder(name: str) -> str:
     """One of the shared data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -80,11 +84,9 @@ def physical_plan(df: DataFrame) -> str:
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and rows that DuckDB gives over a data folder."""
     with duckdb.connect() as connection:
-        for table in schemas.TABLES:
-            path = f"{data_dir}/{table}.parquet"
-            if os.path.exists(path):
-                pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         result = connection.sql(sql)
         kinds = [str(kind).lower() for kind in result.types]
         return list(zip(result.columns, (_DUCKDB_TYPES.get(kind, kind) for kind in kinds))), result.fetchall()

@@ -6,7 +6,8 @@ import pytest
 
 from tallyhouse.ml.model import FraudModel
 from tallyhouse.operators import risk
-from tallyhouse.plans import campaigns, dashboard, ingest, regulatory, scoring, trends
+from tallyhouse.operators.dedupe import RepeatedIds, dedupe_transactions
+from tallyhouse.plans import campaigns, dashboard, ingest, regulatory, scoring, training, trends
 from tallyhouse.plans import risk as risk_plans
 from tallyhouse.sources.tables import read_table
 from tests.support import data_folder, physical_plan
@@ -34,6 +35,18 @@ def test_groups_are_cut_down_before_they_are_shuffled(spark):
     assert "partial_min" in physical_plan(ingest.dedupe_transactions(spark, data_folder("sf0.001")))
 
 
+def test_rows_of_unrepeated_ids_are_not_sorted_however_large_the_table(spark, as_if_large):
+    transactions = read_table(spark, data_folder("sf0.01"), "card_transactions")
+    assert RepeatedIds.of(transactions).key_filter.suspects(transactions).count() < 0.03 * transactions.count()
+    outline = physical_plan(dedupe_transactions(transactions)).partition("\n\n")[0]
+    assert "Sort" not in outline.partition("LeftSemi")[2] and "LeftAnti" in outline
+
+
+def test_the_split_stores_only_ids_and_labels(spark):
+    plan = physical_plan(training.stratified_split(spark, data_folder("sf0.001")))
+    assert re.findall(r"Scan ExistingRDD.*\nOutput \[(\d+)\]", plan) == ["2"]
+
+
 def test_scoring_calls_python_once_and_in_batches(spark):
     plan = physical_plan(scoring.score_transactions(spark, data_folder("sf0.001")))
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1

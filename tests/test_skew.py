@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import bloom
+from tallyhouse.operators.bloom import KeyFilter
 from tallyhouse.operators.dedupe import dedupe_transactions, first_per_key
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import flag_top, top_per_group, with_row_number
@@ -47,6 +49,21 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     assert _largest_partition(joined) < 25_000 < 30_000 < _largest_partition(facts.join(spark.range(90_000), "id"))
 
 
+def test_an_id_that_lies_together_on_both_sides_spreads_its_output(spark, as_if_large):
+    ids = spark.range(100_000, numPartitions=8).selectExpr("if(id < 2000, 0, id) AS id")
+    joined = skew_safe_join(ids, ids, ["id"], "left")
+    assert joined.count() == 2000 * 2000 + 98_000
+    assert _largest_partition(joined) < 1_500_000
+
+
+def test_a_key_filter_divides_a_table_and_lets_few_strangers_pass(spark):
+    table = spark.range(30_000).selectExpr("nullif(id, 1) AS id", "'extra' AS word")
+    key_filter = KeyFilter.of(spark.range(0, 30_000, 10), "id", 3000)
+    suspects, others = key_filter.suspects(table), key_filter.others(table)
+    assert rows(suspects.union(others)) == rows(table)
+    assert suspects.where("id % 10 = 0").count() == 3000 and suspects.count() < 3300
+
+
 def test_outer_joins_are_refused(lopsided):
     with pytest.raises(ValueError, match="Join type"):
         skew_safe_join(*lopsided, ["key"], "full")
@@ -83,12 +100,11 @@ def test_first_row_per_key_puts_nulls_and_nan_last_and_text_in_code_point_order(
     assert rows(firsts) == [(1, 7.0, "z", 3), (2, None, "Ａ", 2)]
 
 
-@pytest.mark.parametrize("many_repeats", [False, True], ids=["few repeats", "too many to broadcast"])
-def test_deduplication_keeps_the_same_rows_by_either_plan(spark, request, many_repeats):
+@pytest.mark.parametrize("many_repeats", [False, True], ids=["few repeats", "too many for the filter"])
+def test_deduplication_keeps_the_same_rows_however_full_its_filter(spark, monkeypatch, many_repeats):
     if many_repeats:
-        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(bloom, "_bits", lambda _: F.lit(-1).cast("long"))
     versions = [{"transactiondt": 5, "batch_no": 2}] * 50 + [{"transactiondt": 5, "c1": 1.0}, {"transactiondt": None}]
     changes = [{"c1": NAN}, {"transactionid": None}, *({"transactionid": 7, **version} for version in versions)]
     unique = dedupe_transactions(raw(spark, "card_transactions", changes))
-    assert ("BroadcastHashJoin" not in physical_plan(unique)) == many_repeats
     assert rows(unique, "transactionid", "batch_no", "c1", "copies") == [(1, 1, None, 1), (7, 1, 1.0, 52)]

@@ -11,6 +11,7 @@ from tallyhouse.ml import metrics, response
 from tallyhouse.ml.boosting import BoostingSettings, export_trees
 from tallyhouse.ml.features import FEATURES, labelled_transactions
 from tallyhouse.operators.staging import stg_campaigns
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import data_folder, frame, raw, request_body, rows
@@ -73,6 +74,34 @@ def test_test_rows_and_row_order_do_not_shape_the_trees(small, warehouse):
     assert training.train_fraud_model(scrambled, warehouse, settings).version == model.version
 
 
+def test_shuffle_settings_do_not_shape_the_trees_and_the_partitions_are_saved(spark, small, warehouse):
+    settings, versions = BoostingSettings(max_rounds=3, partitions=5), set()
+    for shuffle_partitions in ("2", "9"):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": shuffle_partitions}):
+            versions.add(training.train_fraud_model(small, warehouse, settings).version)
+    assert len(versions) == 1
+    assert training.load_fraud_model(warehouse).settings == settings
+
+
+def test_both_stopping_rules_grow_the_same_first_trees(transactions, trained, warehouse):
+    training.find_best_round(transactions, warehouse, BoostingSettings(max_rounds=8))
+    by_loss, by_auc = (training.load_fraud_model(place).trees.trees for place in (trained, warehouse))
+    shared = min(len(by_loss), len(by_auc))
+    assert shared > 1 and by_loss[:shared] == by_auc[:shared]
+
+
+def test_the_model_in_service_carries_its_test_auc(transactions, trained):
+    health = training.model_health(trained).first()
+    judged = training.evaluate_fraud_model(transactions, trained).first()
+    assert health[4:] == (judged.test_frauds, judged.test_others, pytest.approx(judged.auc), True)
+
+
+def test_a_model_that_cannot_be_measured_does_not_go_into_service(small, trained, warehouse):
+    with pytest.raises(Exception, match="isfraud"):
+        training.release_model(training.load_fraud_model(trained), small.drop("isfraud"), warehouse)
+    assert training.model_health(warehouse).first().status == "degraded"
+
+
 def test_exported_trees_score_like_mllib_also_on_a_threshold(spark):
     def examples(amounts):
         columns = (F.col("amount") if name == "transactionamt" else F.lit(0.0) for name in FEATURES)
@@ -89,7 +118,7 @@ def test_exported_trees_score_like_mllib_also_on_a_threshold(spark):
 
 @pytest.mark.parametrize(
     "settings",
-    [BoostingSettings(max_rounds=14), BoostingSettings(max_rounds=40, max_depth=2, patience=2, trees_per_pass=1)],
+    [BoostingSettings(max_rounds=14), BoostingSettings(max_rounds=40, max_depth=2, patience=2)],
     ids=["runs out of trees", "stalls"],
 )
 def test_boosting_keeps_the_best_round(small, warehouse, settings):
