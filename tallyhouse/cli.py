@@ -6,12 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import QualityError, TallyhouseError
-from tallyhouse.jobs import deliveries, filings, loading, marts, refresh, scoring, training
+from tallyhouse.errors import MissingInputError, TallyhouseError
+from tallyhouse.jobs import deliveries, filings, loading, marts, questions, refresh, scoring, training
 from tallyhouse.ml.boosting import BoostingSettings
 from tallyhouse.ml.features import labelled_transactions
 from tallyhouse.ml.model import FraudModel
@@ -24,7 +24,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.alerts import ControlGapAlerts
 from tallyhouse.streaming.filings import FilingUpserts
 from tallyhouse.streaming.increments import read_arrivals
-from tallyhouse.streaming.scoring import RequestScorer
+from tallyhouse.streaming.scoring import DecisionLabeller, RequestScorer
 from tallyhouse.streaming.transactions import DailyFraud, DeliveryGate, DuplicateGuard, LiveCustomerMart
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,14 @@ log = logging.getLogger(__name__)
 Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], None]
 
+_LANDED_INPUTS = ("calls", "filings", "transactions", "identity")
+
 # Each stream's input columns, and how to set it up.
 _STREAMS = {
     "duplicate-guard": (schemas.CARD_TRANSACTIONS, lambda warehouse, _: DuplicateGuard(warehouse)),
     "delivery-gate": (schemas.CARD_TRANSACTIONS, lambda warehouse, _: DeliveryGate(warehouse)),
-    "daily-fraud": (schemas.CARD_TRANSACTIONS, lambda warehouse, _: DailyFraud(warehouse)),
-    "customer-mart": (schemas.CARD_TRANSACTIONS, lambda warehouse, _: LiveCustomerMart(warehouse)),
+    "daily-fraud": (schemas.CARD_TRANSACTIONS, lambda warehouse, options: DailyFraud(warehouse, options.keep)),
+    "customer-mart": (schemas.CARD_TRANSACTIONS, lambda warehouse, options: LiveCustomerMart(warehouse, options.keep)),
     "filing-upserts": (schemas.FILING_UPDATES, lambda warehouse, _: FilingUpserts(warehouse)),
     "control-gap-alerts": (
         schemas.OFFER_CONTACTS,
@@ -66,14 +68,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _load(warehouse: Warehouse, options: Options) -> None:
     """Load landed call, filing and transaction files into the raw tables."""
-    given = {field.name: getattr(options, field.name) for field in fields(loading.LandedFiles)}
-    landed = replace(loading.LandedFiles.under(options.landing), **{name: path for name, path in given.items() if path})
+    elsewhere = {name: getattr(options, name) for name in _LANDED_INPUTS if getattr(options, name)}
+    landed = replace(loading.LandedFiles.under(options.landing), **elsewhere, multiline=options.multiline)
     outcomes = loading.load_all_sources(landed, warehouse, options.infer_types)
     failed = [outcome.loader for outcome in outcomes if outcome.error]
     if failed:
         raise TallyhouseError(f"Failed loaders: {', '.join(failed)}")
 
 
+def _load_extracts(warehouse: Warehouse, options: Options) -> None:
+    """Load any landed CSV datasets as raw tables, finding each column's type from its values."""
+    extracts = {name: f"{options.landing}/{name}.csv" for name in options.names}
+    _show(warehouse.replace("reports.extract_columns", loading.load_extracts(extracts, warehouse, options.multiline)))
+
+
 def _load_guarded(warehouse: Warehouse, options: Options) -> None:
     """Store one row per transaction id, with sentinels for missing values."""
     loading.load_transactions_guarded(*_tables(warehouse, options, "card_transactions", "txn_identity"), warehouse)
@@ -114,18 +122,37 @@ def _build_marts(warehouse: Warehouse, options: Options) -> None:
     _show(marts.publish_marts(*_tables(warehouse, options, "card_transactions", "campaigns"), warehouse))
 
 
+def _publish_marts(warehouse: Warehouse, options: Options) -> None:
+    """Build the marts, and publish them only if their figures are believable."""
+    raw = _tables(warehouse, options, "card_transactions", "campaigns")
+    outcome, _ = refresh.publish_plausible_marts(*raw, warehouse)
+    outcome.enforce()
+
+
 def _refresh(warehouse: Warehouse, options: Options) -> None:
     """Run the weekly refresh: store, build, check, and publish only if all checks pass."""
     raw = _tables(warehouse, options, "card_transactions", "campaigns", "bank_filings")
-    outcome = refresh.weekly_refresh(*raw, warehouse)
-    if not outcome.published:
-        raise QualityError(f"Halted at {outcome.halted_at}: {'; '.join(outcome.failures)}")
+    refresh.weekly_refresh(*raw, warehouse, check_plausibility=options.check_plausibility).enforce()
 
 
 def _train(warehouse: Warehouse, options: Options) -> None:
     """Train the fraud model and put it in service."""
     train = training.find_best_round if options.stop_on == "auc" else training.train_fraud_model
-    train(_labelled(warehouse, options), warehouse, BoostingSettings(max_rounds=options.max_rounds))
+    settings = BoostingSettings(max_rounds=options.max_rounds, partitions=options.partitions)
+    train(_labelled(warehouse, options), warehouse, settings)
+
+
+def _release(warehouse: Warehouse, options: Options) -> None:
+    """Measure a fraud model that was made elsewhere, and put it in service."""
+    training.release_model(_model(warehouse, options), *_tables(warehouse, options, "card_transactions"), warehouse)
+
+
+def _health(warehouse: Warehouse, options: Options) -> None:
+    """Show the version and AUC of the fraud model in service, and fail if there is none."""
+    health = training.model_health(warehouse)
+    _show(health)
+    if not health.first().model_loaded:
+        raise MissingInputError("No fraud model is in service")
 
 
 def _evaluate(warehouse: Warehouse, options: Options) -> None:
@@ -156,6 +183,15 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     set_up(warehouse, options).start(arrivals, options.drain).awaitTermination()
 
 
+def _label_decisions(warehouse: Warehouse, options: Options) -> None:
+    """Run the stream that labels served decisions with their reported outcomes."""
+    labeller, streams = DecisionLabeller(warehouse, _model(warehouse, options)), []
+    for inbox, columns in (options.requests, schemas.SCORE_REQUESTS), (options.outcomes, schemas.REQUEST_OUTCOMES):
+        files.require(warehouse.spark, inbox)
+        streams.append(read_arrivals(warehouse.spark, inbox, columns))
+    labeller.start(*streams, options.drain).awaitTermination()
+
+
 def _report(warehouse: Warehouse, options: Options) -> None:
     """Store a ready-made query as a table of the reports layer, and show its first rows."""
     result = reports()[options.name](warehouse.spark, options.data or warehouse.path("raw"))
@@ -163,13 +199,16 @@ def _report(warehouse: Warehouse, options: Options) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
-    """Run a SQL statement on the marts: those that the weekly refresh published, or else those last built."""
-    published = refresh.published_marts(warehouse).current()
-    folder = published or warehouse.path("marts")
-    files.require(warehouse.spark, folder, "Marts")
-    for name in files.list_names(warehouse.spark, folder):
-        warehouse.spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
-    _show(warehouse.spark.sql(options.statement))
+    """Store the whole answer to a SQL query on the marts as a table of the answers layer, and show its first rows."""
+    _show(questions.answer_question(options.statement, options.into, warehouse))
+
+
+def _superseded(warehouse: Warehouse, options: Options) -> None:
+    """List the folders of a table's earlier versions, which can go once no running query reads them."""
+    if options.table == filings.FILINGS:
+        raise TallyhouseError("Earlier releases of the filing history hold years that the current one still uses")
+    for folder in warehouse.releases(options.table).superseded():
+        print(folder)
 
 
 def _tables(warehouse: Warehouse, options: Options, *names: str) -> list[DataFrame]:
@@ -209,9 +248,15 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load)
     load.add_argument("--landing", required=True, help="folder with the CSV inputs under their usual names")
-    for field in fields(loading.LandedFiles):
-        load.add_argument(f"--{field.name}", help="this input, if it lies elsewhere")
-    load.add_argument("--infer-types", action="store_true", help="type undeclared transaction columns by their values")
+    for name in _LANDED_INPUTS:
+        load.add_argument(f"--{name}", help="this input, if it lies elsewhere")
+    switch = argparse.BooleanOptionalAction
+    load.add_argument("--infer-types", action=switch, default=True, help="type undeclared transaction columns")
+    extracts = add("load-extracts", _load_extracts)
+    extracts.add_argument("names", nargs="+", metavar="NAME", help="a dataset NAME.csv, to be stored as raw.NAME")
+    extracts.add_argument("--landing", required=True, help="folder with the datasets")
+    for sub in (load, extracts):
+        sub.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     add("load-guarded", _load_guarded, data="required")
     batches = add("load-deliveries", _load_deliveries, data="required")
     batches.add_argument("--fresh", action="store_true", help="replace the table instead of resuming")
@@ -223,11 +268,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add("gate", _gate, data="optional")
     add("build-marts", _build_marts, data="optional")
-    add("refresh", _refresh, data="required")
+    add("publish-marts", _publish_marts, data="optional")
+    weekly = add("refresh", _refresh, data="required")
+    weekly.add_argument("--check-plausibility", action="store_true", help="also halt on unbelievable mart figures")
 
     train = add("train", _train, data="optional")
     train.add_argument("--stop-on", choices=["loss", "auc"], default="loss", help="what must stop improving")
     train.add_argument("--max-rounds", type=int, default=BoostingSettings.max_rounds, help="most trees to grow")
+    train.add_argument("--partitions", type=int, help="tasks per pass over the rows (default: by their number)")
+    add("release", _release, data="optional").add_argument("--trees", required=True, help="a Parquet table of trees")
+    add("health", _health)
     add("evaluate", _evaluate, data="optional")
     add("explain", _explain, data="optional")
     add("train-response", _train_response, data="optional")
@@ -236,11 +286,19 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which files arrive")
-    stream.add_argument("--drain", action="store_true", help="stop when all files that have arrived are done")
-    for sub in (score, stream):
+    stream.add_argument("--keep", type=int, help="how many of this run's snapshots to retain (default: all)")
+    labels = add("label-decisions", _label_decisions)
+    labels.add_argument("--requests", required=True, help="folder in which scoring requests arrive")
+    labels.add_argument("--outcomes", required=True, help="folder in which outcome reports arrive")
+    for sub in (stream, labels):
+        sub.add_argument("--drain", action="store_true", help="stop when all files that have arrived are done")
+    for sub in (score, stream, labels):
         sub.add_argument("--trees", help="a Parquet table of trees to score with (default: the trained model)")
 
-    add("sql", _sql).add_argument("statement", help='for example "SELECT count(*) FROM mart_customer_360"')
+    sql = add("sql", _sql)
+    sql.add_argument("statement", help='for example "SELECT count(*) FROM mart_customer_360"')
+    sql.add_argument("--into", default="latest", help="name of the answer table (default: %(default)s)")
+    add("superseded", _superseded).add_argument("table", help="for example raw.campaigns, published or models.fraud")
     report = add("report", _report, data="optional")
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.formatter_class = argparse.RawDescriptionHelpFormatter

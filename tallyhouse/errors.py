@@ -13,6 +13,14 @@ class MissingInputError(TallyhouseError):
     """An input file, table, column or model is not there."""
 
 
+class BrokenInputError(TallyhouseError):
+    """A file cannot be read without losing some of it."""
+
+
+class QuestionError(TallyhouseError):
+    """A question is not a query that the marts can answer."""
+
+
 class RowCountError(TallyhouseError):
     """A stored table does not hold the rows that were sent to it."""
 

@@ -65,6 +65,12 @@ def parse_bigint(text: Column | str) -> Column:
     return F.when(text.contains("."), F.regexp_replace(text, r"\.0*\s*$", "")).otherwise(text).try_cast("bigint")
 
 
+def parse_whole_number(text: Column) -> Column:
+    """Like `parse_bigint`, and also with an exponent: Spark shows the JSON number 12345678.0 as "1.2345678E7"."""
+    number = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("decimal(38, 19)")
+    return F.coalesce(parse_bigint(text), F.when(number % 1 == 0, number).try_cast("bigint"))
+
+
 def parse_as(text: Column, kind: str) -> Column:
     """Read a text field as "bigint", "double" or "string". Empty text is null."""
     if kind == "bigint":

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError, RowCountError
-from tallyhouse.session import report_frame
+from tallyhouse.operators.joins import skew_safe_join
+from tallyhouse.session import materialize_measured, report_frame
 from tallyhouse.sources import schemas
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -25,40 +26,47 @@ LEDGER = "raw.delivery_ledger"
 _LEDGER_SCHEMA = "batch_no bigint, row_count bigint"
 
 
-def load_deliveries(offered: DataFrame, warehouse: Warehouse, fresh: bool = False, per_write: int = 52) -> list[int]:
-    """Store the offered deliveries that are not stored yet, in ascending order, and return their numbers.
+def load_deliveries(offered: DataFrame, warehouse: Warehouse, fresh: bool = False, per_write: int = 52) -> int:
+    """Store the offered deliveries that are not stored yet, in ascending order, and return how many they were.
 
     A `fresh` load replaces whatever the table held. `per_write` deliveries share one Spark job, and are the most that a
     stop can cost.
     """
     if fresh:
         report_frame(warehouse.spark, [], _LEDGER_SCHEMA).write.parquet(warehouse.path(LEDGER), "overwrite")
-    stored = read_ledger(warehouse)
-    unstored = _delivery_sizes(offered.where(F.isnull("batch_no") | ~F.col("batch_no").isin(list(stored))))
-    if None in unstored:
-        raise MissingInputError(f"{unstored[None]:,} rows have no batch_no, and so belong to no delivery")
+    ledger = read_ledger(warehouse)
+    starts_over = ledger.isEmpty()
+    pending, measured = materialize_measured(
+        offered.groupBy("batch_no").count().join(ledger, "batch_no", "left_anti"),
+        deliveries=F.count("*"),
+        strays=F.sum(F.when(F.isnull("batch_no"), F.col("count"))),
+    )
+    if measured["strays"]:
+        raise MissingInputError(f"{measured['strays']:,} rows have no batch_no, and so belong to no delivery")
 
-    pending = sorted(unstored.items())
-    for start in range(0, len(pending), per_write):
-        sizes = dict(pending[start : start + per_write])
-        _store(offered, sizes, warehouse, replace_table=not stored and start == 0)
-    return [number for number, _ in pending]
+    due = pending
+    for done in range(0, measured["deliveries"], per_write):
+        sizes = dict(due.orderBy("batch_no").take(per_write))
+        _store(offered, sizes, warehouse, replace_table=starts_over and not done)
+        due = pending.where(F.col("batch_no") > max(sizes))
+    return measured["deliveries"]
 
 
-def read_ledger(warehouse: Warehouse) -> dict[int, int]:
-    """The row count of each stored delivery."""
+def read_ledger(warehouse: Warehouse) -> DataFrame:
+    """The `row_count` of each stored delivery."""
     if not warehouse.exists(LEDGER):
-        return {}
-    return dict(warehouse.spark.read.schema(_LEDGER_SCHEMA).parquet(warehouse.path(LEDGER)).collect())
+        return report_frame(warehouse.spark, [], _LEDGER_SCHEMA)
+    return warehouse.spark.read.schema(_LEDGER_SCHEMA).parquet(warehouse.path(LEDGER))
 
 
 def stored_deliveries(warehouse: Warehouse) -> DataFrame:
     """The rows of all completely stored deliveries."""
-    numbers = list(read_ledger(warehouse))
-    if not numbers:
+    ledger = read_ledger(warehouse)
+    if ledger.isEmpty():
         return report_frame(warehouse.spark, [], schemas.ddl(schemas.CARD_TRANSACTIONS))
-    complete = warehouse.spark.read.parquet(warehouse.path(DELIVERIES)).where(F.col("batch_no").isin(numbers))
-    return complete.withColumn("batch_no", F.col("batch_no").cast("bigint"))
+    written = warehouse.spark.read.parquet(warehouse.path(DELIVERIES))
+    numbered = written.withColumn("batch_no", F.col("batch_no").cast("bigint"))
+    return skew_safe_join(numbered, ledger, ["batch_no"], "left_semi").select(*written.columns)
 
 
 def delivery_summary(transactions: DataFrame) -> DataFrame:
@@ -78,13 +86,9 @@ def _store(offered: DataFrame, sizes: dict[int, int], warehouse: Warehouse, repl
     writer = offered.where(chosen).write.mode("overwrite").partitionBy("batch_no")
     writer.option("partitionOverwriteMode", "static" if replace_table else "dynamic").parquet(path)
 
-    found = _delivery_sizes(spark.read.schema(offered.schema).parquet(path).where(chosen))
+    found = dict(spark.read.schema(offered.schema).parquet(path).where(chosen).groupBy("batch_no").count().collect())
     if found != sizes:
         differing = [number for number, rows in sizes.items() if found.get(number) != rows]
         raise RowCountError(f"Deliveries {differing} were not stored with the rows that they brought")
     report_frame(spark, list(sizes.items()), _LEDGER_SCHEMA).coalesce(1).write.parquet(warehouse.path(LEDGER), "append")
     log.info("Stored deliveries %d to %d with %d rows", min(sizes), max(sizes), sum(sizes.values()))
-
-
-def _delivery_sizes(transactions: DataFrame) -> dict[int, int]:
-    return dict(transactions.groupBy("batch_no").count().collect())

@@ -6,17 +6,17 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import identity, profiling, quality
-from tallyhouse.operators.dedupe import head_sample
+from tallyhouse.operators.dedupe import RepeatedIds, head_sample
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.operators.regulatory import LOAN_FIELDS, regulatory_table
-from tallyhouse.session import run_together
-from tallyhouse.sources import schemas
+from tallyhouse.operators.regulatory import LOAN_FIELDS, STATE, regulatory_table
+from tallyhouse.session import materialize, run_together
+from tallyhouse.sources import files, schemas
 from tallyhouse.sources.call_files import parse_call_lines, read_call_lines
 from tallyhouse.sources.delimited import read_csv, write_csv
 from tallyhouse.sources.warehouse import Warehouse
@@ -42,12 +42,13 @@ SAMPLE_ORDER = {
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """Where the inputs lie. Each is a file or a folder of files."""
+    """Where the inputs lie. Each is a file or a folder of files. `multiline` is as in `read_csv`."""
 
     calls: str
     filings: str
     transactions: str
     identity: str
+    multiline: bool = False
 
     @classmethod
     def under(cls, folder: str) -> LandedFiles:
@@ -71,13 +72,13 @@ class LoaderOutcome:
 
 
 def load_transactions(
-    transaction_files: str, identity_files: str, warehouse: Warehouse, infer_types: bool = False
+    transaction_files: str, identity_files: str, warehouse: Warehouse, infer_types: bool = True, multiline: bool = False
 ) -> DataFrame:
     """Join transaction and identity CSV files into the raw transaction table. Nothing is filtered or deduplicated.
 
-    Columns without a declared type are stored as text unless `infer_types` is set.
+    Columns without a declared type get the one that fits all their values, or without `infer_types` stay text.
     """
-    read = partial(read_csv, warehouse.spark, infer_others=infer_types)
+    read = partial(read_csv, warehouse.spark, infer_others=infer_types, multiline=multiline)
     transactions = read(transaction_files, schemas.CARD_TRANSACTIONS, required=[identity.KEY, "isfraud"])
     devices = read(identity_files, schemas.TXN_IDENTITY, required=[identity.KEY])
     stored = warehouse.replace_checked(TRANSACTIONS, identity.enrich_identity(transactions, devices))
@@ -87,8 +88,10 @@ def load_transactions(
 
 def load_transactions_guarded(transactions: DataFrame, devices: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store one row per transaction id, with its identity and with sentinels for all that is missing."""
-    delivered, ids = transactions.agg(F.count("*"), F.count_distinct(identity.KEY)).first()
-    guarded = identity.enrich_identity_guarded(transactions, devices)
+    repeated = RepeatedIds.of(transactions)
+    delivered, keyed = transactions.agg(F.count("*"), F.count(identity.KEY)).first()
+    ids = keyed - repeated.surplus_rows
+    guarded = identity.enrich_identity_guarded(transactions, devices, repeated)
     stored = warehouse.replace_checked(TRANSACTIONS, guarded, expected_rows=ids)
     log.info("Dropped %d of %d rows for a missing or repeated id", delivered - ids, delivered)
     return stored
@@ -109,7 +112,7 @@ def reconcile_counts(transactions: DataFrame, devices: DataFrame, warehouse: War
 
 def load_campaigns(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the calls of the sound files. One bad outcome or age rejects its whole file, which is then listed."""
-    calls = parse_call_lines(lines)
+    calls = materialize(parse_call_lines(lines))
 
     def complaint(count: str, what: str) -> Column:
         return F.when(F.col(count) > 0, F.format_string(f"%d of %d records with {what}", count, "row_count"))
@@ -129,39 +132,57 @@ def load_campaigns(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def load_regulatory(filing_files: str, warehouse: Warehouse) -> DataFrame:
-    """Store CSV filings with their loan quality. Only the two loan columns are required."""
-    filings = read_csv(warehouse.spark, filing_files, schemas.BANK_FILINGS, required=LOAN_FIELDS)
-    stored = warehouse.replace_checked(REGULATORY, regulatory_table(filings))
+def load_regulatory(filing_files: str, warehouse: Warehouse, multiline: bool = False) -> DataFrame:
+    """Store CSV filings with their loan quality, and return them. Only the two loan columns are required.
+
+    The stored table also keeps each filing's state, for reports by region.
+    """
+    filings = read_csv(warehouse.spark, filing_files, schemas.BANK_FILINGS, required=LOAN_FIELDS, multiline=multiline)
+    stored = warehouse.replace_checked(REGULATORY, regulatory_table(filings, with_state=True)).drop(STATE)
     log.info("Stored filings by status: %s", dict(sorted(profiling.value_counts(stored, "rag_status").collect())))
     return stored
 
 
-def load_all_sources(landed: LandedFiles, warehouse: Warehouse, infer_types: bool = False) -> list[LoaderOutcome]:
+def load_extracts(extracts: Mapping[str, str], warehouse: Warehouse, multiline: bool = False) -> DataFrame:
+    """Store CSV extracts of undeclared columns as typed raw tables of the given names, and profile what was stored."""
+    spark = warehouse.spark
+    for path in extracts.values():
+        files.require(spark, path)
+    read = partial(read_csv, spark, types={}, infer_others=True, multiline=multiline)
+    typed = run_together(spark, {name: partial(read, path) for name, path in extracts.items()})
+    writes = {name: partial(warehouse.replace_checked, f"raw.{name}", rows) for name, rows in typed.items()}
+    stored = run_together(spark, writes)
+    profiles = (profiling.column_ranges(stored[name]).select(F.lit(name).alias("table_name"), "*") for name in stored)
+    return reduce(DataFrame.union, profiles)
+
+
+def load_all_sources(landed: LandedFiles, warehouse: Warehouse, infer_types: bool = True) -> list[LoaderOutcome]:
     """Run the three loaders in turn. One that fails does not stop the next; the outcomes say which did."""
     spark = warehouse.spark
     loaders: list[tuple[str, str, Callable[[], DataFrame]]] = [
         ("load_campaigns", CAMPAIGNS, lambda: load_campaigns(read_call_lines(spark, landed.calls), warehouse)),
-        ("load_regulatory", REGULATORY, lambda: load_regulatory(landed.filings, warehouse)),
+        ("load_regulatory", REGULATORY, lambda: load_regulatory(landed.filings, warehouse, landed.multiline)),
         (
             "load_transactions",
             TRANSACTIONS,
-            lambda: load_transactions(landed.transactions, landed.identity, warehouse, infer_types),
+            lambda: load_transactions(landed.transactions, landed.identity, warehouse, infer_types, landed.multiline),
         ),
     ]
-    outcomes = []
-    for name, table, load in loaders:
-        started, error = time.monotonic(), None
-        try:
-            load()
-        except Exception as failure:
-            error = f"{type(failure).__name__}: {failure}"
-        stored_rows = warehouse.read(table).count() if warehouse.exists(table) else 0
-        outcome = LoaderOutcome(name, stored_rows, time.monotonic() - started, error)
-        level = logging.ERROR if error else logging.INFO
-        log.log(level, "%s %s in %.1f s%s", name, outcome.status, outcome.seconds, f": {error}" if error else "")
-        outcomes.append(outcome)
-    return outcomes
+    return [run_loader(name, table, load, warehouse) for name, table, load in loaders]
+
+
+def run_loader(name: str, table: str, load: Callable[[], DataFrame], warehouse: Warehouse) -> LoaderOutcome:
+    """Run a loader of `table`, and log and return how it ended instead of raising its error."""
+    started, error = time.monotonic(), None
+    try:
+        load()
+    except Exception as failure:
+        error = f"{type(failure).__name__}: {failure}"
+    stored_rows = warehouse.read(table).count() if warehouse.exists(table) else 0
+    outcome = LoaderOutcome(name, stored_rows, time.monotonic() - started, error)
+    level = logging.ERROR if error else logging.INFO
+    log.log(level, "%s %s in %.1f s%s", name, outcome.status, outcome.seconds, f": {error}" if error else "")
+    return outcome
 
 
 def write_samples(datasets: Mapping[str, DataFrame], warehouse: Warehouse, rows: int = 1000) -> dict[str, str]:

@@ -29,16 +29,20 @@ def build_models(transactions: DataFrame, calls: DataFrame) -> dict[str, DataFra
             "stg_campaigns": partial(staging.stg_campaigns, calls),
         },
     )
-    profile = computed["customer_risk_profile"]
     response = campaigns.campaign_response(staging.clean_calls(calls))
-    return {
-        "stg_transactions": staged,
-        **computed,
-        "campaign_response": response,
-        "mart_fraud_dashboard": risk.mart_fraud_dashboard(staged, profile),
-        "mart_campaign_performance": campaigns.mart_campaign_performance(response),
-        "mart_customer_360": risk.mart_customer_360(profile),
-    }
+    views = {"stg_transactions": staged, **computed, "campaign_response": response}
+    return views | _marts(staged, computed["customer_risk_profile"], response)
+
+
+def build_marts(transactions: DataFrame, calls: DataFrame) -> dict[str, DataFrame]:
+    """The three marts alone, which spares numbering the calls."""
+    staged = staging.stg_transactions(transactions)
+    return _marts(staged, risk.customer_risk_profile(staged), campaigns.campaign_response(staging.clean_calls(calls)))
+
+
+def store_marts(models: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
+    """Replace the three mart tables."""
+    run_together(warehouse.spark, {name: partial(warehouse.replace, f"marts.{name}", models[name]) for name in MARTS})
 
 
 def publish_marts(transactions: DataFrame, calls: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -49,12 +53,20 @@ def publish_marts(transactions: DataFrame, calls: DataFrame, warehouse: Warehous
     spark, models = warehouse.spark, build_models(transactions, calls)
     for name in VIEWS:
         models[name].createOrReplaceTempView(name)
-    run_together(spark, {name: partial(warehouse.replace, f"marts.{name}", models[name]) for name in MARTS})
+    store_marts(models, warehouse)
 
     views = _sizes({name: spark.table(name) for name in VIEWS}, "view")
     return views.unionByName(_sizes({name: warehouse.read(f"marts.{name}") for name in MARTS}, "table"))
 
 
+def _marts(staged: DataFrame, profile: DataFrame, response: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "mart_fraud_dashboard": risk.mart_fraud_dashboard(staged, profile),
+        "mart_campaign_performance": campaigns.mart_campaign_performance(response),
+        "mart_customer_360": risk.mart_customer_360(profile),
+    }
+
+
 def _sizes(models: Mapping[str, DataFrame], materialized: str) -> DataFrame:
     def size(name: str, model: DataFrame) -> DataFrame:
         rows_behind = next((total for total in _ROW_TOTALS if total in model.columns), None)

@@ -1,20 +1,20 @@
-"""The quality gate, and the weekly refresh that only publishes marts which have passed it."""
+"""The quality gate, and the refreshes that only publish marts which have passed their checks."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import QualityError
 from tallyhouse.jobs import loading
-from tallyhouse.jobs.marts import MARTS, build_models
+from tallyhouse.jobs.marts import MARTS, build_marts, build_models
 from tallyhouse.operators import quality, regulatory
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.releases import Releases
@@ -52,6 +52,11 @@ class RefreshOutcome:
     def published(self) -> bool:
         return self.halted_at is None
 
+    def enforce(self) -> None:
+        """Fail if the refresh was halted."""
+        if not self.published:
+            raise QualityError(f"Halted at {self.halted_at}: {'; '.join(self.failures)}")
+
 
 def quality_gate(transactions: DataFrame, calls: DataFrame) -> GateResult:
     """Run both suites on the whole raw tables and log each failed rule with its counts."""
@@ -71,6 +76,27 @@ def published_marts(warehouse: Warehouse) -> Releases:
     return warehouse.releases("published")
 
 
+def publish_plausible_marts(
+    transactions: DataFrame, calls: DataFrame, warehouse: Warehouse
+) -> tuple[RefreshOutcome, list[Row]]:
+    """Build the marts out of readers' sight, and publish all of them only if their own figures are believable.
+
+    Returns the outcome and the rows of `quality.publication_checks`. If filings have been loaded, their mart is part
+    of the release too.
+    """
+    releases, marts = published_marts(warehouse), build_marts(transactions, calls)
+    if warehouse.exists(loading.REGULATORY):
+        marts["mart_regulatory_summary"] = regulatory.mart_regulatory_summary(warehouse.read(loading.REGULATORY))
+    draft, stored, built_rows = _write_draft(marts, list(marts), releases)
+    checks = quality.publication_checks(stored).collect()
+    failures = _implausible(checks)
+    if failures:
+        log.error("The marts are not believable; they lie unpublished in %s", draft)
+    else:
+        releases.publish(draft)
+    return RefreshOutcome(built_rows, "plausibility" if failures else None, failures), checks
+
+
 def weekly_refresh(
     transactions: DataFrame,
     calls: DataFrame,
@@ -78,11 +104,13 @@ def weekly_refresh(
     warehouse: Warehouse,
     retries: int = 2,
     retry_seconds: float = 5.0,
+    check_plausibility: bool = False,
 ) -> RefreshOutcome:
     """Store the raw tables, build the four marts out of readers' sight, check them, and publish all of them or none.
 
     A failed check halts the run, and readers keep the last good marts. A stage that crashes is tried again up to
     `retries` times. Every stage can be repeated, so a stopped run is simply started anew.
+    With `check_plausibility`, the marts' own figures must be believable too.
     """
     stage = partial(_retried, retries=retries, wait_seconds=retry_seconds)
     releases = published_marts(warehouse)
@@ -93,6 +121,8 @@ def weekly_refresh(
         "model_tests": lambda: _failed_model_tests({**raw, **models}),
         "quality_gate": lambda: quality_gate(raw["card_transactions"], raw["campaigns"]).failures,
     }
+    if check_plausibility:
+        checks["plausibility"] = lambda: _implausible(quality.publication_checks(models).collect())
     for name, check in checks.items():
         failures = stage(name, check)
         if failures:
@@ -106,26 +136,33 @@ def weekly_refresh(
 def _store_raw(
     transactions: DataFrame, calls: DataFrame, filings: DataFrame, warehouse: Warehouse
 ) -> dict[str, DataFrame]:
+    typed_filings = regulatory.regulatory_table(filings, with_state=True)
     writes = {
         "card_transactions": partial(warehouse.replace_checked, loading.TRANSACTIONS, transactions),
         "campaigns": partial(warehouse.replace_checked, loading.CAMPAIGNS, calls),
-        "regulatory": partial(warehouse.replace_checked, loading.REGULATORY, regulatory.regulatory_table(filings)),
+        "regulatory": partial(warehouse.replace_checked, loading.REGULATORY, typed_filings),
     }
     return run_together(warehouse.spark, writes)
 
 
 def _build_draft(raw: Mapping[str, DataFrame], releases: Releases) -> tuple[str, dict[str, DataFrame], dict[str, int]]:
-    """Write the marts to a draft. Returns its folder, all models with the marts as stored, and the marts' sizes."""
-    spark, draft = releases.spark, releases.draft()
     models = build_models(raw["card_transactions"], raw["campaigns"])
     models["mart_regulatory_summary"] = regulatory.mart_regulatory_summary(raw["regulatory"])
+    return _write_draft(models, REFRESHED_MARTS, releases)
+
+
+def _write_draft(
+    built: Mapping[str, DataFrame], marts: Sequence[str], releases: Releases
+) -> tuple[str, dict[str, DataFrame], dict[str, int]]:
+    """Write the marts to a draft. Returns its folder, all models with the marts as stored, and the marts' sizes."""
+    spark, draft, models = releases.spark, releases.draft(), dict(built)
 
     def store(name: str) -> int:
         models[name].write.parquet(f"{draft}/{name}")
         models[name] = spark.read.schema(models[name].schema).parquet(f"{draft}/{name}")
         return models[name].count()
 
-    return draft, models, run_together(spark, {name: partial(store, name) for name in REFRESHED_MARTS})
+    return draft, models, run_together(spark, {name: partial(store, name) for name in marts})
 
 
 def _failed_model_tests(models: Mapping[str, DataFrame]) -> list[str]:
@@ -136,6 +173,13 @@ def _failed_model_tests(models: Mapping[str, DataFrame]) -> list[str]:
     return failures
 
 
+def _implausible(checks: Sequence[Row]) -> list[str]:
+    failures = [f"{row.mart} {row.check_name}: observed {row.observed_value}" for row in checks if not row.success]
+    for failure in failures:
+        log.warning("Plausibility check failed: %s", failure)
+    return failures
+
+
 def _retried(name: str, action: Callable[[], T], retries: int, wait_seconds: float) -> T:
     for attempt in range(1, retries + 1):
         try:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import fill_sentinels
-from tallyhouse.operators.dedupe import dedupe_transactions, first_per_key
+from tallyhouse.functions.cleaning import MISSING_TEXT, fill_sentinels
+from tallyhouse.operators.dedupe import RepeatedIds, dedupe_transactions, first_per_key
 from tallyhouse.operators.joins import measure_for_broadcast, skew_safe_join
+from tallyhouse.sources import schemas
 
 KEY = "transactionid"
 
@@ -17,16 +18,34 @@ def enrich_identity(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     return skew_safe_join(transactions, identity, [KEY], "left")
 
 
-def enrich_identity_guarded(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+def enrich_identity_guarded(
+    transactions: DataFrame, identity: DataFrame, repeated: RepeatedIds | None = None
+) -> DataFrame:
     """One row per transaction id with at most one identity row, and sentinels in place of all nulls.
 
     Both sides are unique by then, so the join has no hot key to spread.
     """
     devices, are_few = measure_for_broadcast(first_per_key(identity, KEY))
-    unique = dedupe_transactions(transactions).drop("copies")
+    unique = dedupe_transactions(transactions, repeated).drop("copies")
     return fill_sentinels(unique.join(devices.hint("broadcast" if are_few else "merge"), KEY, "left"))
 
 
+def fraud_by_device(staged: DataFrame, identity: DataFrame) -> DataFrame:
+    """Payments and frauds by device type and browser. Each payment counts once, with its first identity row."""
+    columns = list(schemas.TXN_IDENTITY)
+    # Columns after the last one that is shown cannot change which values come first.
+    devices = first_per_key(identity.select(*columns[: columns.index("devicetype") + 1]), KEY).select(
+        F.col(KEY).alias("transaction_id"), F.lit(True).alias("has_identity"), "devicetype", "id_31"
+    )
+    groups = skew_safe_join(staged.select("transaction_id", "is_fraud"), devices, ["transaction_id"], "left").groupBy(
+        F.isnotnull("has_identity").alias("has_identity"),
+        F.coalesce("devicetype", F.lit(MISSING_TEXT)).alias("device_type"),
+        F.coalesce("id_31", F.lit(MISSING_TEXT)).alias("browser"),
+    )
+    counts = groups.agg(F.count("*").alias("total_transactions"), F.sum("is_fraud").alias("fraud_count"))
+    return counts.withColumn("fraud_rate_pct", 100.0 * F.col("fraud_count") / F.col("total_transactions"))
+
+
 def join_accounting(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """One row on how the two sides match: `source_rows`, `matched_rows`, `multiplied_ids`, `orphan_identity_rows`."""
     sides = transactions.select(KEY, F.lit(True).alias("is_payment")).union(identity.select(KEY, F.lit(False)))

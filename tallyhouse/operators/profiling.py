@@ -72,3 +72,22 @@ def unique_share_approx(df: DataFrame) -> DataFrame:
 
     columns = without_nan(df).agg(F.array(*map(profile, df.columns)).alias("columns")).select(F.inline("columns"))
     return columns.withColumn("unique_share", F.try_divide("approx_distinct", "non_null_count"))
+
+
+def column_ranges(df: DataFrame) -> DataFrame:
+    """For each column: its type, its null and other values, and the extremes of numbers or the total length of text."""
+    no_number, no_length = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+
+    def figures(name: str, kind: str) -> Column:
+        is_text = kind == "string"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("stored_type"),
+            (F.count("*") - F.count(name)).alias("null_count"),
+            F.count(name).alias("non_null_count"),
+            (no_number if is_text else F.min(name).cast("double")).alias("min_value"),
+            (no_number if is_text else F.max(name).cast("double")).alias("max_value"),
+            (F.zeroifnull(F.sum(F.length(name))) if is_text else no_length).alias("total_chars"),
+        )
+
+    return df.agg(F.array(*(figures(*column) for column in df.dtypes)).alias("columns")).select(F.inline("columns"))

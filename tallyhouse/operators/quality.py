@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import bands
@@ -145,6 +145,33 @@ def mart_plausibility(fraud_mart: DataFrame, campaign_mart: DataFrame) -> DataFr
     return _stack(reports, "model")
 
 
+def publication_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The four checks that the marts, given by name, must pass to be published: `observed_value` and `success` of each.
+
+    The overall fraud rate must be believable, which that of an empty mart is not. The others count offending rows.
+    """
+    rate = F.try_divide(100.0 * F.sum("fraud_count"), F.sum("total_transactions"))
+
+    def check(name: str, observed: Column, low: float = 0, high: float = 0) -> Column:
+        success = F.coalesce(observed.between(low, high), F.lit(False)).alias("success")
+        return F.struct(F.lit(name).alias("check_name"), observed.cast("double").alias("observed_value"), success)
+
+    checks = {
+        "mart_fraud_dashboard": [
+            check("overall_fraud_rate", rate, *PLAUSIBLE_FRAUD_RATE_PCT),
+            check("fraud_rate_range", F.count_if(~F.col("fraud_rate_pct").between(0, 100))),
+        ],
+        "mart_campaign_performance": [
+            check("response_rate_range", F.count_if(~F.col("response_rate_pct").between(0, 100)))
+        ],
+        "mart_customer_360": [
+            check("risk_band_values", F.count("*") - F.count_if(F.col("risk_band").isin(*bands.RISK_BANDS)))
+        ],
+    }
+    reports = {name: marts[name].agg(F.array(*own).alias("checks")) for name, own in checks.items()}
+    return _stack({name: report.select(F.inline("checks")) for name, report in reports.items()}, "mart")
+
+
 def preload_checks(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whether raw calls, or each group of them, may be loaded. Unlike in the suites, a missing value is a bad one."""
     rows = F.count("*")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingInputError
 from tallyhouse.functions import bands
 from tallyhouse.functions.calendar import filing_date
 from tallyhouse.functions.cleaning import parse_double, without_nan
@@ -29,6 +30,11 @@ COLUMN_NAMES = {
     "tier1rbc": "tier1_capital_ratio",
 }
 LOAN_FIELDS = ("lnlsnet", "nperfv")
+STATE = "state_name"
+
+# The ends of the calendar quarters as MMdd, and the status of a bank on one for which it has not filed.
+QUARTER_ENDS = (331, 630, 930, 1231)
+ABSENT = "Absent"
 
 # The named dimensions, facts, metrics and filters of the regulatory table.
 DIMENSIONS = ("cert_number", "rag_status", "report_date")
@@ -54,21 +60,22 @@ FILTERS: Mapping[str, Callable[[], Column]] = {
 }
 
 
-def select_regulatory(filings: DataFrame) -> DataFrame:
+def select_regulatory(filings: DataFrame, with_state: bool = False) -> DataFrame:
     """Keep and rename whichever known fields exist. Loans become numbers, with null for junk."""
+    names = {**COLUMN_NAMES, "stname": STATE} if with_state else COLUMN_NAMES
     return without_nan(filings).select(
         *(
             (parse_double(F.col(field).cast("string")) if field in LOAN_FIELDS else F.col(field)).alias(name)
-            for field, name in COLUMN_NAMES.items()
+            for field, name in names.items()
             if field in filings.columns
         )
     )
 
 
-def regulatory_table(filings: DataFrame) -> DataFrame:
+def regulatory_table(filings: DataFrame, with_state: bool = False) -> DataFrame:
     """Raw filings with their non-performing loan (NPL) ratio and its red, amber or green (RAG) status."""
     return (
-        select_regulatory(filings)
+        select_regulatory(filings, with_state)
         .withColumn("npl_ratio_pct", F.try_divide("noncurrent_loans_k", "net_loans_k") * 100)
         .withColumn("rag_status", bands.rag_status("npl_ratio_pct"))
     )
@@ -165,16 +172,55 @@ def low_capital_institutions(regulatory: DataFrame, below_pct: float = 10) -> Da
     )
 
 
-def loss_makers_by_region(filings: DataFrame, region: str = "stname") -> DataFrame:
-    """For each report date of the raw filings, the state with the most distinct loss-making banks."""
-    states = (
-        filings.where(F.col("netinc") < 0)
-        .select(F.col("repdte").alias("report_date"), F.col(region).alias("state_name"), "cert")
-        .dropna()
-        .groupBy("report_date", "state_name")
-        .agg(F.count_distinct("cert").alias("loss_making_institutions"))
+def loss_makers_by_region(regulatory: DataFrame) -> DataFrame:
+    """For each report date, the state with the most distinct loss-making banks."""
+    losses = state_losses(regulatory.where(F.col("net_income_k") < 0))
+    return losses.where(F.col("rank_no") == 1).drop("institutions", "rank_no")
+
+
+def state_losses(regulatory: DataFrame) -> DataFrame:
+    """Each report date's states, ranked by their distinct banks with a loss. Ties go by name."""
+    if STATE not in regulatory.columns:
+        raise MissingInputError("The filings were loaded without their states")
+    bank = ["report_date", STATE, "cert_number"]
+    banks = regulatory.dropna(subset=bank).groupBy(*bank).agg(F.bool_or(F.col("net_income_k") < 0).alias("has_loss"))
+    states = banks.groupBy("report_date", STATE).agg(
+        F.count("*").alias("institutions"), F.count_if("has_loss").alias("loss_making_institutions")
+    )
+    worst_first = Window.partitionBy("report_date").orderBy(F.desc("loss_making_institutions"), STATE)
+    return states.withColumn("rank_no", F.row_number().over(worst_first))
+
+
+def rag_migration(regulatory: DataFrame) -> DataFrame:
+    """How many banks went from each status to each other since the previous calendar quarter, if both have filings.
+
+    A bank's status on a quarter's end is the worst of its filings, or Absent without one.
+    """
+    date = F.col("report_date")
+    of_year = bands.relabel(date % 10_000, {end: at for at, end in enumerate(QUARTER_ENDS)})
+    quarter = 4 * F.floor(date / 10_000) + of_year
+    severity = bands.relabel("rag_status", {status: at for at, status in enumerate(bands.RAG_STATUSES)})
+    dated = regulatory.where(date.between(10**7, 10**8 - 1))
+    filed = dated.select("cert_number", quarter.alias("quarter"), severity.alias("severity")).dropna()
+
+    def status(quarters_ago: int) -> Column:
+        worst = F.min(F.when(F.col("age") == quarters_ago, F.col("severity")))
+        return bands.relabel(worst, dict(enumerate(bands.RAG_STATUSES)), ABSENT)
+
+    # Each filing counts for its own quarter and for the next, which pairs the two without a join.
+    moves = (
+        filed.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy("cert_number", (F.col("quarter") + F.col("age")).alias("compared"))
+        .agg(status(1).alias("from_status"), status(0).alias("to_status"))
+        .groupBy("compared", "from_status", "to_status")
+        .agg(F.count("*").alias("institutions"))
     )
-    return top_per_group(states, ["report_date"], [F.desc("loss_making_institutions"), "state_name"], 1).drop("rank_no")
+    has_filings = (F.bool_or(F.col(side) != ABSENT).over(Window.partitionBy("compared")) for side in moves.columns[1:3])
+    starters = F.sum("institutions").over(Window.partitionBy("compared", "from_status"))
+    last_month = F.make_date(F.floor(F.col("compared") / 4), F.col("compared") % 4 * 3 + 3, F.lit(1))
+    share = 100.0 * F.col("institutions") / starters
+    shared = moves.withColumns({"has_both": F.least(*has_filings), "share_pct": share})
+    return shared.where("has_both").select(F.last_day(last_month).alias("report_date"), *moves.columns[1:], "share_pct")
 
 
 def _metrics(names: Sequence[str] = tuple(METRICS)) -> list[Column]:

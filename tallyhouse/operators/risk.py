@@ -63,10 +63,14 @@ def band_segments(
     totals, rates = materialize_measured(
         totals, mean=F.avg(rate), deviation=F.when(F.min(rate) < F.max(rate), F.stddev_samp(rate))
     )
-    z_score = F.try_divide(rate - F.lit(rates["mean"]).cast("double"), F.lit(rates["deviation"]).cast("double"))
+    score = z_score(rate, F.lit(rates["mean"]).cast("double"), F.lit(rates["deviation"]).cast("double"))
+    return totals.withColumns({"risk_z_score": F.round(score, 4), "risk_band": bands.risk_band(score)})
+
+
+def z_score(rate: Column, mean: Column, deviation: Column) -> Column:
+    """How many deviations a rate lies above the mean; null without a deviation."""
     # The last bits depend on the order of addition, and must not lift a z-score of exactly 2 into the next band.
-    z_score = F.rint(z_score * 1e11) / 1e11
-    return totals.withColumns({"risk_z_score": F.round(z_score, 4), "risk_band": bands.risk_band(z_score)})
+    return F.rint(F.try_divide(rate - mean, deviation) * 1e11) / 1e11
 
 
 def customer_risk_profile(staged: DataFrame) -> DataFrame:

@@ -11,9 +11,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def regulatory_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the regulatory table: as loaded, if the folder has that table, or else made from raw filings."""
-    if has_table(spark, data_dir, "regulatory"):
-        return read_table_as_stored(spark, data_dir, "regulatory")
-    return regulatory.regulatory_table(read_table(spark, data_dir, "bank_filings"))
+    return _filings_with_states(spark, data_dir).drop(regulatory.STATE)
 
 
 def stg_regulatory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +67,20 @@ def low_capital_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_makers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each report date, the state with the most loss-making banks."""
-    return regulatory.loss_makers_by_region(read_table(spark, data_dir, "bank_filings"))
+    return regulatory.loss_makers_by_region(_filings_with_states(spark, data_dir))
+
+
+def state_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All states ranked by their loss-making banks, for each report date."""
+    return regulatory.state_losses(_filings_with_states(spark, data_dir))
+
+
+def rag_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How banks move between loan quality statuses from each quarter to the next, or start or stop filing."""
+    return regulatory.rag_migration(regulatory_filings(spark, data_dir))
+
+
+def _filings_with_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    if has_table(spark, data_dir, "regulatory"):
+        return read_table_as_stored(spark, data_dir, "regulatory")
+    return regulatory.regulatory_table(read_table(spark, data_dir, "bank_filings"), with_state=True)

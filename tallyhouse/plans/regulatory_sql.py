@@ -103,3 +103,26 @@ FROM bank_filings WHERE netinc < 0 AND repdte IS NOT NULL AND cert IS NOT NULL A
 GROUP BY repdte, stname
 QUALIFY row_number() OVER (PARTITION BY repdte ORDER BY count(DISTINCT cert) DESC, stname) = 1
 """
+
+STATE_LOSSES = """
+SELECT repdte AS report_date, stname AS state_name, count(DISTINCT cert) AS institutions,
+    count(DISTINCT cert) FILTER (netinc < 0) AS loss_making_institutions,
+    CAST(row_number() OVER (PARTITION BY repdte ORDER BY loss_making_institutions DESC, stname) AS INTEGER) AS rank_no
+FROM bank_filings WHERE repdte IS NOT NULL AND cert IS NOT NULL AND stname IS NOT NULL GROUP BY repdte, stname
+"""
+
+RAG_MIGRATION = f"""
+WITH banks AS (
+    SELECT cert_number, {_CALENDAR_DATE} AS day,
+        arg_min(rag_status, list_position(['Red', 'Amber', 'Green', 'Unknown'], rag_status)) AS status
+    FROM ({_FILINGS})
+    WHERE cert_number IS NOT NULL AND regexp_full_match(CAST(report_date AS VARCHAR), '[0-9]{{4}}(0331|0630|0930|1231)')
+    GROUP BY ALL),
+earlier AS (SELECT cert_number, last_day(day + INTERVAL 3 MONTH) AS day, status FROM banks)
+SELECT *, 100 * institutions / sum(institutions) OVER (PARTITION BY report_date, from_status) AS share_pct
+FROM (
+    SELECT day AS report_date, ifnull(earlier.status, 'Absent') AS from_status,
+        ifnull(banks.status, 'Absent') AS to_status, count(*) AS institutions
+    FROM earlier FULL JOIN banks USING (cert_number, day)
+    WHERE day IN (SELECT day FROM banks INTERSECT SELECT day FROM earlier) GROUP BY ALL)
+"""

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import risk, staging, suppression
+from tallyhouse.jobs import marts, questions
+from tallyhouse.operators import backtest, identity, risk, staging, suppression
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
+SEGMENTS_ABOVE_THEIR_NETWORK = """
+WITH networks AS (
+    SELECT card_network, sum(fraud_count) AS frauds, sum(total_transactions) AS transactions
+    FROM mart_fraud_dashboard GROUP BY card_network)
+SELECT billing_zip, card_network, campaign_eligibility, total_transactions,
+    100D * total_fraud_events / total_transactions AS fraud_rate_pct,
+    100D * frauds / transactions AS network_fraud_rate_pct
+FROM mart_customer_360 JOIN networks USING (card_network)
+WHERE CAST(total_fraud_events AS DECIMAL(19)) * transactions > CAST(frauds AS DECIMAL(19)) * total_transactions
+"""
+
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transactions: unusable rows dropped, columns renamed, missing values filled."""
@@ -98,3 +110,21 @@ def customer_channel_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment with each channel that is used to reach young adults."""
     calls = staging.clean_calls(read_table(spark, data_dir, "campaigns"))
     return suppression.customer_channel_360(customer_segments(spark, data_dir), calls)
+
+
+def suppression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's transactions and frauds by the eligibility that their segments had before it came."""
+    return backtest.suppression_backtest(read_table(spark, data_dir, "card_transactions"))
+
+
+def fraud_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud rate by device type and browser, beside that of payments without a device record."""
+    return identity.fraud_by_device(stg_transactions(spark, data_dir), read_table(spark, data_dir, "txn_identity"))
+
+
+def answer_mart_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, and ask them which segments have a higher fraud rate than their card network."""
+    warehouse = Warehouse.scratch(spark)
+    raw = (read_table(spark, data_dir, name) for name in ("card_transactions", "campaigns"))
+    marts.store_marts(marts.build_marts(*raw), warehouse)
+    return questions.answer_question(SEGMENTS_ABOVE_THEIR_NETWORK, "segments_above_their_network", warehouse)

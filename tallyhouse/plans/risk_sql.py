@@ -1,7 +1,7 @@
 """The results of `plans.risk`, stated in DuckDB SQL."""
 
 from tallyhouse.plans.campaigns_sql import CHANNEL_SUMMARY, STG_CAMPAIGNS
-from tallyhouse.plans.common_sql import finite, mean, money, pct, ratio, rows_where, total
+from tallyhouse.plans.common_sql import finite, mean, money, pct, ratio, rows_where, total, without_nan
 
 
 def _digits(number: str) -> str:
@@ -149,3 +149,41 @@ SELECT billing_zip, card_network, avg_risk_z_score, risk_band AS max_risk_band,
         WHERE customer_age BETWEEN 25 AND 34)) AS preferred_campaign_channel
 FROM ({MART_CUSTOMER_360})
 """
+
+FRAUD_BY_DEVICE = f"""
+SELECT transactionid IS NOT NULL AS has_identity, ifnull(devicetype, 'unknown') AS device_type,
+    ifnull(id_31, 'unknown') AS browser, count(*) AS total_transactions, {total("is_fraud")} AS fraud_count,
+    {pct("sum(is_fraud)", "count(*)")} AS fraud_rate_pct
+FROM ({STG_TRANSACTIONS}) LEFT JOIN (
+    FROM ({without_nan("txn_identity", ["id_01", "id_02"])})
+    QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY id_01, id_02, id_12, id_31, devicetype) = 1
+) ON transactionid = transaction_id
+GROUP BY ALL
+"""
+
+ANSWER_MART_QUESTION = f"""
+SELECT billing_zip, card_network, campaign_eligibility, total_transactions,
+    {pct("total_fraud_events", "total_transactions")} AS fraud_rate_pct, {pct("frauds", "n")} AS network_fraud_rate_pct
+FROM ({MART_CUSTOMER_360})
+JOIN (SELECT card_network, sum(is_fraud) AS frauds, count(*) AS n FROM ({STG_TRANSACTIONS}) GROUP BY ALL)
+    USING (card_network)
+WHERE total_fraud_events * n > frauds * total_transactions
+"""
+
+SUPPRESSION_BACKTEST = f"""
+WITH staged AS ({STG_TRANSACTIONS.replace("SELECT", "SELECT batch_no,", 1)}),
+rates AS (
+    SELECT due AS batch_no, billing_zip, card_network, avg(is_fraud) AS rate
+    FROM staged JOIN (SELECT DISTINCT batch_no AS due FROM staged) ON batch_no < due
+    WHERE billing_zip IS NOT NULL AND card_network NOT IN ('unknown', 'nan') GROUP BY ALL),
+banded AS (
+    SELECT *, CASE WHEN min(rate) OVER list < max(rate) OVER list
+            THEN round((rate - avg(rate) OVER list) / stddev_samp(rate) OVER list, 11) END AS z,
+        CASE WHEN z > 2 THEN 'High' WHEN z > 1 THEN 'Medium' END AS risk_band, {_ELIGIBILITY}
+    FROM rates WINDOW list AS (PARTITION BY batch_no)),
+lists AS (SELECT *, count(*) OVER (PARTITION BY batch_no, campaign_eligibility) AS listed FROM banded)
+SELECT batch_no, ifnull(campaign_eligibility, 'Unknown') AS campaign_eligibility, ifnull(listed, 0) AS listed_segments,
+    count(*) AS total_transactions, {total("is_fraud")} AS fraud_count,
+    {pct("sum(is_fraud)", "count(*)")} AS fraud_rate_pct
+FROM staged LEFT JOIN lists USING (batch_no, billing_zip, card_network) GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_key, transaction_date
 from tallyhouse.jobs import scoring
-from tallyhouse.ml import explain, metrics, requests
+from tallyhouse.ml import explain, metrics, monitoring, requests
 from tallyhouse.ml.features import KEY, LABEL
 from tallyhouse.ml.model import FraudModel
 from tallyhouse.session import materialize, use_all_cores
@@ -81,6 +81,19 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.feature_importance(attributed, model.trees.features).drop("explained_rows")
 
 
+def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frauds and honest payments that each risk band's action hits, in the history and among served requests."""
+    model, outcomes = _model(spark, data_dir), read_table(spark, data_dir, "request_outcomes")
+    served = _valid_requests(spark, data_dir)
+    return monitoring.decision_outcomes(_transactions(spark, data_dir), served, outcomes, model)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far served requests have drifted from the history, in each feature and in the score."""
+    model = _model(spark, data_dir)
+    return monitoring.feature_drift(_transactions(spark, data_dir), _valid_requests(spark, data_dir), model)
+
+
 def _model(spark: SparkSession, data_dir: str) -> FraudModel:
     return FraudModel.from_trees(read_table(spark, data_dir, "model_trees"))
 

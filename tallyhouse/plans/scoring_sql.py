@@ -121,3 +121,42 @@ SELECT line, p / greatest(divisor, 1) AS precision_score, r / greatest(divisor,
     f / greatest(divisor, 1) AS f1_score, CAST(n AS BIGINT) AS support
 FROM lines
 """
+
+DECIDING_REPORTS = """
+FROM request_outcomes WHERE isfraud IN (0, 1)
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reported_at DESC, outcome_id DESC) = 1
+"""
+
+_BOTH_SOURCES = f"""
+SELECT 'history' AS source, features, m, p, transactionamt, isfraud FROM ({SCORED_TRANSACTIONS})
+UNION ALL
+SELECT 'served', features, m, p, features[1], isfraud
+FROM ({_scored(_VALID_REQUESTS)}) LEFT JOIN ({DECIDING_REPORTS}) USING (request_id)"""
+
+DECISION_OUTCOMES = f"""
+WITH payments AS (
+    SELECT source, p, ifnull(isfraud, -1) AS label, greatest({finite("transactionamt")}, 0) AS amount
+    FROM ({_BOTH_SOURCES})
+    UNION ALL SELECT *, unnest([0.9, 0.6, 0.3, 0.0]), NULL, 0 FROM unnest(['history', 'served']))
+SELECT source, risk_band, recommendation, {rows_where("label = 1")} AS fraud_count,
+    {rows_where("label = 0")} AS honest_count, {rows_where("label NOT IN (0, 1)")} AS unlabelled_count,
+    sum(if(label = 1, amount, 0)) AS fraud_value, sum(if(label = 0, amount, 0)) AS honest_value,
+    100 * fraud_count / NULLIF(sum(fraud_count) OVER (PARTITION BY source), 0) AS fraud_share_pct,
+    100 * honest_count / NULLIF(sum(honest_count) OVER (PARTITION BY source), 0) AS honest_share_pct
+FROM (SELECT *, {_DECISION} FROM payments) GROUP BY source, risk_band, recommendation
+"""
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT source = 'history' AS old, unnest({[*_FEATURES, "log_odds"]}) AS feature, unnest(features || [m]) AS value
+    FROM ({_BOTH_SOURCES})),
+shares AS (
+    SELECT *, count_if(known AND old) OVER up_to / NULLIF(count_if(known AND old) OVER whole, 0)
+        - count_if(known AND NOT old) OVER up_to / NULLIF(count_if(known AND NOT old) OVER whole, 0) AS gap
+    FROM (SELECT *, value <> -999 OR feature = 'log_odds' AS known FROM cells)
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
+SELECT feature, {rows_where("old AND known")} AS history_known, {rows_where("old AND NOT known")} AS history_missing,
+    {rows_where("NOT old AND known")} AS served_known, {rows_where("NOT old AND NOT known")} AS served_missing,
+    max(abs(gap)) AS ks_distance
+FROM shares GROUP BY feature
+"""

@@ -6,15 +6,17 @@ small ones.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import relabel
 from tallyhouse.functions.cleaning import parse_as
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.session import materialize, materialize_measured
+from tallyhouse.session import materialize
 from tallyhouse.sources import files, schemas
-from tallyhouse.sources.delimited import DIALECT, RESERVED_NAMES
+from tallyhouse.sources.delimited import RESERVED_NAMES
 
 
 def read_call_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,28 +46,27 @@ def parse_call_lines(lines: DataFrame, types: schemas.Columns = schemas.CAMPAIGN
     Fields are found by the names in their own file's header. Unknown fields are ignored. A field that is absent,
     empty or not a number of its type is null, and so is every field of a file without a header.
     """
-    headers, measured = materialize_measured(
-        lines.where(F.col("line_no") == 1),
-        separators=F.max(F.length("line") - F.length(F.replace("line", F.lit(sep)))),
-    )
-    width = (measured["separators"] or 0) + 1
-
-    named = _split_fields(headers, sep, width).withColumn("names", F.transform("fields", _column_name))
+    names = F.transform(_fields(sep), lambda field: _column_name(_unquoted(field)))
+    named = lines.where(F.col("line_no") == 1).withColumn("names", names)
     positions = ((F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in types)
     layouts = named.select("file_id", *positions)
 
     records = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    split = _split_fields(skew_safe_join(records, layouts, ["file_id"], "left"), sep, width)
-    picked = (F.get("fields", f"{name}_at").alias(name) for name in types)
-    numbers = {name: parse_as(F.col(name), kind) for name, kind in types.items() if kind != "string"}
-    return split.select("file_id", *picked).withColumns(numbers)
+    split = skew_safe_join(records, layouts, ["file_id"], "left").withColumn("fields", _fields(sep))
+    picked = (_unquoted(F.get("fields", f"{name}_at")).alias(name) for name in types)
+    typed = {name: parse_as(F.col(name), kind) for name, kind in types.items()}
+    return split.select("file_id", *picked).withColumns(typed)
+
+
+def _fields(sep: str) -> Column:
+    """All fields of the `line`, however many. A quoted one keeps its opening quote, and may lack the closing one."""
+    mark = re.escape(sep)
+    field = rf'''{mark}("(?:[^"]++|""|"(?!{mark}|\z))*+|[^{mark}]*+)"?'''
+    return F.regexp_extract_all(F.concat(F.lit(sep), "line"), F.lit(field))
 
 
-def _split_fields(lines: DataFrame, sep: str, width: int) -> DataFrame:
-    """Add the first `width` fields of each line as the array `fields`."""
-    as_text = schemas.ddl({f"field_{at}": "string" for at in range(width)})
-    parsed = lines.withColumn("fields", F.from_csv("line", as_text, {**DIALECT, "sep": sep}))
-    return parsed.withColumn("fields", F.array("fields.*"))
+def _unquoted(field: Column) -> Column:
+    return F.when(field.startswith('"'), F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _column_name(field: Column) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingInputError
+from tallyhouse.errors import BrokenInputError, MissingInputError
 from tallyhouse.functions.cleaning import parse_bigint, without_nan
 from tallyhouse.sources import files, schemas
 
@@ -18,6 +19,15 @@ RESERVED_NAMES = {"default": "in_default"}
 # Quotes inside a field are doubled, and white space is part of the value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# An empty file of this name in a dataset's folder declares that its quoted fields may hold line breaks.
+MULTILINE_MARKER = "_MULTILINE"
+
+# The types that inference tries, narrowest first, with the text that each accepts.
+_NUMBER_FORMS = {
+    "bigint": r"^ *+[+-]?\d++ *+\z",
+    "double": r"^ *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN) *+\z",
+}
+
 
 def safe_name(field: str) -> str:
     """A field name that SQL needs no quotes for: `emp.var.rate` becomes `emp_var_rate`."""
@@ -37,42 +47,89 @@ def read_csv(
     *,
     sep: str = ",",
     required: Iterable[str] = (),
-    multiline: bool | None = None,
+    multiline: bool = False,
     infer_others: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, under safe column names.
 
     Columns are matched to `types` by name, in any order and case. Others are carried as text, or with `infer_others`
-    get the type that one more pass over the data finds. A number that does not parse is null. A missing input or
-    `required` column is an error at once, and a file with another header is one when it is read.
+    get the type that `infer_types` finds. A number that does not parse is null. A missing input or `required` column
+    is an error at once. A file with another header, an unclosed quote or a wrong number of fields is an error when it
+    is read, so no record is ever lost quietly.
 
-    Large files are split among tasks unless some field holds a line break. A quick pass over the text finds that out;
-    pass `multiline` to skip it.
+    Each line is one record, and large files are split among tasks. Input whose fields may hold line breaks must say
+    so, by `multiline` or by `MULTILINE_MARKER`; each of its files is then read by one task.
     """
     files.require(spark, path)
-    lines = spark.read.text(path)
-    if lines.isEmpty():
+    first_line = spark.read.text(path).where(F.trim("value") != "").first()
+    if first_line is None:
         raise MissingInputError(f"Input holds no header: {path}")
-    if multiline is None:
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        multiline = lines.where(quotes % 2 == 1).count() > 0
-
-    options = {**DIALECT, "sep": sep, "header": "true", "multiLine": str(multiline).lower()}
-    header = dict(spark.read.options(**options).csv(path, inferSchema=infer_others).dtypes)
-    missing = sorted(set(required) - set(map(safe_name, header)))
+    if multiline or files.exists(spark, f"{path}/{MULTILINE_MARKER}"):
+        fields = _read_whole_files(spark, path, sep)
+    else:
+        fields = _read_lines(spark, path, sep, first_line.value)
+    missing = sorted(set(required) - set(fields.columns))
     if missing:
         raise MissingInputError(f"Columns {', '.join(missing)} not found in {path}")
 
-    # Whole numbers are read as text first: many tools write them as "12.0", which the CSV reader would turn into null.
-    declared = {field: types.get(safe_name(field), found) for field, found in header.items()}
-    as_read = {field: "string" if kind == "bigint" else kind for field, kind in declared.items()}
-    rows = spark.read.options(**options, enforceSchema="false").schema(schemas.ddl(as_read)).csv(path)
-    whole_numbers = [safe_name(field) for field, kind in declared.items() if kind == "bigint"]
-    return without_nan(sanitize_columns(rows)).withColumns({name: parse_bigint(name) for name in whole_numbers})
+    undeclared = [name for name in fields.columns if name not in types]
+    kinds = {**types, **infer_types(fields, undeclared)} if infer_others and undeclared else types
+    readers = {"bigint": parse_bigint, "double": lambda name: F.nanvl(F.col(name).try_cast("double"), F.lit(None))}
+    numeric = [name for name in fields.columns if kinds.get(name) in readers]
+    return fields.withColumns({name: readers[kinds[name]](name) for name in numeric})
+
+
+def infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """For each text column, the first of bigint, double and string that holds all its values; double if it has none.
+
+    Outer spaces are ignored. One pass covers all columns, with a plan that does not grow with their number.
+    """
+    kinds, value = [*_NUMBER_FORMS, "string"], F.col("value")
+    narrowest = (
+        F.when(value.rlike(_NUMBER_FORMS["bigint"]) & F.isnotnull(value.try_cast("bigint")), 0)
+        .when(value.rlike(_NUMBER_FORMS["double"]), 1)
+        .otherwise(2)
+    )
+    cells = fields.select(F.posexplode(F.array(*columns)).alias("column", "value")).dropna()
+    needed = dict(cells.groupBy("column").agg(F.max(narrowest)).collect())
+    return {name: kinds[needed.get(at, 1)] for at, name in enumerate(columns)}
 
 
 def write_csv(df: DataFrame, folder: str, dataset: str) -> str:
     """Replace the named dataset in `folder` by comma-separated files with headers, and return its path."""
-    path = f"{folder}/{dataset}.csv"
-    without_nan(df).write.mode("overwrite").options(**DIALECT, header="true").csv(path)
+    path, written = f"{folder}/{dataset}.csv", Observation()
+    text = F.concat_ws("", *(df[name] for name, kind in df.dtypes if kind == "string"))
+    breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+    without_nan(df.observe(written, breaks)).write.mode("overwrite").options(**DIALECT, header="true").csv(path)
+    if written.get["breaks"]:
+        files.create_file(df.sparkSession, f"{path}/{MULTILINE_MARKER}")
     return path
+
+
+def _read_lines(spark: SparkSession, path: str, sep: str, header: str) -> DataFrame:
+    """The fields of each line, as text. Spark's parser forgives an unclosed quote, so lines are checked first."""
+    names = [safe_name(name) or f"_c{at}" for at, name in enumerate(next(csv.reader([header], delimiter=sep)))]
+    if len(set(names)) < len(names):
+        raise BrokenInputError(f"The header of {path} names a column twice")
+    # With a separator that no line can hold, the CSV reader gives whole lines and still checks each file's header.
+    whole_lines = {**DIALECT, "sep": "\r", "quote": "", "header": "true", "enforceSchema": "false"}
+    lines = spark.read.options(**whole_lines).schema(schemas.ddl({header: "string"})).csv(path)
+    lines = lines.select("*", "_metadata.file_path").toDF("line", "file")
+
+    mark = re.escape(sep)
+    field = rf'''(?:"(?:[^"]++|"")*+"|(?!")[^{mark}]*+)'''
+    is_whole = F.col("line").rlike(rf"^{field}(?:{mark}{field}){{{len(names) - 1}}}+\z")
+    complaint = F.format_string(f"Not a record of {len(names)} complete fields in %s: %.200s", "file", "line")
+    record = F.when(is_whole, F.col("line")).otherwise(F.raise_error(complaint))
+    parsed = F.from_csv(record, schemas.ddl(dict.fromkeys(names, "string")), {**DIALECT, "sep": sep})
+    return lines.select(F.inline(F.array(parsed)))
+
+
+def _read_whole_files(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """The fields of each record, as text. Here a stray quote could swallow all later lines, so quotes must pair up."""
+    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes")
+    unpaired = spark.read.text(path).groupBy("_metadata.file_path").agg(quotes).where(F.col("quotes") % 2 == 1).first()
+    if unpaired:
+        raise BrokenInputError(f"A quote is never closed in {unpaired.file_path}")
+    strict = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "enforceSchema": "false"}
+    return sanitize_columns(spark.read.options(**DIALECT, **strict).csv(path, sep=sep, header=True, multiLine=True))

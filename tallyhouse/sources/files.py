@@ -1,4 +1,4 @@
-"""The few file operations that the jobs need, on any file system that Spark can read. Nothing here deletes."""
+"""The few file operations that the jobs need, on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -66,6 +66,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_file(spark, path))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. This is only for folders that the running job has made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import parse_as
+from tallyhouse.functions.cleaning import parse_as, parse_whole_number
 from tallyhouse.functions.documents import parse_json_object
 from tallyhouse.sources import files, schemas
 
@@ -48,5 +48,9 @@ def unwrap_pages(pages: DataFrame, fields: schemas.Columns = PAGE_FIELDS) -> Dat
     records = entries.where(F.isnotnull("problem") | F.isnotnull("entry")).withColumn(
         "record", F.from_json("entry", f"data struct<{record_schema}>")["data"]
     )
-    typed = (parse_as(F.col("record")[name.upper()], kind).alias(name) for name, kind in fields.items())
+    typed = (_typed(F.col("record")[name.upper()], kind).alias(name) for name, kind in fields.items())
     return records.select("page_id", "problem", *typed)
+
+
+def _typed(text: Column, kind: str) -> Column:
+    return parse_whole_number(text) if kind == "bigint" else parse_as(text, kind)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +17,19 @@ class Releases:
     Publishing creates one empty marker file, so it happens entirely or not at all, and a writer that stops earlier
     changes nothing for readers. Earlier releases stay in place for queries that are still reading them.
     There is one writer at a time.
+
+    With `keep`, a job that calls `publish_table` again and again retains only that many of its own releases. It never
+    removes those of another run; `superseded` lists them for whoever looks after the storage.
     """
 
     spark: SparkSession
     root: str
+    keep: int | None = None
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.keep is not None and self.keep < 1:
+            raise ValueError("At least the current release must be kept")
 
     def draft(self) -> str:
         """The folder for the next release."""
@@ -53,9 +62,21 @@ class Releases:
         draft = self.draft()
         rows.write.parquet(f"{draft}/{table}")
         self.publish(draft)
+        if self.keep:
+            self._written.append(draft)
+            while len(self._written) > self.keep:
+                files.remove_folder(self.spark, self._written.pop(0))
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier releases and of drafts that were given up, which no new reader will open."""
+        current = self._highest_number(f"{self.root}/_published")
+        return [self._folder(number) for number in self._numbers(self.root) if number < current]
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/{number:06d}"
 
     def _highest_number(self, folder: str) -> int:
-        return max((int(name) for name in files.list_names(self.spark, folder) if name.isdigit()), default=0)
+        return max(self._numbers(folder), default=0)
+
+    def _numbers(self, folder: str) -> list[int]:
+        return [int(name) for name in files.list_names(self.spark, folder) if name.isdigit()]

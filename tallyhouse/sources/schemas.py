@@ -109,6 +109,13 @@ FILING_PAGES: Columns = {"page_id": "bigint", "fetched_at": "timestamp_ntz", "bo
 
 SCORE_REQUESTS: Columns = {"request_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}
 
+REQUEST_OUTCOMES: Columns = {
+    "outcome_id": "bigint",
+    "request_id": "bigint",
+    "reported_at": "timestamp_ntz",
+    "isfraud": "bigint",
+}
+
 MODEL_TREES: Columns = {
     "tree_id": "bigint",
     "nodes": (
@@ -128,6 +135,7 @@ TABLES: Mapping[str, Columns] = {
     "filing_updates": FILING_UPDATES,
     "filing_pages": FILING_PAGES,
     "score_requests": SCORE_REQUESTS,
+    "request_outcomes": REQUEST_OUTCOMES,
     "model_trees": MODEL_TREES,
 }
 

@@ -8,19 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.sources import files, schemas
+from tallyhouse.sources.releases import Releases
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the named table."""
-    return any(files.exists(spark, path) for path in _possible_paths(data_dir, name))
+    return _find(spark, data_dir, name) is not None
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the named table lies. It is an error if the data folder lacks it."""
-    for path in _possible_paths(data_dir, name):
-        if files.exists(spark, path):
-            return path
-    raise MissingInputError(f"Table {name} not found in {data_dir}")
+    path = _find(spark, data_dir, name)
+    if path is None:
+        raise MissingInputError(f"Table {name} not found in {data_dir}")
+    return path
+
+
+def visible_folder(spark: SparkSession, folder: str) -> str | None:
+    """What readers see of a folder: its current release, or else itself unless it holds nothing but drafts."""
+    names = files.list_names(spark, folder)
+    has_own_content = any(not (name.isdigit() or name.startswith(("_", "."))) for name in names)
+    return Releases(spark, folder).current() or (folder if has_own_content else None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,5 +46,6 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
-def _possible_paths(data_dir: str, name: str) -> tuple[str, str]:
-    return f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"
+def _find(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    plain = f"{data_dir}/{name}.parquet"
+    return plain if files.exists(spark, plain) else visible_folder(spark, f"{data_dir}/{name}")

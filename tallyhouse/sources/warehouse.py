@@ -7,11 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.errors import RowCountError
+from tallyhouse.errors import MissingInputError, RowCountError
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources import files
 from tallyhouse.sources.releases import Releases
+from tallyhouse.sources.tables import visible_folder
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +21,7 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """Table "layer.name" lies in `root/layer/name`, and SQL knows it as `prefix_layer.name`.
 
+    Each version of a table is a release of that folder, so a table is replaced whole or not at all.
     Warehouses that share a catalog need different prefixes.
     """
 
@@ -27,6 +30,7 @@ class Warehouse:
         # The catalog would take a relative path to start in its own folder.
         self.root = files.absolute(spark, root)
         self.prefix = prefix
+        self._registered: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -45,41 +49,64 @@ class Warehouse:
         return f"{self.prefix}_{table}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table has been written, by this session or an earlier one. A failed write leaves none."""
-        return any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path(table)))
+        """Whether readers find the table, written by this session or an earlier one."""
+        return visible_folder(self.spark, self.path(table)) is not None
 
     def read(self, table: str) -> DataFrame:
         """Read a table by name, first telling the catalog about it if another session wrote it."""
-        if not self.spark.catalog.tableExists(self.sql_name(table)):
-            files.require(self.spark, self.path(table), f"Table {table}")
-            self._create_namespace(table)
-            self.spark.catalog.createTable(self.sql_name(table), path=self.path(table), source="parquet")
+        folder = visible_folder(self.spark, self.path(table))
+        if folder is None:
+            raise MissingInputError(f"Table {table} not found: {self.path(table)}")
+        if self._registered.get(table) != folder:
+            self._register(table, folder, self.spark.read.parquet(folder).schema)
         return self.spark.table(self.sql_name(table))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full, creating it and its namespace if absent, and return it as stored."""
-        self._create_namespace(table)
-        rows.write.saveAsTable(self.sql_name(table), format="parquet", mode="overwrite", path=self.path(table))
-        return self.spark.table(self.sql_name(table))
+        """Replace a table in full, creating it and its namespace if absent, and return it as stored.
+
+        Readers keep the old table until the new one is complete, and for good if writing fails.
+        """
+        return self._switch(table, self.write_draft(table, rows), rows.schema)
 
     def replace_checked(self, table: str, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
-        """Like `replace`, and fail unless storage then holds `expected_rows`, by default as many as were sent."""
+        """Like `replace`, but fail unless the new version holds `expected_rows`, by default as many as were sent."""
         sent = Observation()
-        stored = self.replace(table, rows.observe(sent, F.count("*").alias("rows")))
+        draft = self.write_draft(table, rows.observe(sent, F.count("*").alias("rows")))
         expected = sent.get["rows"] if expected_rows is None else expected_rows
-        found = stored.count()
+        found = self.spark.read.schema(rows.schema).parquet(draft).count()
         if found != expected:
-            raise RowCountError(f"{table} holds {found:,} rows, but should hold {expected:,}")
+            raise RowCountError(f"{found:,} rows were written for {table} instead of {expected:,}")
         log.info("Stored %s rows in %s", f"{found:,}", self.sql_name(table))
-        return stored
+        return self._switch(table, draft, rows.schema)
+
+    def write_draft(self, table: str, rows: DataFrame) -> str:
+        """Write a table's next version where readers do not look, and return its folder."""
+        draft = self.releases(table).draft()
+        rows.write.parquet(draft)
+        return draft
 
     def releases(self, name: str) -> Releases:
         """A place for tables or models that readers must never see half-written."""
         return Releases(self.spark, self.path(name))
 
-    def _create_namespace(self, table: str) -> None:
-        layer = table.partition(".")[0]
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            args={"name": self.sql_name(layer), "location": self.path(layer)},
-        )
+    def _switch(self, table: str, draft: str, schema: StructType) -> DataFrame:
+        self.releases(table).publish(draft)
+        self._register(table, draft, schema.toNullable())
+        return self.spark.table(self.sql_name(table))
+
+    def _register(self, table: str, folder: str, schema: StructType) -> None:
+        """Point the table's name at a folder. The catalog's tables are external, so dropping one removes no file."""
+        name, layer = self.sql_name(table), table.partition(".")[0]
+        is_known = self.spark.catalog.tableExists(name)
+        if is_known and self.spark.table(name).schema == schema:
+            location = folder.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", args={"name": name})
+        else:
+            self.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+                args={"name": self.sql_name(layer), "location": self.path(layer)},
+            )
+            if is_known:
+                self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+            self.spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
+        self._registered[table] = folder

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,14 @@ def read_arrivals(spark: SparkSession, inbox: str, columns: schemas.Columns) ->
 
 @dataclass(frozen=True)
 class StreamHome:
-    """The folder in the warehouse that holds one stream's checkpoint and outputs."""
+    """The folder in the warehouse that holds one stream's checkpoint and outputs.
+
+    A running stream retains the last `keep_releases` of the snapshots that it has published, or all if that is None.
+    """
 
     warehouse: Warehouse
     name: str
+    keep_releases: int | None = None
 
     def start(self, stream: DataFrame, handle: IncrementHandler, drain: bool, mode: str = "append") -> StreamingQuery:
         """Pass each increment and its number to `handle`. With `drain`, stop when what has arrived is done.
@@ -83,10 +88,10 @@ class StreamHome:
         files.require(self.warehouse.spark, self._path(table), "Stream output")
         return self.warehouse.spark.read.parquet(self._path(table)).drop("increment")
 
-    @property
+    @cached_property
     def releases(self) -> Releases:
         """Where the stream publishes a table that it replaces after every increment."""
-        return Releases(self.warehouse.spark, self._path("releases"))
+        return Releases(self.warehouse.spark, self._path("releases"), self.keep_releases)
 
     def _path(self, part: str) -> str:
         return self.warehouse.path(f"streams.{self.name}.{part}")

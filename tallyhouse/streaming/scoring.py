@@ -1,12 +1,15 @@
-"""Score requests as they arrive."""
+"""Score requests as they arrive, and label the decisions as their outcomes are reported."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.ml.model import FraudModel
+from tallyhouse.ml.monitoring import deciding_report
 from tallyhouse.ml.requests import as_transactions, decide, rejected, validate_requests
 from tallyhouse.session import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -44,3 +47,38 @@ class RequestScorer:
         decisions = decide(as_transactions(checked), self._model, keep=["request_id", "received_at"])
         self._home.append("decisions", decisions, number)
         self._home.append("rejects", rejected(checked), number)
+
+
+class DecisionLabeller:
+    """Keeps a log of the served decisions, each with the latest report that decided whether it was a fraud.
+
+    The state holds one row per request, without a watermark: a report counts whether it comes before its request or
+    months after, and neither copies nor the order of arrival matter. Each increment adds only the rows that it changed
+    to the log, so its cost does not grow with the history.
+    """
+
+    def __init__(self, warehouse: Warehouse, model: FraudModel) -> None:
+        self._home = StreamHome(warehouse, "decision_labeller")
+        self._model = replace(model, codes=model.codes.for_requests())
+
+    def start(self, requests: DataFrame, outcomes: DataFrame, drain: bool = False) -> StreamingQuery:
+        # Behind a generator, the filter on valid requests cannot be pushed into the parsing and repeat it.
+        checked = validate_requests(requests).drop("body").select(F.inline(F.array(F.struct("*"))))
+        decided = decide(as_transactions(checked), self._model, keep=["request_id", "received_at"])
+        decision = F.struct("received_at", "fraud_probability", "risk_band").alias("decision")
+        decisions = decided.select("request_id", decision)
+        events = decisions.unionByName(outcomes.where(F.isnotnull("request_id")), allowMissingColumns=True)
+        states = events.groupBy("request_id").agg(
+            F.max("decision").alias("decision"), deciding_report().alias("report")
+        )
+
+        def record(changed: DataFrame, number: int) -> None:
+            self._home.append("log", changed.where(F.isnotnull("decision")), number)
+
+        return self._home.start(states, record, drain, mode="update")
+
+    def labelled_decisions(self) -> DataFrame:
+        """Every decision so far, with its deciding report or nulls."""
+        versions = self._home.appended("log").groupBy("request_id")
+        latest = versions.agg(F.max("decision").alias("decision"), F.max("report").alias("report"))
+        return latest.select("request_id", "decision.*", "report.outcome_id", "report.reported_at", "report.isfraud")

@@ -69,8 +69,8 @@ class DailyFraud:
     network, so it does not grow with the number of transactions.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._home = StreamHome(warehouse, "daily_fraud")
+    def __init__(self, warehouse: Warehouse, keep_releases: int | None = None) -> None:
+        self._home = StreamHome(warehouse, "daily_fraud", keep_releases)
 
     def start(self, transactions: DataFrame, drain: bool = False) -> StreamingQuery:
         def publish(figures: DataFrame, _: int) -> None:
@@ -91,8 +91,8 @@ class LiveCustomerMart:
     mean and deviation of all segments, and so the whole mart is banded and published anew.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._home = StreamHome(warehouse, "customer_mart")
+    def __init__(self, warehouse: Warehouse, keep_releases: int | None = None) -> None:
+        self._home = StreamHome(warehouse, "customer_mart", keep_releases)
 
     def start(self, transactions: DataFrame, drain: bool = False) -> StreamingQuery:
         def publish(totals: DataFrame, _: int) -> None:

@@ -25,6 +25,12 @@ def test_landed_files_are_loaded_checked_built_and_reported_on(spark, warehouse,
     assert rows(warehouse.read("marts.mart_customer_360"), "billing_zip", "total_transactions") == [("315", 20)]
     assert run("sql", "SELECT concat('frauds=', sum(fraud_count)) FROM mart_fraud_dashboard") == 0
     assert "frauds=1" in capsys.readouterr().out
+    assert run("publish-marts") == 0
+    assert run("sql", "SELECT red_count FROM mart_regulatory_summary", "--into", "reds") == 0
+    assert rows(warehouse.read("answers.reds")) == [(0,)]
+    assert run("superseded", "raw.campaigns") == 0
+    assert "raw/campaigns/000001" in capsys.readouterr().out
+    assert run("load-extracts", "quarter", "--landing", tmp_path) == 0
     assert run("report", "npl_by_rag") == 0
     assert rows(warehouse.read("reports.npl_by_rag")) == [("Green", 1.0, 1)]
 
@@ -44,6 +50,14 @@ def test_scoring_needs_a_model(warehouse, run, tmp_path):
     assert warehouse.read("scoring.decisions").count() > warehouse.read("rejects.score_requests").count() > 0
 
 
+def test_health_fails_until_a_model_is_released(run, tmp_path):
+    data_dir = data_folder("sf0.001")
+    label = ("label-decisions", "--requests", tmp_path, "--outcomes", tmp_path, "--drain")
+    assert run("health") == run(*label) == 1
+    assert run("release", "--data", data_dir, "--trees", f"{data_dir}/model_trees.parquet") == 0
+    assert run("health") == run(*label) == 0
+
+
 @pytest.mark.parametrize(
     ("command", "output"),
     [

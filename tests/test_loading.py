@@ -1,12 +1,14 @@
 """The loaders, on small files that are made up for the tests."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.jobs import deliveries, loading
+from tallyhouse.plans import regulatory
 from tallyhouse.sources import schemas
 from tallyhouse.sources.delimited import read_csv
 from tests.support import NAN, raw, rows
@@ -51,6 +53,40 @@ def test_a_loader_that_fails_while_writing_does_not_stop_the_next(landed, wareho
     assert [(run.status, run.stored_rows) for run in outcomes] == [("PASSED", 2), ("FAILED", 0), ("PASSED", 4)]
 
 
+def test_a_reload_from_a_broken_file_fails_by_name_and_keeps_the_first_rows(landed, warehouse, tmp_path):
+    before = rows(loading.load_regulatory(landed.filings, warehouse))
+    lines = ["NPERFV,LNLSNET,INSTNAME", *["1,100,Sound"] * 10, '1,100,"Unclosed', *["1,100,Sound"] * 989]
+    (tmp_path / "broken.csv").write_text("\n".join(lines))
+    reload = partial(loading.load_regulatory, str(tmp_path / "broken.csv"), warehouse)
+    assert "broken.csv" in loading.run_loader("reload", loading.REGULATORY, reload, warehouse).error
+    assert rows(warehouse.read(loading.REGULATORY)) == before
+    assert rows(regulatory.regulatory_filings(warehouse.spark, warehouse.path("raw"))) == before
+
+
+def test_state_reports_need_only_the_warehouse(spark, warehouse, tmp_path):
+    with pytest.raises(MissingInputError):
+        regulatory.state_losses(spark, warehouse.path("raw"))
+    (tmp_path / "filings.csv").write_text("REPDTE,CERT,NETINC,NPERFV,LNLSNET,STNAME\n7,1,-1,1,9,Ohio\n7,2,-1,1,9,\n")
+    assert "state_name" not in loading.load_regulatory(str(tmp_path), warehouse).columns
+    assert rows(regulatory.state_losses(spark, warehouse.path("raw"))) == [(7, "Ohio", 1, 1, 1)]
+    assert rows(regulatory.loss_makers_by_region(spark, warehouse.path("raw"))) == [(7, "Ohio", 1)]
+
+
+def test_extracts_are_typed_by_all_their_values(warehouse, tmp_path):
+    lines = ["whole,late,huge,text,none", *[" +1,1,1,007,"] * 2000, "-2,NaN,9223372036854775808, é,"]
+    (tmp_path / "extract.csv").write_text("\n".join(lines))
+    with pytest.raises(MissingInputError):
+        loading.load_extracts({"things": str(tmp_path), "others": str(tmp_path / "absent")}, warehouse)
+    assert not warehouse.exists("raw")
+    assert rows(loading.load_extracts({"things": str(tmp_path)}, warehouse).drop("table_name")) == [
+        ("huge", "double", 0, 2001, 1.0, 2.0**63, None),
+        ("late", "double", 1, 2000, 1.0, 1.0, None),
+        ("none", "double", 2001, 0, None, None, None),
+        ("text", "string", 0, 2001, None, None, 6002),
+        ("whole", "bigint", 0, 2001, -2.0, 1.0, None),
+    ]
+
+
 def test_nothing_is_written_when_an_input_or_a_loan_column_is_missing(landed, warehouse):
     with pytest.raises(MissingInputError):
         loading.load_transactions(landed.transactions, f"{landed.identity}.absent", warehouse)
@@ -96,10 +132,10 @@ def test_a_load_that_stops_before_its_ledger_entry_resumes_without_doubling(offe
             deliveries.load_deliveries(offered, warehouse, per_write=1)
     assert rows(deliveries.stored_deliveries(warehouse), "batch_no") == [(1,), (1,), (2,)]
 
-    assert deliveries.load_deliveries(offered, warehouse, per_write=1) == [3, 4]
-    assert deliveries.load_deliveries(offered, warehouse) == []
+    assert deliveries.load_deliveries(offered, warehouse, per_write=1) == 2
+    assert deliveries.load_deliveries(offered, warehouse) == 0
     assert rows(deliveries.stored_deliveries(warehouse)) == rows(offered)
-    assert deliveries.read_ledger(warehouse) == {1: 2, 2: 1, 3: 2, 4: 1}
+    assert rows(deliveries.read_ledger(warehouse)) == [(1, 2), (2, 1), (3, 2), (4, 1)]
 
 
 def test_a_fresh_load_replaces_whatever_the_table_held(spark, offered, warehouse):

@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state gives the same columns and rows as DuckDB."""
 
 import importlib
+import os
 
 import pytest
 
@@ -13,12 +14,23 @@ def _sql_of(query):
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name, query in reports().items() if _sql_of(query)])
+WITH_SQL = [name for name, query in reports().items() if _sql_of(query)]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, name):
     query, data_dir = reports()[name], data_folder("sf0.01")
     assert_matches_sql(query(spark, data_dir), _sql_of(query), data_dir)
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql_on_nulls_and_repeated_keys(spark, name):
+    query, data_dir = reports()[name], data_folder("odd")
+    if not os.path.isdir(data_dir):
+        pytest.skip("The test data has no copy with odd rows")
+    assert_matches_sql(query(spark, data_dir), _sql_of(query), data_dir)
+
+
 def test_request_decisions_match_their_sql_and_name_one_model(spark):
     data_dir = data_folder("sf0.01")
     decisions = scoring.score_request_batch(spark, data_dir)

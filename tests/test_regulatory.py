@@ -36,10 +36,30 @@ def test_the_largest_banks_per_date_or_overall(spark):
 
 def test_a_repeated_filing_is_one_loss_maker_and_ties_go_by_name(spark):
     changes = [{"cert": 1, "stname": "B", "netinc": -1}] * 2 + [{"stname": "A", "netinc": -1}, {"netinc": None}]
-    assert rows(regulatory.loss_makers_by_region(raw(spark, "bank_filings", changes))) == [(20260331, "A", 1)]
+    filings = regulatory.regulatory_table(raw(spark, "bank_filings", changes), with_state=True)
+    assert rows(regulatory.loss_makers_by_region(filings)) == [(20260331, "A", 1)]
     assert rows(regulatory.loss_making_share(table(spark, changes))) == [(3, 75.0)]
 
 
 def test_no_filings_give_no_share_and_no_metric_rows(spark):
     assert rows(regulatory.loss_making_share(table(spark, []))) == [(0, None)]
     assert rows(regulatory.regulatory_metrics(table(spark, []))) == []
+
+
+def test_states_without_losses_are_ranked_too_and_banks_count_once(spark):
+    banks = [(1, "B", -1), (1, "B", -2), (1, "B", 5), (2, "B", None), (3, "A", 0), (4, "a", 1), (None, "C", -1)]
+    changes = [{"cert": cert, "stname": state, "netinc": income} for cert, state, income in banks]
+    ranked = regulatory.state_losses(regulatory.regulatory_table(raw(spark, "bank_filings", changes), with_state=True))
+    assert rows(ranked.drop("report_date")) == [("A", 1, 0, 2), ("B", 2, 1, 1), ("a", 1, 0, 3)]
+
+
+def test_banks_migrate_by_their_worst_filing_and_only_between_adjacent_quarters(spark):
+    filed = [(1, 20241231, "1"), (2, 20241231, "1"), (1, 20250331, "1"), (1, 20250331, "9"), (3, 20250331, "n/a")]
+    filed += [(1, 20250930, "1"), (2, 20250330, "1"), (None, 20250630, "1")]
+    changes = [{"cert": cert, "repdte": day, "nperfv": loans} for cert, day, loans in filed]
+    moves = regulatory.rag_migration(regulatory.regulatory_table(raw(spark, "bank_filings", changes)))
+    assert [(str(day), *move) for day, *move in rows(moves)] == [
+        ("2025-03-31", "Absent", "Unknown", 1, 100.0),
+        ("2025-03-31", "Green", "Absent", 1, 50.0),
+        ("2025-03-31", "Green", "Red", 1, 50.0),
+    ]

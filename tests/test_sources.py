@@ -7,13 +7,16 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse import session
-from tallyhouse.errors import ConfigurationError, MissingInputError, RowCountError
+from tallyhouse.errors import BrokenInputError, ConfigurationError, MissingInputError, RowCountError
+from tallyhouse.ml.requests import validate_requests
 from tallyhouse.sources import schemas
 from tallyhouse.sources.call_files import parse_call_lines, read_call_lines
 from tallyhouse.sources.delimited import read_csv, write_csv
 from tallyhouse.sources.filing_pages import read_pages, unwrap_pages
+from tallyhouse.sources.releases import Releases
+from tallyhouse.sources.tables import read_table_as_stored
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import INF, NAN, frame, rows
+from tests.support import INF, NAN, frame, request_body, rows
 
 
 @pytest.mark.parametrize("extra", [[], ["two\nlines", 'quote "\n" and break']], ids=["one line", "line breaks"])
@@ -37,7 +40,7 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
 def test_only_undeclared_columns_are_inferred(spark, tmp_path):
     (tmp_path / "payments.csv").write_text("addr1,V9,M4,V10\n315,1.5,M0,\n")
     payments = read_csv(spark, str(tmp_path), schemas.CARD_TRANSACTIONS, infer_others=True)
-    assert payments.schema.simpleString() == "struct<addr1:double,v9:double,m4:string,v10:string>"
+    assert payments.schema.simpleString() == "struct<addr1:double,v9:double,m4:string,v10:double>"
     assert rows(payments) == [(315.0, 1.5, "M0", None)]
 
 
@@ -48,6 +51,23 @@ def test_csv_files_with_differing_headers_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path), {}).collect()
 
 
+@pytest.mark.parametrize("broken", ['1,"Unclosed,2', '1,Cut,"off', "1,Short", "1,Long,2,3", '1,"Half"quoted,2'])
+def test_a_broken_csv_record_is_an_error_that_names_its_file(spark, tmp_path, broken):
+    (tmp_path / "banks.csv").write_text("\n".join(["a,b,c", "1,Sound,2", broken, "1,Sound,2"]))
+    with pytest.raises(Exception, match="Not a record of 3 complete fields in .*banks.csv"):
+        read_csv(spark, str(tmp_path), {}).collect()
+    with pytest.raises(BrokenInputError if broken.count('"') % 2 else Exception, match="banks.csv"):
+        read_csv(spark, str(tmp_path), {}, multiline=True).collect()
+
+
+def test_a_quote_inside_a_field_costs_neither_rows_nor_splits(spark, tmp_path):
+    (tmp_path / "banks.csv").write_text("\ufeffcert,name\r\n" + '1,The 5" Bank\r\n' + "2,Plain\r\n" * 999)
+    with session.temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        banks = read_csv(spark, str(tmp_path), {"cert": "bigint"})
+        assert banks.rdd.getNumPartitions() > 10
+        assert rows(banks) == [(1, 'The 5" Bank'), *[(2, "Plain")] * 999]
+
+
 def test_missing_and_empty_csv_input_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="not found"):
         read_csv(spark, str(tmp_path / "absent"), {})
@@ -71,6 +91,28 @@ def test_each_call_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_a_very_wide_line_or_header_affects_no_other_file(spark):
+    wide = ";" * 25_000
+    lines = [(1, 1, "age;y"), (1, 2, f"30;yes{wide}"), (2, 1, f";y{wide}age"), (2, 2, f";no{wide}40")]
+    calls = parse_call_lines(frame(spark, schemas.ddl(schemas.CAMPAIGN_LINES), lines))
+    assert rows(calls, "file_id", "age", "y") == [(1, 30, "yes"), (2, 40, "no")]
+
+
+def test_whole_numbers_in_pages_survive_a_decimal_point_or_exponent(spark):
+    record = '{"REPDTE": 20260331.0, "ASSET": 12345678.0, "DEP": "1e3", "NETINC": 12345678.5, "NONII": 1e19}'
+    pages = frame(spark, "page_id int, body string", [(0, f'{{"data": [{{"data": {record}}}]}}')])
+    numbers = rows(unwrap_pages(pages), "repdte", "asset", "dep", "netinc", "nonii")
+    assert numbers == [(20260331, 12345678, 1000, None, None)]
+
+
+def test_pages_and_requests_must_be_exactly_one_json_object(spark):
+    good = request_body(data=[{"data": {"CERT": 7}}])
+    bodies = [good + ",null]", good + ",{}] junk", good + ',{"_seal": ""}]', good[:-1] + ', "x": NaN}']
+    given = frame(spark, "page_id int, body string", enumerate([good, *bodies]))
+    assert rows(unwrap_pages(given).where("problem IS NULL"), "page_id", "cert") == [(0, 7)]
+    assert rows(validate_requests(given), "errors") == [("",), *[("body",)] * len(bodies)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}" for number in range(1, 501)]
     for name in ("a.csv", "b.csv"):
@@ -84,7 +126,7 @@ def test_an_odd_field_or_entry_costs_no_other_and_bad_pages_are_named(spark):
     entries = [
         {"data": {"CERT": " 7 ", "INSTNAME": 'É "x"', "ASSET": [1], "DEP": 1.5, "LNLSNET": "NaN", "NPERFV": 2}},
         5,
-        {"data": {"CERT": 8, "ASSET": 2**53 + 1, "TIER1RBC": NAN, "dep": 3}},
+        {"data": {"CERT": 8, "ASSET": 2**53 + 1, "TIER1RBC": "NaN", "dep": 3}},
     ]
     bodies = [json.dumps({"data": entries}, indent=1), json.dumps({"data": entries})[:-1], '{"errors": []}', None]
     pages = frame(spark, "page_id int, body string", enumerate([*bodies, '{"data": []}', '{"data": 3}']))
@@ -120,13 +162,33 @@ def test_a_table_is_replaced_in_full_and_found_by_a_later_session(spark, warehou
 def test_a_relative_root_with_a_space_means_the_same_to_files_and_catalog(spark, tmp_path):
     nearby = Warehouse(spark, os.path.relpath(tmp_path / "my warehouse"), "nearby")
     nearby.replace("raw.ids", spark.range(2))
-    assert spark.read.parquet(str(tmp_path / "my warehouse" / "raw" / "ids")).count() == 2
+    assert read_table_as_stored(spark, str(tmp_path / "my warehouse" / "raw"), "ids").count() == 2
+    assert nearby.replace("raw.ids", spark.range(3)).count() == 3
 
 
 def test_a_wrong_row_count_fails_the_write(spark, warehouse):
     assert warehouse.replace_checked("raw.things", frame(spark, "id int", [])).count() == 0
     with pytest.raises(RowCountError):
         warehouse.replace_checked("raw.things", spark.range(3), expected_rows=2)
+    assert warehouse.read("raw.things").count() == 0
+
+
+def test_a_write_that_fails_half_way_leaves_the_old_table_and_no_row_of_its_own(spark, warehouse):
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('disk full')) AS id")
+    for visible in ([], [(-1,)]):
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.replace("raw.ids", failing)
+        assert (rows(warehouse.read("raw.ids")) if warehouse.exists("raw.ids") else []) == visible
+        assert rows(warehouse.replace("raw.ids", spark.range(-1, 0))) == [(-1,)]
+
+
+def test_a_job_retains_its_latest_releases_and_leaves_those_of_other_runs(spark, tmp_path):
+    Releases(spark, str(tmp_path)).publish_table("ids", spark.range(1))
+    releases = Releases(spark, str(tmp_path), keep=2)
+    for size in range(2, 6):
+        releases.publish_table("ids", spark.range(size))
+    assert releases.superseded() == [f"{tmp_path}/000001", f"{tmp_path}/000004"]
+    assert releases.read("ids").count() == 5
 
 
 def test_table_names_cannot_leave_the_warehouse(warehouse):
