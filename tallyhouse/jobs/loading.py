@@ -81,7 +81,7 @@ def load_transactions(
     read = partial(read_csv, warehouse.spark, infer_others=infer_types, multiline=multiline)
     transactions = read(transaction_files, schemas.CARD_TRANSACTIONS, required=[identity.KEY, "isfraud"])
     devices = read(identity_files, schemas.TXN_IDENTITY, required=[identity.KEY])
-    stored = warehouse.replace_checked(TRANSACTIONS, identity.enrich_identity(transactions, devices))
+    stored = warehouse.replace_checked(TRANSACTIONS, identity.enrich_identity(transactions, devices, read_once=True))
     log.info("Fraud rate of the stored transactions: %s%%", profiling.raw_fraud_rate(stored).first()[0])
     return stored
 

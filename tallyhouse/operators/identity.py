@@ -13,9 +13,12 @@ from tallyhouse.sources import schemas
 KEY = "transactionid"
 
 
-def enrich_identity(transactions: DataFrame, identity: DataFrame) -> DataFrame:
-    """Every transaction with each of its identity rows, or once without any. Ids repeated on both sides multiply."""
-    return skew_safe_join(transactions, identity, [KEY], "left")
+def enrich_identity(transactions: DataFrame, identity: DataFrame, *, read_once: bool = False) -> DataFrame:
+    """Every transaction with each of its identity rows, or once without any. Ids repeated on both sides multiply.
+
+    Set `read_once` for transactions that cost more to read again than to store, such as those parsed from text.
+    """
+    return skew_safe_join(transactions, identity, [KEY], "left", costly_left=read_once)
 
 
 def enrich_identity_guarded(

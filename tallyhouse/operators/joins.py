@@ -8,19 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize_measured, shuffle_partitions
+from tallyhouse.session import materialize, materialize_measured, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALTS = ("_left_salt", "_right_salt")
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, costly_left: bool = False
+) -> DataFrame:
     """The same rows as `left.join(right, keys, how)`, for inner, left, semi and anti joins.
 
     The right side is computed once and measured. If it fits `spark.sql.autoBroadcastJoinThreshold` it is broadcast,
     and the left side is not shuffled at all. Otherwise the keys of both sides are counted, and each key whose input
-    or output would overload a task is spread over as many tasks as its share calls for.
+    or output would overload a task is spread over as many tasks as its share calls for. That reads the left side twice,
+    so a `costly_left` is then stored first.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}")
@@ -33,7 +36,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     right, is_small = measure_for_broadcast(right)
     if is_small:
         return left.join(F.broadcast(right), keys, how)
-    return _salted_join(left, right, keys, how)
+    return _salted_join(materialize(left) if costly_left else left, right, keys, how)
 
 
 def measure_for_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:

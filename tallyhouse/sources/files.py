@@ -28,6 +28,12 @@ def require(spark: SparkSession, path: str, what: str = "Input") -> None:
         raise MissingInputError(f"{what} not found: {path}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
