@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.perfect_hash import PerfectHash
-from tallyhouse.llm.pretokens import ID_TYPE, RecentEncodings, encode_texts
+from tallyhouse.llm.pretokens import ENCODING_BLOCK_BYTES, ID_TYPE, RecentEncodings, encode_texts
 from tallyhouse.llm.texts import text_or_empty, with_kernel
 from tallyhouse.sources import files
 
@@ -66,43 +66,9 @@ class Vocabulary:
         ids[misses] = np.fromiter(map(self._merged.__getitem__, pieces[misses]), object, len(misses))
         return ids
 
-    def _merge(self, piece: bytes) -> bytes:
-        """Join the neighbours of lowest rank, leftmost first, until none can be joined.
-
-        A part is known by its first byte. Heap entries are never removed; one that no longer agrees with
-        `pair_rank` is skipped when it comes up.
-        """
-        size, rank_of = len(piece), self.ranks.get
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        pair_rank = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
-        heap = [rank * size + at for at, rank in enumerate(pair_rank) if rank is not None]
-        heapify(heap)
-        while heap:
-            rank, left = divmod(heappop(heap), size)
-            if pair_rank[left] != rank:
-                continue
-            right = following[left]
-            end = following[left] = following[right]
-            preceding[end] = left
-            pair_rank[right] = None
-            rank = pair_rank[left] = rank_of(piece[left : following[end]]) if end < size else None
-            if rank is not None:
-                heappush(heap, rank * size + left)
-            if left:
-                before = preceding[left]
-                rank = pair_rank[before] = rank_of(piece[before:end])
-                if rank is not None:
-                    heappush(heap, rank * size + before)
-
-        ids, at = [], 0
-        while at < size:
-            ids.append(rank_of(piece[at : following[at]]))
-            at = following[at]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     @cached_property
     def _merged(self) -> RecentEncodings:
-        return RecentEncodings(self._merge)
+        return RecentEncodings(partial(_merge, self.ranks))
 
     @cached_property
     def _tokens_by_id(self) -> pa.Array:
@@ -122,9 +88,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def kernel(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         packed_ids = shared.value.encode(texts)
-        return packed_ids, np.diff(arrays.unpack(packed_ids, ID_TYPE)[1])
+        return packed_ids, _id_counts(packed_ids)
 
-    return with_kernel(docs, text_or_empty(), kernel, "token_ids binary, n_tokens long")
+    schema = "token_ids binary, n_tokens long"
+    return with_kernel(docs, text_or_empty(), kernel, schema, block_bytes=ENCODING_BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -137,3 +104,54 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     packed_ids = F.coalesce("token_ids", F.lit(b""))
     whole_ids = F.substring(packed_ids, 1, F.length(packed_ids) - F.length(packed_ids) % ID_TYPE.itemsize)
     return with_kernel(encoded, whole_ids, lambda ids: [shared.value.decode(ids)], "decoded binary")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The columns of `decode(encode(docs))`, from one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def kernel(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+        packed_ids = shared.value.encode(texts)
+        return packed_ids, _id_counts(packed_ids), shared.value.decode(packed_ids)
+
+    schema = "token_ids binary, n_tokens long, decoded binary"
+    return with_kernel(docs, text_or_empty(), kernel, schema, block_bytes=ENCODING_BLOCK_BYTES)
+
+
+def _id_counts(packed_ids: pa.Array) -> np.ndarray:
+    return np.diff(arrays.unpack(packed_ids, ID_TYPE)[1])
+
+
+def _merge(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
+    """Join the neighbours of lowest rank, leftmost first, until none can be joined.
+
+    A part is known by its first byte. Heap entries are never removed; one that no longer agrees with
+    `pair_rank` is skipped when it comes up.
+    """
+    size, rank_of = len(piece), ranks.get
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    pair_rank = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
+    heap = [rank * size + at for at, rank in enumerate(pair_rank) if rank is not None]
+    heapify(heap)
+    while heap:
+        rank, left = divmod(heappop(heap), size)
+        if pair_rank[left] != rank:
+            continue
+        right = following[left]
+        end = following[left] = following[right]
+        preceding[end] = left
+        pair_rank[right] = None
+        rank = pair_rank[left] = rank_of(piece[left : following[end]]) if end < size else None
+        if rank is not None:
+            heappush(heap, rank * size + left)
+        if left:
+            before = preceding[left]
+            rank = pair_rank[before] = rank_of(piece[before:end])
+            if rank is not None:
+                heappush(heap, rank * size + before)
+
+    ids, at = [], 0
+    while at < size:
+        ids.append(rank_of(piece[at : following[at]]))
+        at = following[at]
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -9,16 +9,17 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.pretokens import ID_TYPE, RecentEncodings, encode_texts
+from tallyhouse.llm.pretokens import ENCODING_BLOCK_BYTES, ID_TYPE, RecentEncodings, encode_texts
 from tallyhouse.llm.texts import columns_except, text_or_empty, with_kernel
 from tallyhouse.session import materialize_measured, ship_library
 from tallyhouse.sources import files
@@ -63,13 +64,9 @@ class DocumentTokenizer:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
 
-    def _encode_pretoken(self, piece: bytes) -> bytes:
-        ids = [token.id for token in self._tokenizer.model.tokenize(piece.decode("latin-1").translate(_HIDDEN_BYTES))]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     @cached_property
     def _recent(self) -> RecentEncodings:
-        return RecentEncodings(self._encode_pretoken)
+        return RecentEncodings(partial(_encode_pretoken, self._tokenizer.model))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -136,7 +133,8 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = 20
         pieces = arrays.pack(np.insert(ids, offsets[1:], end_id), arrays.offsets_of(lengths))
         return arrays.as_lists(pieces, piece_offsets), first_length + 1
 
-    cut = with_kernel(docs.select("doc_id", "text"), text_or_empty(), kernel, "pieces array<binary>, first_length long")
+    schema = "pieces array<binary>, first_length long"
+    cut = with_kernel(docs.select("doc_id", "text"), text_or_empty(), kernel, schema, block_bytes=ENCODING_BLOCK_BYTES)
     start = F.col("first_length") + (F.col("piece").cast("long") - 1) * capacity
     return cut.select("doc_id", "first_length", F.posexplode("pieces").alias("piece", "token_ids")).select(
         "doc_id",
@@ -205,3 +203,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             F.col("pieces.offset").alias("offsets"),
         )
     )
+
+
+def _encode_pretoken(model: Model, piece: bytes) -> bytes:
+    ids = [token.id for token in model.tokenize(piece.decode("latin-1").translate(_HIDDEN_BYTES))]
+    return struct.pack(f"<{len(ids)}I", *ids)

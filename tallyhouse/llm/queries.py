@@ -61,8 +61,7 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(spark, _tokenizer_path(tokenizer_dir, ENCODING_RANKS))
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary).select("doc_id", "n_tokens", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

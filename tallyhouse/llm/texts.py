@@ -43,19 +43,24 @@ def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFr
     return rows.select(*columns_except(rows, names), F.inline(F.array(record)))
 
 
-def with_kernel(rows: DataFrame, column: Column, kernel: Kernel, schema: str, *further: Column) -> DataFrame:
+def with_kernel(
+    rows: DataFrame, column: Column, kernel: Kernel, schema: str, *further: Column, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes row for row from blocks of a text or binary column.
 
-    The kernel gets the same rows of any `further` columns as further arguments.
+    The kernel gets the same rows of any `further` columns as further arguments. Each block's result leaves at once.
     """
     ship_library(rows.sparkSession)
     struct, fields = StructType.fromDDL(schema), arrow_schema(schema)
+    is_alone = not further
 
-    def on_batch(*inputs: pa.Array) -> pa.Array:
-        results = (kernel(*(values[start:end] for values in inputs)) for start, end in _block_bounds(inputs[0]))
-        return pa.concat_arrays([record_batch(result, fields).to_struct_array() for result in results])
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            inputs = (batch,) if is_alone else batch
+            for start, end in _block_bounds(inputs[0], block_bytes):
+                yield record_batch(kernel(*(values[start:end] for values in inputs)), fields).to_struct_array()
 
-    return with_fields(rows, F.arrow_udf(on_batch, struct)(column, *further), struct.names)
+    return with_fields(rows, F.arrow_udf(on_batches, struct)(column, *further), struct.names)
 
 
 def gather(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -65,7 +70,7 @@ def gather(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in _block_bounds(batch["text"]):
+            for start, end in _block_bounds(batch["text"], BLOCK_BYTES):
                 yield record_batch(kernel(batch[start:end]), fields)
 
     return rows.mapInArrow(on_batches, schema)
@@ -113,7 +118,7 @@ class Words:
         return arrays.sums(per_distinct.take(self.codes), self.offsets)
 
 
-def _block_bounds(values: pa.Array) -> Iterable[tuple[int, int]]:
+def _block_bounds(values: pa.Array, block_bytes: int) -> Iterable[tuple[int, int]]:
     offsets = arrays.offsets_of(pc.binary_length(values).to_numpy())
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // BLOCK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // block_bytes)) + 1
     return pairwise([0, *cuts.tolist(), len(values)])
