@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.perfect_hash import PerfectHash
 from tallyhouse.llm.pretokens import ENCODING_BLOCK_BYTES, ID_TYPE, RecentEncodings, encode_texts
-from tallyhouse.llm.texts import text_or_empty, with_kernel
+from tallyhouse.llm.texts import with_kernel
 from tallyhouse.sources import files
 
 # A vocabulary is broadcast, so its ids must be below this.

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import text_or_empty, with_kernel
+from tallyhouse.llm.columns import text_or_empty
+from tallyhouse.llm.texts import with_kernel
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import materialize_measured
 

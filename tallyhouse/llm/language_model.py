@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.gru import END, Gru, Shape
-from tallyhouse.llm.texts import Words, gather, text_or_empty, with_kernel
+from tallyhouse.llm.texts import Words, gather, with_kernel
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.session import materialize
 

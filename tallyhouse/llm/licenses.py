@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import text_or_empty, with_fields
+from tallyhouse.llm.columns import text_or_empty, with_fields
 
 # A sentence can be known only if it has one of these words. Texts without any are not split at all.
 _LEGAL_WORDS = (

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.components import connected_components, with_component
 from tallyhouse.llm.lsh_forest import Forest
-from tallyhouse.llm.texts import Words, text_or_empty, with_kernel
+from tallyhouse.llm.texts import Words, with_kernel
 from tallyhouse.operators.bloom import KeyFilter
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import top_per_group

@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.columns import columns_except, text_or_empty
 from tallyhouse.llm.pretokens import ENCODING_BLOCK_BYTES, ID_TYPE, RecentEncodings, encode_texts
-from tallyhouse.llm.texts import columns_except, text_or_empty, with_kernel
+from tallyhouse.llm.texts import with_kernel
 from tallyhouse.session import materialize_measured, ship_library
 from tallyhouse.sources import files
 

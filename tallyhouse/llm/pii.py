@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import pii_labelers
+from tallyhouse.llm.columns import text_or_empty, with_fields
 from tallyhouse.llm.pii_labelers import CONTEXT_CHARS, KINDS, LABELERS, TRAITS, Kind
-from tallyhouse.llm.texts import text_or_empty, with_fields
 from tallyhouse.llm.weak_supervision import AGAINST, FOR, LabelModel, fit_logistic, probability
 
 CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.texts import Words, columns_except, text_or_empty, with_kernel
+from tallyhouse.llm.columns import columns_except, text_or_empty
+from tallyhouse.llm.texts import Words, with_kernel
 from tallyhouse.llm.weak_supervision import AGAINST, LabelModel, probability, vote
 from tallyhouse.session import materialize
 

@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConfigurationError
 from tallyhouse.llm import bpe, chat, language_model, licenses, line_dedup, near_dedup, packing, pii, quality, search
-from tallyhouse.session import use_all_cores
-from tallyhouse.sources.tables import read_table_as_stored
+from tallyhouse.sources import files
+from tallyhouse.sources.tables import read_table_as_stored, table_path
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
+# A Parquet file up to this size is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 2**27
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table, spread over the cores if it is too small to be split."""
-    return use_all_cores(read_table_as_stored(spark, data_dir, "documents"))
+    """The `documents` table, spread over the cores if it is one file that is too small to be split."""
+    path = table_path(spark, data_dir, "documents")
+    docs = spark.read.parquet(path)
+    is_one_task = len(docs.inputFiles()) == 1 and files.size(spark, path) <= _ROW_GROUP_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_task else docs
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

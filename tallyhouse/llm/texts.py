@@ -1,4 +1,4 @@
-"""What the operators share: how a text is read and split into words, and how a kernel is applied to a column."""
+"""Work on blocks of texts inside tasks: applying a NumPy or Arrow kernel to a column, and splitting into words."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import arrays
+from tallyhouse.llm.columns import with_fields
 from tallyhouse.session import ship_library
 
 # A kernel gets about this many bytes at a time, or one longer value. That bounds its working memory.
@@ -24,25 +25,6 @@ BLOCK_BYTES = 2**22
 Kernel = Callable[..., Sequence[Any]]
 
 
-def text_or_empty(column: str = "text") -> Column:
-    """The text as all operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
-
-
-def columns_except(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
-    """The columns of `rows` that have none of the names, whatever characters their own names hold."""
-    taken = {name.lower() for name in names}
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in taken]
-
-
-def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any with the same names.
-
-    The struct is computed once per row. A plain projection would be copied into every filter that uses it.
-    """
-    return rows.select(*columns_except(rows, names), F.inline(F.array(record)))
-
-
 def with_kernel(
     rows: DataFrame, column: Column, kernel: Kernel, schema: str, *further: Column, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -63,6 +63,7 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, vocabulary, expected_ids):
 
 
 def test_broken_ids_and_bytes_have_a_defined_meaning(spark, vocabulary):
+    # The cut-off ids and the corrupted text are made up for the test.
     letter = struct.pack("<I", vocabulary.ranks[b"a"])
     encoded = frame(spark, "token_ids binary", [(None,), (letter + b"\x01",), (letter + struct.pack("<I", 2**32 - 1),)])
     assert rows(bpe.decode(encoded, vocabulary), "decoded") == [(b"",), (b"a",), ("a�".encode(),)]
