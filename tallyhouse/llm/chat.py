@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.texts import with_kernel
+from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import materialize_measured
 
@@ -46,8 +47,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     )
 
 
-def format_reply_trees(messages: DataFrame, per_tree: int | None = 1, trained_role: str = "assistant") -> DataFrame:
-    """One conversation for each of a tree's `per_tree` best root-to-leaf paths, or for every path if that is None.
+def format_reply_trees(messages: DataFrame, per_tree: int = 1, trained_role: str = "assistant") -> DataFrame:
+    """One conversation for each of a tree's `per_tree` best root-to-leaf paths.
 
     Gives `tree_id`, `branch` (its rank from 1), `leaf_id`, `score`, the `formatted` text and `loss_spans`: the `start`
     and `end` there, in code points, of each text of `trained_role`. Paths rank by their messages' mean score; ties go
@@ -70,10 +71,8 @@ def format_reply_trees(messages: DataFrame, per_tree: int | None = 1, trained_ro
     *jumps, paths = _climb(nodes, measured["replies"])
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).dropna().distinct()
     leaves = paths.where(F.isnull("ancestor_id")).join(answered, _MESSAGE, "left_anti")
-    best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
     scored = leaves.withColumn("score", F.col("total") / F.col("length"))
-    ranked = scored.withColumn("branch", F.row_number().over(best_first))
-    chosen = ranked if per_tree is None else ranked.where(F.col("branch") <= per_tree)
+    chosen = top_per_group(scored, ["tree_id"], [F.desc("score"), F.desc("length"), "message_id"], per_tree, "branch")
     return _render(_unfold(chosen, jumps).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE), trained_role)
 
 
@@ -98,16 +97,17 @@ def _climb(nodes: DataFrame, unfinished: int) -> list[DataFrame]:
     """Follow all messages to their roots by self-joins, doubling the distance each time.
 
     In the k-th table a message has its ancestor 2^k steps up, if any, and the `length` and `total` score of the way
-    there. A round in which no message reaches a root leaves only cycles. Nothing after a join needs its partitioning,
-    which leaves Spark free to split the replies of a much-answered message among tasks.
+    there. A round in which no message reaches a root leaves only cycles. The replies under a much-answered message
+    are salted.
     """
     own_step = {"ancestor_id": F.col("parent_id"), "length": F.lit(1).cast("long"), "total": F.col("score")}
     levels = [nodes.withColumns(own_step).select(*_MESSAGE, *own_step)]
     while unfinished:
         ways = levels[-1]
         above = ways.select("tree_id", F.col("message_id").alias("via"), F.struct(*own_step).alias("above"))
-        # Finished messages meet themselves. A null key would send them all to one task.
-        joined = ways.withColumn("via", F.coalesce("ancestor_id", "message_id")).join(above, ["tree_id", "via"], "left")
+        # Finished messages meet themselves. A null would be the hottest key of all.
+        below = ways.withColumn("via", F.coalesce("ancestor_id", "message_id"))
+        joined = skew_safe_join(below, above, ["tree_id", "via"], "left")
         onward = F.when(F.isnotnull("ancestor_id"), F.col("above"))
         sums = ((F.col(name) + F.zeroifnull(onward[name])).alias(name) for name in ("length", "total"))
         doubled = joined.select(*_MESSAGE, onward["ancestor_id"].alias("ancestor_id"), *sums)

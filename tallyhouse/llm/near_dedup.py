@@ -138,14 +138,19 @@ def _candidates(neighbours: DataFrame) -> DataFrame:
     picks = F.array(F.max_by("other_id", closeness), F.min_by("other_id", closeness), F.min_by("other_id", luck))
     crowded = proposed.where(F.isnotnull("crowd")).groupBy("doc_id").agg(picks.alias("picks"))
     calm = proposed.where(F.isnull("crowd")).select("doc_id", "other_id")
-    return calm.union(crowded.select("doc_id", F.explode("picks")))
+    pairs = calm.union(crowded.select("doc_id", F.explode("picks")))
+    return pairs.select(F.greatest(*pairs.columns), F.least(*pairs.columns))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of `doc_id` and `other_id` whose full sets are similar enough."""
+    """Those pairs of ids whose full sets are similar enough.
+
+    An id with very many partners belongs in the second column. By then its rows carry a set each, so Spark sees their
+    weight and splits them among tasks.
+    """
     ids = "doc_id", "other_id"
-    distinct = pairs.where(F.col("doc_id") != F.col("other_id")).select(F.greatest(*ids), F.least(*ids)).distinct()
-    both = distinct.toDF(*ids).join(sets, "doc_id").join(sets.toDF("other_id", "others"), "other_id")
+    distinct = pairs.toDF(*ids).where(F.col("doc_id") != F.col("other_id")).distinct()
+    both = distinct.join(sets, "doc_id").join(sets.toDF("other_id", "others"), "other_id")
     common = F.size(F.array_intersect("shingles", "others")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("others")
     return both.where((100 + similarity.min_percent) * common >= similarity.min_percent * sizes).select(*ids)
@@ -171,7 +176,7 @@ def _complete(sets: DataFrame, components: DataFrame, similarity: Similarity) ->
 
     within_reach = "size <= host.reach AND host.size <= reach"
     visitors = materialize(skew_safe_join(postings, contacts, ["shingle", "component_id"]).where(within_reach))
-    trials = visitors.select("doc_id", F.col("host.best_id").alias("other_id"))
+    trials = visitors.select("doc_id", "host.best_id")
     components = connected_components(components.union(_confirmed(trials, sets, similarity)))
 
     asking = visitors.select("shingle", "doc_id", "size", "reach", "host.component_id").where("host.members > 1")
@@ -182,7 +187,7 @@ def _complete(sets: DataFrame, components: DataFrame, similarity: Similarity) ->
 
     hosts = postings.select("shingle", "component_id", F.struct("doc_id", "size", "reach").alias("host"))
     meetings = skew_safe_join(hosts, apart, ["shingle", "component_id"]).where(within_reach)
-    remaining = meetings.select("doc_id", F.col("host.doc_id").alias("other_id"))
+    remaining = meetings.select("host.doc_id", "doc_id")
     return connected_components(components.union(_confirmed(remaining, sets, similarity)))
 
 

@@ -17,7 +17,7 @@ def paths_read_back(conversations):
     return [(tree_id, branch, [turn.text for turn in turns]) for tree_id, branch, turns in found]
 
 
-@pytest.mark.parametrize("per_tree", [2, None])
+@pytest.mark.parametrize("per_tree", [2, 100])
 def test_the_best_paths_are_those_of_a_plain_walk(spark, per_tree):
     draw, messages, expected = random.Random(6), [], []
     for tree_id, size in enumerate([1, 2, 8, 30, 60]):
@@ -34,11 +34,17 @@ def test_the_best_paths_are_those_of_a_plain_walk(spark, per_tree):
     assert paths_read_back(chat.format_reply_trees(trees, per_tree)) == expected
 
 
+def test_a_message_with_most_of_the_replies_is_on_the_best_path(spark, as_if_large):
+    ids = ["0 AS tree_id", "id AS message_id", "least(id - 1, 1) AS parent_id"]
+    star = spark.range(5000).selectExpr(*ids, "'user' AS role", "string(id) AS text", "id % 4000 AS score")
+    assert paths_read_back(chat.format_reply_trees(star)) == [(0, 1, ["0", "1", "3999"])]
+
+
 def test_orphans_cycles_and_repeated_messages_have_defined_results(spark):
     links = [(1, 99), (2, 1), (2, 1), (3, 4), (4, 5), (5, 3), (6, 5), (7, 7), (None, 2)]
     messages = [(0, message_id, parent_id, None, str(message_id), NAN) for message_id, parent_id in links]
     trees = frame(spark, MESSAGES, [*messages, (None, 1, None, "user", "lost", None)])
-    assert paths_read_back(chat.format_reply_trees(trees, None)) == [(0, 1, ["1", "2"])]
+    assert paths_read_back(chat.format_reply_trees(trees, 100)) == [(0, 1, ["1", "2"])]
     assert chat.format_reply_trees(trees.limit(0)).count() == 0
 
 
