@@ -60,9 +60,17 @@ class LearningCurve:
 
 
 def boost(features: DataFrame, split: Split, settings: BoostingSettings = BoostingSettings()) -> TreeEnsemble:
-    """Add trees for as long as each one lowers the loss on the validation rows, by however little."""
+    """Add trees for as long as each one lowers the loss on the validation rows, by however little.
+
+    A single unlucky tree can end that before anything has been learnt. So at least `patience` trees are tried, and if
+    the loss stalls among them, the validation AUC decides how many are kept.
+    """
     booster = _booster(settings).setParams(validationIndicatorCol="validates", validationTol=0.0)
-    return _grow(booster, _examples(features, split, settings))
+    grown = _grow(booster, _examples(features, split, settings))
+    least = min(settings.patience, settings.max_rounds)
+    if len(grown.trees) >= least or not _has_auc(split):
+        return grown
+    return boost_until_auc_stalls(features, split, replace(settings, max_rounds=least))[0]
 
 
 def boost_until_auc_stalls(
@@ -74,7 +82,7 @@ def boost_until_auc_stalls(
     those that the best one so far calls for.
     """
     fit_rows = _examples(features, split, settings).where(~F.col("validates"))
-    if not all(stratum.validation_rows for stratum in split.strata):
+    if not _has_auc(split):
         raise ModelError("Too few rows: the validation part lacks a class")
     validation = materialize(features.where(split.is_validation()))
 
@@ -112,6 +120,10 @@ def export_trees(spark: SparkSession, model: GBTClassificationModel, weights: Se
     return TreeEnsemble(FEATURES, trees)
 
 
+def _has_auc(split: Split) -> bool:
+    return all(stratum.validation_rows for stratum in split.strata)
+
+
 def _examples(features: DataFrame, split: Split, settings: BoostingSettings) -> DataFrame:
     """The training rows, stored in id order so that any session, rerun or retried task samples the same ones."""
     if not (split.train_rows(0) and split.train_rows(1)):
