@@ -34,9 +34,10 @@ def test_a_stage_that_crashes_twice_still_gets_through(spark, warehouse, monkeyp
     publish, attempts = Releases.publish, []
 
     def flaky(releases, draft):
-        attempts.append(draft)
-        if len(attempts) < 3:
-            raise OSError("storage is briefly away")
+        if releases == refresh.published_marts(warehouse):
+            attempts.append(draft)
+            if len(attempts) < 3:
+                raise OSError("storage is briefly away")
         publish(releases, draft)
 
     monkeypatch.setattr(Releases, "publish", flaky)
