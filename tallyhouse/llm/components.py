@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.operators.joins import skew_safe_join
-from tallyhouse.session import materialize_measured, ship_library
+from tallyhouse.session import materialize_measured, scratch_folder, ship_library
 
 _STAR_SCHEMA = "doc_id long, component_id long, unsettled boolean"
 
@@ -49,11 +49,17 @@ def with_component(
 
 
 def _jump(stars: DataFrame) -> DataFrame:
-    """Point every link at its target's own smallest target, if that has one."""
+    """Point every link at its target's own smallest target, if that has one.
+
+    The result is a written table. A checkpoint would keep its plan's size estimate, which every round squares.
+    """
     onward = stars.groupBy("doc_id").agg(F.min("component_id")).toDF("component_id", "onward")
-    return skew_safe_join(stars, onward, ["component_id"], "left").select(
+    moved = skew_safe_join(stars, onward, ["component_id"], "left").select(
         "doc_id", F.coalesce("onward", "component_id").alias("component_id"), F.isnotnull("onward").alias("unsettled")
     )
+    folder = scratch_folder(stars.sparkSession, "links")
+    moved.write.parquet(folder)
+    return stars.sparkSession.read.schema(_STAR_SCHEMA).parquet(folder)
 
 
 def _contract(links: pa.Table) -> pa.Table:
