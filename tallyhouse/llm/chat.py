@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.texts import with_kernel
+from tallyhouse.operators.bloom import KeyFilter
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.session import materialize_measured
+from tallyhouse.session import materialize, materialize_measured
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 
@@ -68,9 +69,9 @@ def format_reply_trees(messages: DataFrame, per_tree: int = 1, trained_role: str
     unique = top_per_group(known, _MESSAGE, list(content), 1)
     nodes, measured = materialize_measured(unique, replies=F.count("parent_id"))
 
-    *jumps, paths = _climb(nodes, measured["replies"])
+    paths, jumps = _climb(nodes, measured["replies"])
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).dropna().distinct()
-    leaves = paths.where(F.isnull("ancestor_id")).join(answered, _MESSAGE, "left_anti")
+    leaves = paths.join(answered, _MESSAGE, "left_anti")
     scored = leaves.withColumn("score", F.col("total") / F.col("length"))
     chosen = top_per_group(scored, ["tree_id"], [F.desc("score"), F.desc("length"), "message_id"], per_tree, "branch")
     return _render(_unfold(chosen, jumps).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE), trained_role)
@@ -93,42 +94,46 @@ def read_back(conversations: DataFrame) -> DataFrame:
     return with_kernel(conversations, text_or_empty("formatted"), kernel, schema, F.col("loss_spans"))
 
 
-def _climb(nodes: DataFrame, unfinished: int) -> list[DataFrame]:
+def _climb(nodes: DataFrame, unfinished: int) -> tuple[DataFrame, list[DataFrame]]:
     """Follow all messages to their roots by self-joins, doubling the distance each time.
 
-    In the k-th table a message has its ancestor 2^k steps up, if any, and the `length` and `total` score of the way
-    there. A round in which no message reaches a root leaves only cycles. The replies under a much-answered message
-    are salted.
+    Returns the `length` and `total` score of each message's path, and for each k a table of the ancestors 2^k steps
+    up. A round joins only the messages still under way, with their own trees, so one deep tree does not make the
+    others pay. A round in which no message reaches a root leaves only cycles.
     """
     own_step = {"ancestor_id": F.col("parent_id"), "length": F.lit(1).cast("long"), "total": F.col("score")}
-    levels = [nodes.withColumns(own_step).select(*_MESSAGE, *own_step)]
+    ways = nodes.withColumns(own_step).select(*_MESSAGE, *own_step)
+    paths, jumps = ways.where(F.isnull("ancestor_id")), []
     while unfinished:
-        ways = levels[-1]
-        above = ways.select("tree_id", F.col("message_id").alias("via"), F.struct(*own_step).alias("above"))
-        # Finished messages meet themselves. A null would be the hottest key of all.
-        below = ways.withColumn("via", F.coalesce("ancestor_id", "message_id"))
-        joined = skew_safe_join(below, above, ["tree_id", "via"], "left")
-        onward = F.when(F.isnotnull("ancestor_id"), F.col("above"))
-        sums = ((F.col(name) + F.zeroifnull(onward[name])).alias(name) for name in ("length", "total"))
-        doubled = joined.select(*_MESSAGE, onward["ancestor_id"].alias("ancestor_id"), *sums)
-        level, measured = materialize_measured(doubled, unfinished=F.count("ancestor_id"))
+        under_way = ways.where(F.isnotnull("ancestor_id"))
+        above = KeyFilter.of(under_way, "tree_id", unfinished).suspects(paths).union(under_way)
+        onward = above.select("tree_id", F.col("message_id").alias("ancestor_id"), F.struct(*own_step).alias("onward"))
+        sums = ((F.col(name) + F.zeroifnull(f"onward.{name}")).alias(name) for name in ("length", "total"))
+        joined = skew_safe_join(under_way, onward, ["tree_id", "ancestor_id"], "left")
+        doubled = joined.select(*_MESSAGE, "onward.ancestor_id", *sums)
+        ways, measured = materialize_measured(doubled, unfinished=F.count("ancestor_id"))
         if measured["unfinished"] == unfinished:
             break
-        levels.append(level)
-        unfinished = measured["unfinished"]
-    return levels
+        jumps.append(under_way.select(*_MESSAGE, "ancestor_id"))
+        paths, unfinished = paths.union(ways.where(F.isnull("ancestor_id"))), measured["unfinished"]
+    return paths, jumps
 
 
 def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every message on the path to each leaf, with its `position`. Each join doubles the messages that are known."""
+    """Every message on the path to each leaf, with its `position`.
+
+    Each join doubles the messages that are known. A path takes part from the longest jump that fits in it.
+    """
     path = ["tree_id", "branch", "leaf_id", "score"]
-    members = leaves.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length") - 1})
+    ends = leaves.withColumns({"leaf_id": F.col("message_id"), "position": F.col("length") - 1})
+    ends = materialize(ends.select(*path, "message_id", "position"))
+    members = ends.limit(0)
     for level, jump in reversed(list(enumerate(jumps))):
+        known = members.union(ends.where(F.shiftright("position", level) == 1))
         further = F.struct(F.col("ancestor_id").alias("message_id"), (F.col("position") - 2**level).alias("position"))
-        joined = members.select(*path, "message_id", "position").join(jump.select(*_MESSAGE, "ancestor_id"), _MESSAGE)
-        both = joined.select(*path, F.inline(F.array(F.struct("message_id", "position"), further)))
-        members = both.where(F.col("position") >= 0)
-    return members.select(*path, "message_id", "position")
+        both = F.inline(F.array(F.struct("message_id", "position"), further))
+        members = known.join(jump, _MESSAGE, "left").select(*path, both).where(F.col("position") >= 0)
+    return members.union(ends.where(F.col("position") == 0))
 
 
 def _render(turns: DataFrame, trained_role: str) -> DataFrame:
