@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.perfect_hash import PerfectHash
-from tallyhouse.llm.pretokens import ENCODING_BLOCK_BYTES, ID_TYPE, RecentEncodings, encode_texts
+from tallyhouse.llm.pretokens import ID_TYPE, RecentEncodings, encode_texts
 from tallyhouse.llm.texts import with_kernel
 from tallyhouse.sources import files
 
@@ -91,8 +91,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         packed_ids = shared.value.encode(texts)
         return packed_ids, _id_counts(packed_ids)
 
-    schema = "token_ids binary, n_tokens long"
-    return with_kernel(docs, text_or_empty(), kernel, schema, block_bytes=ENCODING_BLOCK_BYTES)
+    return with_kernel(docs, text_or_empty(), kernel, "token_ids binary, n_tokens long")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -115,8 +114,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         packed_ids = shared.value.encode(texts)
         return packed_ids, _id_counts(packed_ids), shared.value.decode(packed_ids)
 
-    schema = "token_ids binary, n_tokens long, decoded binary"
-    return with_kernel(docs, text_or_empty(), kernel, schema, block_bytes=ENCODING_BLOCK_BYTES)
+    return with_kernel(docs, text_or_empty(), kernel, "token_ids binary, n_tokens long, decoded binary")
 
 
 def _id_counts(packed_ids: pa.Array) -> np.ndarray:

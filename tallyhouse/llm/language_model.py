@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.gru import END, Gru, Shape
-from tallyhouse.llm.texts import Words, gather, with_kernel
+from tallyhouse.llm.texts import BATCH_BYTES, Words, gather, with_kernel
 from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.session import materialize
 
@@ -120,7 +120,8 @@ def score_documents(
     def network_scores(symbols: pa.Array) -> list[np.ndarray]:
         return [Gru(settings.shape, weights).log_likelihoods(*arrays.unpack(symbols, _SYMBOL)) / math.log(10)]
 
-    scored = with_kernel(encoded.drop("unlisted"), F.col("symbols"), network_scores, "network double").drop("symbols")
+    # A block takes as many steps as its longest document has tokens, so large blocks are cheaper here.
+    scored = with_kernel(encoded, F.col("symbols"), network_scores, "network double", block_bytes=BATCH_BYTES)
     rare_words = skew_safe_join(encoded.select("serial", F.explode("unlisted").alias("word")), rare_counts, ["word"])
     rare = rare_words.groupBy("serial").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")

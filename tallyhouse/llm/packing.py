@@ -20,9 +20,9 @@ from tokenizers.models import Model
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.columns import columns_except, text_or_empty
-from tallyhouse.llm.pretokens import ENCODING_BLOCK_BYTES, ID_TYPE, RecentEncodings, encode_texts
-from tallyhouse.llm.texts import with_kernel
-from tallyhouse.session import materialize_measured, ship_library
+from tallyhouse.llm.pretokens import ID_TYPE, RecentEncodings, encode_texts
+from tallyhouse.llm.texts import prepare_workers, with_kernel
+from tallyhouse.session import materialize_measured
 from tallyhouse.sources import files
 
 # A tokenizer's definition is broadcast, so it may have at most this many characters.
@@ -134,8 +134,7 @@ def cut_pieces(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = 20
         pieces = arrays.pack(np.insert(ids, offsets[1:], end_id), arrays.offsets_of(lengths))
         return arrays.as_lists(pieces, piece_offsets), first_length + 1
 
-    schema = "pieces array<binary>, first_length long"
-    cut = with_kernel(docs.select("doc_id", "text"), text_or_empty(), kernel, schema, block_bytes=ENCODING_BLOCK_BYTES)
+    cut = with_kernel(docs.select("doc_id", "text"), text_or_empty(), kernel, "pieces array<binary>, first_length long")
     start = F.col("first_length") + (F.col("piece").cast("long") - 1) * capacity
     return cut.select("doc_id", "first_length", F.posexplode("pieces").alias("piece", "token_ids")).select(
         "doc_id",
@@ -184,7 +183,7 @@ def place_pieces(
                 offsets.append(offset)
             yield pa.record_batch([*batch.columns[:-2], sequence_ids, offsets], schema=batch.schema)
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     in_shards = dealt.repartition(4 * shards, "sequence_id")
     return in_shards.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece").mapInArrow(
         pack, dealt.schema

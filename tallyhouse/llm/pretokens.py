@@ -20,9 +20,6 @@ from tallyhouse.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
 
-# Encoding needs about 25 times the memory of its input, so it takes smaller blocks than other kernels.
-ENCODING_BLOCK_BYTES = 2**20
-
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The code points with Unicode's White_Space property.
@@ -35,7 +32,7 @@ class RecentEncodings(dict):
     `encode` must not refer back to the owner. Such a cycle would keep this memory alive in a worker after its job.
     """
 
-    def __init__(self, encode: Callable[[bytes], bytes], capacity: int = 400_000, longest: int = 32) -> None:
+    def __init__(self, encode: Callable[[bytes], bytes], capacity: int = 340_000, longest: int = 32) -> None:
         super().__init__()
         self.encode, self.capacity, self.longest = encode, capacity, longest
         self.older: dict[bytes, bytes] = {}

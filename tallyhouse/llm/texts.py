@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,7 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,11 +21,25 @@ from tallyhouse.llm.columns import with_fields
 from tallyhouse.session import ship_library
 
 # A kernel gets about this many bytes at a time, or one longer value. That bounds its working memory.
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**20
+
+# About how many bytes an executor sends to its Python worker at a time.
+BATCH_BYTES = 2**22
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[..., Sequence[Any]]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep the batches that go to Python to `BATCH_BYTES`, unless the session sets their size.
+
+    Spark's default of 10,000 rows is tens of megabytes of text, which both the executor and its worker then hold.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, BATCH_BYTES)
+
+
 def with_kernel(
     rows: DataFrame, column: Column, kernel: Kernel, schema: str, *further: Column, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -32,11 +47,12 @@ def with_kernel(
 
     The kernel gets the same rows of any `further` columns as further arguments. Each block's result leaves at once.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct, fields = StructType.fromDDL(schema), arrow_schema(schema)
     is_alone = not further
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _free_leftovers()
         for batch in batches:
             inputs = (batch,) if is_alone else batch
             for start, end in _block_bounds(inputs[0], block_bytes):
@@ -47,10 +63,11 @@ def with_kernel(
 
 def gather(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """The rows of `schema`, however many, that `kernel` makes of blocks of rows, given as batches with a `text`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _free_leftovers()
         for batch in batches:
             for start, end in _block_bounds(batch["text"], BLOCK_BYTES):
                 yield record_batch(kernel(batch[start:end]), fields)
@@ -100,6 +117,12 @@ class Words:
         return arrays.sums(per_distinct.take(self.codes), self.offsets)
 
 
+def _free_leftovers() -> None:
+    """Workers are reused. Kernels make too few objects to set off a collection of what earlier tasks left behind."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def _block_bounds(values: pa.Array, block_bytes: int) -> Iterable[tuple[int, int]]:
     offsets = arrays.offsets_of(pc.binary_length(values).to_numpy())
     cuts = np.flatnonzero(np.diff(offsets[:-1] // block_bytes)) + 1
