@@ -13,6 +13,9 @@ from tallyhouse.session import materialize, report_frame
 
 SOURCES = ("history", "served")
 
+# The days after a request at which the completeness of its labels is measured.
+LABEL_HORIZONS = (7, 30, 90)
+
 
 def deciding_report() -> Column:
     """Aggregate over outcome reports: the latest one that found a fraud or an honest payment, if there is one."""
@@ -45,6 +48,45 @@ def decision_outcomes(transactions: DataFrame, served: DataFrame, outcomes: Data
     return filled.withColumns({f"{name}_share_pct": share(f"{name}_count") for name in classes})
 
 
+def outcome_delay(served: DataFrame, outcomes: DataFrame, model: FraudModel) -> DataFrame:
+    """For each risk band with requests, how long their deciding reports took, and how soon their frauds were known.
+
+    Figures on requests younger than that understate fraud. Delays are in calendar days, and a report dated before its
+    request has none. A mean or share of nothing is null.
+    """
+    reports = outcomes.groupBy("request_id").agg(deciding_report().alias("report"))
+    scored = model.score(served, keep=["request_id", "received_at"]).join(reports, "request_id", "left")
+    days = F.datediff(F.col("report.reported_at").cast("date"), F.col("received_at").cast("date"))
+    delay, is_fraud = F.when(days < 0, 0).otherwise(days), F.col("report")[LABEL] == 1
+
+    def known_within(horizon: int) -> Column:
+        return F.try_divide(100.0 * F.count_if(is_fraud & (delay <= horizon)), F.count_if(is_fraud))
+
+    return scored.groupBy(bands.probability_band("fraud_probability").alias("risk_band")).agg(
+        F.count("*").alias("requests"),
+        F.count("report").alias("decided_count"),
+        F.count_if(is_fraud).alias("fraud_count"),
+        F.avg(delay).alias("avg_delay_days"),
+        *(known_within(horizon).alias(f"frauds_within_{horizon}d_pct") for horizon in LABEL_HORIZONS),
+    )
+
+
+def score_calibration(transactions: DataFrame, model: FraudModel, bins: int = 10) -> DataFrame:
+    """The predicted and the observed fraud rate in each of `bins` equal ranges of the probability, numbered from 1.
+
+    The risk bands read the score as a probability, which it is not if training weighted the frauds. Only transactions
+    labelled 0 or 1 count, repeats included. A range holds its lower end, the last also 1, and an empty one has no row.
+    """
+    scored = model.score(transactions.where(F.col(LABEL).isin(0, 1)), keep=[LABEL])
+    bin_no = F.least(F.floor(F.col("fraud_probability") * bins) + 1, F.lit(bins)).cast("int")
+    return scored.groupBy(bin_no.alias("bin_no")).agg(
+        F.count("*").alias("total_transactions"),
+        F.sum(LABEL).alias("fraud_count"),
+        (100 * F.avg("fraud_probability")).alias("predicted_rate_pct"),
+        (100 * F.avg(LABEL)).alias("observed_rate_pct"),
+    )
+
+
 def feature_drift(transactions: DataFrame, served: DataFrame, model: FraudModel) -> DataFrame:
     """For each feature and the log-odds: both sources' known and missing values, and their exact `ks_distance`.
 

@@ -88,6 +88,18 @@ def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.decision_outcomes(_transactions(spark, data_dir), served, outcomes, model)
 
 
+def outcome_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long served requests wait for their deciding report, and how soon their frauds are known, by risk band."""
+    model, outcomes = _model(spark, data_dir), read_table(spark, data_dir, "request_outcomes")
+    return monitoring.outcome_delay(_valid_requests(spark, data_dir), outcomes, model)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted beside the observed fraud rate, for each tenth of the range of probabilities."""
+    model = _model(spark, data_dir)
+    return monitoring.score_calibration(_transactions(spark, data_dir), model)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far served requests have drifted from the history, in each feature and in the score."""
     model = _model(spark, data_dir)

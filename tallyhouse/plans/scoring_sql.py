@@ -146,6 +146,27 @@ SELECT source, risk_band, recommendation, {rows_where("label = 1")} AS fraud_cou
 FROM (SELECT *, {_DECISION} FROM payments) GROUP BY source, risk_band, recommendation
 """
 
+OUTCOME_DELAY = f"""
+SELECT risk_band, count(*) AS requests, count(isfraud) AS decided_count, {rows_where("isfraud = 1")} AS fraud_count,
+    avg(if(days < 0, 0, days)) AS avg_delay_days,
+    100 * {rows_where("isfraud = 1 AND days <= 7")} / NULLIF(fraud_count, 0) AS frauds_within_7d_pct,
+    100 * {rows_where("isfraud = 1 AND days <= 30")} / NULLIF(fraud_count, 0) AS frauds_within_30d_pct,
+    100 * {rows_where("isfraud = 1 AND days <= 90")} / NULLIF(fraud_count, 0) AS frauds_within_90d_pct
+FROM (
+    SELECT isfraud, date_diff('day', received_at, reported_at) AS days, {_DECISION}
+    FROM ({_scored(_VALID_REQUESTS)})
+    JOIN (SELECT DISTINCT request_id, received_at FROM score_requests) USING (request_id)
+    LEFT JOIN ({DECIDING_REPORTS}) USING (request_id))
+GROUP BY risk_band
+"""
+
+SCORE_CALIBRATION = f"""
+SELECT CAST(least(floor(10 * p) + 1, 10) AS INTEGER) AS bin_no, count(*) AS total_transactions,
+    {rows_where("isfraud = 1")} AS fraud_count, 100 * avg(p) AS predicted_rate_pct,
+    100 * avg(isfraud) AS observed_rate_pct
+FROM ({SCORED_TRANSACTIONS}) WHERE isfraud IN (0, 1) GROUP BY bin_no
+"""
+
 FEATURE_DRIFT = f"""
 WITH cells AS (
     SELECT source = 'history' AS old, unnest({[*_FEATURES, "log_odds"]}) AS feature, unnest(features || [m]) AS value

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import bands
 from tallyhouse.ml import monitoring
@@ -55,6 +56,26 @@ def test_each_payment_counts_in_one_band_with_its_deciding_report(spark, model):
     ]
 
 
+def test_a_fraud_is_known_from_the_day_of_its_deciding_report(spark, model):
+    sent = served(spark, {1: 200, 2: 200, 3: 200, 4: 20})
+    received = sent.withColumn("received_at", F.expr("TIMESTAMP_NTZ '2020-01-03 23:00:00'"))
+    outcomes = reports(spark, [(1, 1, 4, 0), (2, 1, 11, 1), (2, 1, 11, 1), (3, 2, 10, 1), (4, 3, 1, 0), (5, 4, 9, 2)])
+    assert rows(monitoring.outcome_delay(received, outcomes, model)) == [
+        ("Critical", 3, 3, 2, 5.0, 50.0, 100.0, 100.0),
+        ("Low", 1, 0, 0, None, None, None, None),
+    ]
+
+
+def test_calibration_sets_predicted_beside_observed_rates(spark, model):
+    history = [(500.0, 1), (500.0, 0), (500.0, 2), (10.0, 1), (10.0, 0), (10.0, 0), (None, 0), (10.0, None)]
+    transactions = raw(spark, "card_transactions", [{"transactionamt": a, "isfraud": label} for a, label in history])
+    assert rows(monitoring.score_calibration(transactions, model)) == [
+        (1, 4, 1, pytest.approx(0.669285), 25.0),
+        (10, 2, 1, pytest.approx(99.330715), 50.0),
+    ]
+    assert monitoring.score_calibration(transactions.limit(0), model).count() == 0
+
+
 def test_drift_is_the_largest_gap_between_the_shares_of_known_values(spark, model, as_if_large):
     history = raw(spark, "card_transactions", [{"transactionamt": amount} for amount in (1.0, 2.0, 2.0, 300.0, None)])
     drift = {row[0]: row[1:] for row in rows(monitoring.feature_drift(history, served(spark, {1: 2, 2: 400}), model))}
