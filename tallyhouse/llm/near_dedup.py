@@ -5,6 +5,8 @@
 3. In a crowded region a document meets only a few neighbours. Where such a region still holds several components, an
    exact prefix filter finds any link between them. Documents that are already connected are never compared, so a
    group of a million copies costs about as much as a million pairs.
+4. Variants of one text that just fail to link would all meet in that filter, at the shingles of the original. They are
+   filtered by their deviations from it instead, which few of them share.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from tallyhouse.operators.joins import skew_safe_join
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import materialize, materialize_measured
 
+# A shingle at which more components than this could each start a link is contested. This changes only the work.
+_MAX_ANCHORS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -169,7 +174,7 @@ def _complete(sets: DataFrame, components: DataFrame, similarity: Similarity) ->
     Postings are first summed up by shingle and component, so that whole components are ruled out at once. Of two that
     may touch, the smaller meets the larger one's most promising member, and only if that fails all the others.
     """
-    postings = materialize(with_component(_prefix_postings(sets, similarity), components))
+    postings = _postings(sets, components, similarity)
     contacts, measured = materialize_measured(_possible_contacts(postings), contacts=F.count("*"))
     if not measured["contacts"]:
         return components
@@ -191,27 +196,76 @@ def _complete(sets: DataFrame, components: DataFrame, similarity: Similarity) ->
     return connected_components(components.union(_confirmed(remaining, sets, similarity)))
 
 
+def _postings(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows such that any two linked documents post one same `shingle`, with each `size` within the other's `reach`.
+
+    Documents that are connected by contested shingles form a family, and post their deviations in place of those.
+    """
+    plain = materialize(with_component(_prefix_postings(sets, similarity), components))
+    anchors = F.count_distinct(F.when(F.col("reach") >= F.col("size"), F.col("component_id")))
+    by_shingle = plain.groupBy("shingle").agg(F.min("doc_id").alias("first_id"), anchors.alias("anchors"))
+    contested, measured = materialize_measured(by_shingle.where(F.col("anchors") > _MAX_ANCHORS), shingles=F.count("*"))
+    if not measured["shingles"]:
+        return plain
+
+    marked = skew_safe_join(plain, contested.drop("anchors"), ["shingle"], "left")
+    rivals = marked.where(F.isnotnull("first_id")).select("doc_id", "first_id")
+    families = with_component(sets.join(rivals, "doc_id", "left_semi"), connected_components(rivals), name="family")
+    deviations = with_component(_deviation_postings(materialize(families), similarity), components)
+    return materialize(marked.where(F.isnull("first_id")).drop("first_id").unionByName(deviations))
+
+
 def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that could be a document's rarest one in common with a partner (Xiao and others, WWW 2008).
 
     Only that shingle and the commoner ones can then be shared, which limits the partner's size to `reach`. A passage
     that many documents quote comes last in this order, so it is posted only for documents that hold little else.
     """
-    held = sets.select(
-        "doc_id",
-        F.hash("shingles").alias("version"),
-        F.size("shingles").cast("long").alias("size"),
-        "shingles",
-    ).select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
-    repeated = held.groupBy("shingle").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
-    overlap = F.row_number().over(commonest_first).cast("long")
-    ranked = skew_safe_join(held, repeated, ["shingle"]).withColumn("overlap", overlap)
+    ranked = _ranked_shingles(sets.withColumn("size", F.size("shingles").cast("long")))
     reach = F.floor(F.col("overlap") * (100 + similarity.min_percent) / similarity.min_percent) - F.col("size")
     in_prefix = 100 * F.col("overlap") >= similarity.min_percent * F.col("size")
     return ranked.where(in_prefix).select("shingle", "doc_id", "size", reach.alias("reach"))
 
 
+def _deviation_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Postings of the shingles that a set adds to, or lacks from, the centre: what most of its `family` hold.
+
+    Two sets differ in exactly as many shingles as their deviations do. Here `size` is by how much a set's deviations
+    exceed its part of the difference that a link allows, and only shared deviations can make up for the two sizes.
+    Every set also posts the family itself, where those meet that are close enough to the centre to need none.
+    """
+    members = sets.groupBy("family").agg(F.count("*").alias("members"))
+    holders = sets.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").count()
+    usual = skew_safe_join(holders, members, ["family"]).where(2 * F.col("count") > F.col("members"))
+    # A centre has fewer than twice the shingles of its family's average set.
+    centres = usual.groupBy("family").agg(F.collect_list("shingle").alias("centre"))
+
+    centre = F.coalesce("centre", F.array())
+    deviations = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
+    weight, allowance = (F.lit(100 + sign * similarity.min_percent).cast("long") for sign in (1, -1))
+    deviating = materialize(
+        skew_safe_join(sets, centres, ["family"], "left").select(
+            "doc_id",
+            "family",
+            (weight * F.size(deviations) - allowance * F.size("shingles")).alias("size"),
+            F.transform(deviations, lambda shingle: F.xxhash64("family", shingle)).alias("shingles"),
+        )
+    )
+    sharing_none = deviating.select(F.xxhash64("family").alias("shingle"), "doc_id", "size", F.lit(0).alias("overlap"))
+    ranked = _ranked_shingles(deviating).unionByName(sharing_none)
+    return ranked.select("shingle", "doc_id", "size", (2 * weight * F.col("overlap") - F.col("size")).alias("reach"))
+
+
+def _ranked_shingles(sets: DataFrame) -> DataFrame:
+    """Each `shingle` that a set does not hold alone, and the most `overlap` with a set that shares no rarer one."""
+    versions = sets.withColumn("version", F.hash("shingles"))
+    held = versions.select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
+    repeated = held.groupBy("shingle").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
+    overlap = F.row_number().over(commonest_first).cast("long")
+    return skew_safe_join(held, repeated, ["shingle"]).select("shingle", "doc_id", "size", overlap.alias("overlap"))
+
+
 def _possible_contacts(postings: DataFrame) -> DataFrame:
     """By `shingle` and `component_id`, each larger component that it may have a link to, summed up as `host`."""
     slack = F.col("reach") - F.col("size")
@@ -224,10 +278,11 @@ def _possible_contacts(postings: DataFrame) -> DataFrame:
         F.max(F.struct(slack, "doc_id"))["doc_id"].alias("best_id"),
     )
     cells = postings.groupBy("shingle", "component_id").agg(summary.alias("cell")).drop("component_id")
-    # The smaller set of a link reaches at least its own size.
+    # The smaller set of a link reaches at least its own size. Two such anchors need to meet only once.
     anchors = cells.where("cell.slack >= 0").toDF("shingle", "anchor")
     touching = cells.join(anchors, "shingle").where(
-        "cell.component_id != anchor.component_id AND cell.size <= anchor.reach AND anchor.size <= cell.reach"
+        "(cell.slack < 0 OR cell.component_id < anchor.component_id)"
+        " AND cell.size <= anchor.reach AND anchor.size <= cell.reach"
     )
     smaller, larger = F.least("cell", "anchor"), F.greatest("cell", "anchor")
     return touching.select("shingle", smaller["component_id"].alias("component_id"), larger.alias("host"))

@@ -1,14 +1,14 @@
 """Near dedup against the comparison of all pairs, also where the forest is crowded."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import near_dedup, queries, queries_sql
-from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.components import connected_components, with_component
 from tallyhouse.llm.lsh_forest import Forest
 from tallyhouse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, invented_words, with_clashing_columns, words_of
@@ -42,6 +42,21 @@ def edited(words, edits, seed):
     return " ".join(words)
 
 
+def variants(words, edits, seeds):
+    """Texts that each replace `edits` words by words of their own."""
+    texts = []
+    for seed in seeds:
+        replaced = dict(zip(random.Random(seed).sample(range(len(words)), edits), invented_words(edits, seed)))
+        texts.append(" ".join(replaced.get(at, word) for at, word in enumerate(words)))
+    return texts
+
+
+def sets_of(spark, texts):
+    shingles, offsets = Similarity().shingle_sets(pa.array(texts))
+    listed = (shingles[start:end].tolist() for start, end in pairwise(offsets))
+    return frame(spark, "doc_id long, shingles array<long>", enumerate(listed))
+
+
 def hard_corpus():
     """A large group with members on both sides of the threshold, a shared passage, a chain, and borderline pairs."""
     base, passage, stream = invented_words(150, 1), invented_words(80, 2), invented_words(400, 3)
@@ -71,6 +86,29 @@ def test_the_exact_search_finds_all_that_crowded_neighbours_miss(spark, as_if_la
     assert rows(near_duplicate_groups(documents(spark, texts), Similarity(5))) == brute_force(texts, 5)
 
 
+def test_deviations_alone_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_MAX_ANCHORS", 0)
+    base = invented_words(150, 7)
+    texts = [*hard_corpus(), *variants(base, 1, range(600, 620)), *variants(base[:80], 2, range(620, 680))]
+    sets = sets_of(spark, texts).where("size(shingles) > 0")
+    pairs = combinations([(doc_id, set(shingles)) for doc_id, shingles in rows(sets)], 2)
+    links = {(a, b) for (a, one), (b, other) in pairs if 100 * len(one & other) >= 80 * len(one | other)}
+
+    postings = near_dedup._postings(sets, frame(spark, "doc_id long, component_id long", []), Similarity())
+    met = postings.alias("a").join(postings.alias("b"), "shingle").where("a.size <= b.reach AND b.size <= a.reach")
+    assert len(links) > 200 and links <= set(rows(met.select("a.doc_id", "b.doc_id").distinct()))
+
+
+def test_variants_just_below_the_threshold_are_not_all_paired(spark):
+    texts = variants(invented_words(150, 1), 3, range(10, 610))
+    components = frame(spark, "doc_id long, component_id long", [row[::2] for row in brute_force(texts, 5)])
+    sets = sets_of(spark, texts)
+    by_shingles = with_component(near_dedup._prefix_postings(sets, Similarity()), components)
+    by_deviations = near_dedup._postings(sets, components, Similarity())
+    many, few = (near_dedup._possible_contacts(postings).count() for postings in (by_shingles, by_deviations))
+    assert 10 * few < many
+
+
 def test_a_crowd_gets_one_candidate_per_entry_and_spreads_over_tasks(spark, as_if_large):
     forest, base = Forest(trees=4), invented_words(300, 1)
     shingles, offsets = Similarity().shingle_sets(pa.array([edited(base, 1, seed) for seed in range(10, 2010)]))
