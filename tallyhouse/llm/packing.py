@@ -157,7 +157,7 @@ def place_pieces(
     """Add or replace each piece's `sequence_id` and its `offset` there, which runs from 0 without gaps.
 
     Pieces are dealt to shards by a hash of `doc_id` and `piece`, so every shard has the corpus's mix of lengths,
-    whatever its sources. Each shard is packed longest first as its rows stream by; only open bins are held in memory.
+    whatever its sources. A task packs one shard, longest first as its rows stream by, and holds only the open bins.
     Equal lengths go in the order of `doc_id` and `piece`, so the plan does not depend on the partitioning.
 
     The pieces are stored and counted first, unless `expected_pieces` says about how many they are.
@@ -184,7 +184,7 @@ def place_pieces(
             yield pa.record_batch([*batch.columns[:-2], sequence_ids, offsets], schema=batch.schema)
 
     prepare_workers(pieces.sparkSession)
-    in_shards = dealt.repartition(4 * shards, "sequence_id")
+    in_shards = dealt.repartitionById(shards, F.col("sequence_id").cast("int"))
     return in_shards.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece").mapInArrow(
         pack, dealt.schema
     )

@@ -83,6 +83,13 @@ def test_the_plan_does_not_depend_on_the_partitioning(spark):
         packing.place_pieces(pieces, 50).collect()
 
 
+def test_no_task_packs_more_than_one_shard(spark):
+    pieces = spark.range(6000).selectExpr("id AS doc_id", "0 AS piece", "pmod(hash(id), 90) + 1 AS length")
+    placed = packing.place_pieces(pieces, 100, pieces_per_shard=300)
+    counts = [count for _, count in rows(placed.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(counts) == 6000 and len(counts) == 21 and max(counts) < 400
+
+
 def test_a_tokenizer_with_a_normalizer_encodes_whole_texts(tokenizer, expected_ids):
     definition = json.loads(tokenizer.definition) | {"normalizer": {"type": "Lowercase"}}
     folding = packing.DocumentTokenizer(json.dumps(definition))
