@@ -18,11 +18,19 @@ from tallyhouse.llm.columns import text_or_empty, with_fields
 # A sentence can be known only if it has one of these words. Texts without any are not split at all.
 _LEGAL_WORDS = (
     r"(?i)licen[cs]|copyright|©|\(c\)|rights|permission|redistribut|public\W+domain|commons|\bcc[ -]?(?:by|0)"
-    r"|\b[al]?gpl|endorse|advertising|misrepresented|warrant"
+    r"|\b[al]?gpl|endorse|advertising|misrepresented|warrant|vorbehalten|droits|derechos"
 )
 _SENTENCE_BREAK = r"""(?<=\.)(?<!\b[vV]\.)["')*/]*+\s++|\n[ \t\r*#/]*+\n"""
 
-# Steps from a sentence in lower case to its normal form: words and version numbers between single spaces.
+# How a licence's own text begins, and how its name begins where it is listed after another.
+_TITLES = (
+    r"(?:apache|boost software|eclipse public|mozilla public|gnu(?: [a-z]+){2,3}) license version [0-9]"
+    r"|(?:the )?(?:mit|isc|bsd [23] clause) license(?: mit)? ?(?:copyright|$)"
+)
+_NAME_STARTS = r"(?:the )?(?:apache|boost|bsd|bsl|cc by|cc0|epl|gnu|[al]?gpl|isc|mit|mozilla|mpl|unlicense|zlib)\b"
+
+# Steps from a sentence in lower case to its normal form: words and version numbers between single spaces. The last two
+# put "under" before a title and before each later licence of a list, so that they read like any other notice.
 _NORMALISATION = (
     (r"©|\(c\)", " copyright "),
     ("licenc", "licens"),
@@ -30,6 +38,8 @@ _NORMALISATION = (
     (r"(?:\b|(?<=gpl))v\.? ?(?=[0-9])", " version "),
     (r"(?:[^\p{L}0-9.]|(?<![0-9])\.|\.(?![0-9]))++", " "),
     (r"(version|gpl|apache) ([0-9])(?![0-9.])", "$1 $2.0"),
+    (rf"^ ?(?={_TITLES})", "under "),
+    (rf"(?:\b(?:under|identifier) |\G(?!^))(?:\S++ ){{1,10}}?(?:or|and) (?={_NAME_STARTS})", "$0under "),
 )
 
 _UNDER = "(?:(?:under|subject to|governed by|covered by)(?: the terms(?: and conditions)? of)?|license(?: identifier)?)"
@@ -48,6 +58,9 @@ SENTENCES = {
     "BSD_ENDORSEMENT": "be used to endorse or promote products",
     "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose",
     "ZLIB_ORIGIN": "the origin of this software must not be misrepresented",
+    "ZLIB": rf"{_NAMED}zlib\b(?: license)?",
+    "BOOST_GRANT": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "BOOST": rf"{_NAMED}(?:boost software license|bsl(?= 1\.0))",
     "UNLICENSE": f"free and unencumbered software released into the public domain|{_NAMED}unlicense",
     "PUBLIC_DOMAIN": "(?:released into|dedicated to|placed in|work is in) the public domain",
     "MIT": rf"{_NAMED}mit\b(?: license)?",
@@ -70,7 +83,7 @@ SENTENCES = {
     "OR_LATER": "or (?:at your option )?(?:any )?later",
     "OTHER_LICENSE": "licensed under",
     "COPYRIGHT": "(?:copyright )++(?:19|20)[0-9]{2}",
-    "ALL_RIGHTS": "all rights reserved",
+    "ALL_RIGHTS": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
     "NO_WARRANTY": "without (?:any )?warrant|warranties .{0,200}are disclaimed",
 }
 
@@ -84,7 +97,8 @@ RULES = (
     ("MIT", "MIT_GRANT MIT_NOTICE|MIT"),
     ("MIT-0", "MIT_GRANT NO_WARRANTY"),
     ("ISC", "ISC_GRANT|ISC"),
-    ("Zlib", "ZLIB_GRANT ZLIB_ORIGIN"),
+    ("Zlib", "ZLIB_GRANT ZLIB_ORIGIN|ZLIB"),
+    ("BSL-1.0", "BOOST_GRANT|BOOST"),
     ("$1-$2-or-later", r"([AL]?GPL|GFDL) V(\S+) OR_LATER"),
     ("$1-$2-only", r"([AL]?GPL|GFDL) V(\S+)"),
     ("Apache-$1", r"APACHE V(\S+)"),
@@ -110,7 +124,7 @@ USAGE = {
     "no_derivatives": "-ND",
     "unrecognised": "unrecognised",
     "copyleft": "GPL|GFDL|MPL|EPL|-SA",
-    "permissive": "Apache|BSD|CC-BY|ISC|MIT|Zlib",
+    "permissive": "Apache|BSD|BSL|CC-BY|ISC|MIT|Zlib",
     "public_domain": "CC0|Unlicense|public-domain",
 }
 
@@ -119,8 +133,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Add or replace `licenses` (distinct, in the order of the text), the strictest `usage`, and `sentence_ids`.
 
     `sentence_ids` is the evidence: the identifiers of each known sentence. A grant that fits no rule, such as a cut-off
-    or altered licence text, is `unrecognised`. A null or empty text, like any without a licence, has empty lists and
-    the usage `none`. Every row's whole text is scanned on its own, repeated or not; other columns pass through.
+    or altered licence text, is `unrecognised`. Where a notice offers a choice, all its licences are listed, and the
+    strictest still sets the usage.
+
+    A null or empty text, like any without a licence, has empty lists and the usage `none`. Every row's whole text is
+    scanned on its own, repeated or not; other columns pass through.
     """
     text = text_or_empty()
     sentences = F.when(text.rlike(_LEGAL_WORDS), F.split(text, _SENTENCE_BREAK)).otherwise(F.array())

@@ -31,6 +31,15 @@ NOTICES = {
         "copyleft",
     ),
     "// SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+    "// SPDX-License-Identifier: Apache-2.0 OR MIT OR Zlib": (["Apache-2.0", "MIT", "Zlib"], "permissive"),
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)": (["GPL-2.0-or-later", "BSD-3-Clause"], "copyleft"),
+    "Dual licensed under the MIT License and the GPLv2.": (["MIT", "GPL-2.0-only"], "copyleft"),
+    "    Apache License\n    Version 2.0, January 2004\n\nTerms follow.": (["Apache-2.0"], "permissive"),
+    "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": (["AGPL-3.0-only"], "copyleft"),
+    "The MIT License (MIT)\nCopyright (c) 2020 Invented Works": (["MIT"], "permissive"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "TOUS DROITS RÉSERVÉS. Alle Rechte vorbehalten.": (["all-rights-reserved"], "reserved"),
+    "The MIT License is short, and MIT and the GPL are often compared.": ([], "none"),
     "Distributed under the AGPLv3.": (["AGPL-3.0-only"], "copyleft"),
     "This form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "LICENCED UNDER THE APACHE LICENCE, VERSION 2.0": (["Apache-2.0"], "permissive"),
