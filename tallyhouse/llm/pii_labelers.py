@@ -48,6 +48,12 @@ def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("double") <= 255)
 
 
+def _is_ipv6(value: Column) -> Column:
+    groups, gaps = (F.regexp_count(value, F.lit(part)) for part in ("[^:]+", "::"))
+    is_complete = ((gaps == 0) & (groups == 8)) | ((gaps == 1) & (groups < 8))
+    return is_complete & ~value.rlike(":::|^:[^:]|[^:]:$")
+
+
 def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
@@ -143,6 +149,36 @@ KINDS = (
         gazetteer=f"^{_any_of(TOKEN_PREFIXES)}",
         prevalence=0.3,
     ),
+    Kind(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]++-----END [A-Z ]{0,12}PRIVATE KEY-----",
+        cues="key pem private_key ssh",
+        layout="[A-Za-z0-9+/]{40}",
+        needs=("PRIVATE KEY-----",),
+    ),
+    Kind(
+        "url_login",
+        r"(?<=://)[\w.%-]++:[^\s/@]++(?=@)",
+        cues="amqp ftp http https mongodb mysql postgres postgresql redis",
+        needs=("://",),
+    ),
+    Kind(
+        "ipv6",
+        r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])",
+        cues="address host ip ipv6 server",
+        check=_is_ipv6,
+        # The first groups of global, unique local and link-local addresses.
+        gazetteer=r"(?i)^(?:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80):",
+        closed=True,
+        prevalence=0.4,
+        needs=(":",),
+    ),
+    Kind(
+        "mac_address",
+        r"(?<![\w:])\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?![\w:])",
+        cues="address bssid ether hwaddr mac",
+        needs=(":",),
+    ),
     Kind(
         "spelled_email",
         r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",

@@ -16,6 +16,10 @@ PERSONAL = {
     "Their SSN is 123-45-6789.": "Their SSN is [NATIONAL_ID].",
     "Pay to DE89 3704 0044 0532 0130 00 soon.": "Pay to [IBAN] soon.",
     'Set token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9" first.': 'Set token = "[SECRET]" first.',
+    f"Use\n-----BEGIN EC PRIVATE KEY-----\n{'MadeUp00' * 8}\n-----END EC PRIVATE KEY-----\n": "Use\n[PRIVATE_KEY]\n",
+    "Open postgres://kim:made-up@localhost/shop now.": "Open postgres://[URL_LOGIN]@localhost/shop now.",
+    "It came from 2001:db8::8a2e:370:7334 and 2001:db8:0:0:0:0:0:1.": "It came from [IPV6] and [IPV6].",
+    "The laptop has 00:00:5E:00:53:AF on its label.": "The laptop has [MAC_ADDRESS] on its label.",
     "Write to kim [at] example [dot] org now.": "Write to [SPELLED_EMAIL] now.",
     "We live at 12 Invented Street in town.": "We live at [STREET_ADDRESS] in town.",
     "The card 4111111111111112 was mistyped.": "The card [ACCOUNT_NUMBER] was mistyped.",
@@ -26,6 +30,7 @@ IMPERSONAL = [
     "See commit 0a1b2c3d4e5f60718293a4b5c6d7e8f901234567 for that.",
     "It has ISBN 9781234567891 and 300 pages.",
     "The Pacific Ocean lies west of South America.",
+    "At 12:30:45 the odds were 3:2:1, says std::dec at https://example.org:8080/a.",
     "Version 1.2.3.400 came out on 2020-01-15.",
 ]
 
