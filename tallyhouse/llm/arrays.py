@@ -84,6 +84,12 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """One column with the rows of `first` where `is_first` holds, and those of `second` elsewhere, each in order."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """A task's input, in its order, as tables of about `rows` rows."""
     held, count = [], 0

@@ -14,6 +14,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ class Vocabulary:
         hashes = arrays.hash_bytes(ranks)
         self.lookup = PerfectHash.of(hashes)
         by_slot = np.argsort(self.lookup.slots(hashes))
-        self.slot_tokens = np.array(list(ranks), object)[by_slot]
-        self.slot_ids = np.array([struct.pack("<I", rank) for rank in ranks.values()], object)[by_slot]
+        self.slot_tokens = pa.array(list(ranks), pa.large_binary()).take(by_slot)
+        self.slot_ids = np.array(list(ranks.values()), ID_TYPE)[by_slot]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Vocabulary:
@@ -60,12 +61,13 @@ class Vocabulary:
         data, token_offsets = arrays.unpack(self._tokens_by_id.take(np.minimum(ids, len(self._tokens_by_id) - 1)))
         return arrays.pack(data, token_offsets[offsets])
 
-    def _encode_pretokens(self, pieces: np.ndarray) -> np.ndarray:
-        slots = self.lookup.slots(arrays.hash_bytes(pieces))
-        ids = self.slot_ids[slots]
-        misses = np.flatnonzero(self.slot_tokens[slots] != pieces)
-        ids[misses] = np.fromiter(map(self._merged.__getitem__, pieces[misses]), object, len(misses))
-        return ids
+    def _encode_pretokens(self, pieces: pa.Array) -> pa.Array:
+        # A pre-token outside the vocabulary gets any slot or none, and fails the comparison either way.
+        slots = self.lookup.slots(arrays.hash_bytes(pieces.to_numpy(zero_copy_only=False))).clip(min=0)
+        is_token = np.asarray(pc.equal(self.slot_tokens.take(slots), pieces))
+        ids = self.slot_ids[slots[is_token]]
+        whole = arrays.pack(ids, np.arange(len(ids) + 1))
+        return arrays.interleave(is_token, whole, self._merged.ids_of(pieces.filter(~is_token)))
 
     @cached_property
     def _merged(self) -> RecentEncodings:

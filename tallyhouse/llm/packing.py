@@ -61,7 +61,7 @@ class DocumentTokenizer:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
         if self.is_plain_byte_level:
-            return encode_texts(texts, lambda pieces: list(map(self._recent.__getitem__, pieces)))
+            return encode_texts(texts, self._recent.ids_of)
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
 

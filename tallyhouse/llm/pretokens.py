@@ -10,11 +10,12 @@ Token ids are kept as training loaders read them: as bytes, each id a little-end
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm import arrays
 
@@ -26,33 +27,39 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _WHITE_SPACE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 
-class RecentEncodings(dict):
-    """Remembers the ids of short pre-tokens. When it is full, those not used since it was last full are forgotten.
+class RecentEncodings:
+    """Remembers the ids of short pre-tokens in a table of fixed size, 64 bytes to a slot.
 
+    Each pre-token has one slot, and pushes out whatever was there. The slot spells it in full, so a hit is never wrong.
     `encode` must not refer back to the owner. Such a cycle would keep this memory alive in a worker after its job.
     """
 
-    def __init__(self, encode: Callable[[bytes], bytes], capacity: int = 340_000, longest: int = 32) -> None:
-        super().__init__()
-        self.encode, self.capacity, self.longest = encode, capacity, longest
-        self.older: dict[bytes, bytes] = {}
+    _KEY_BYTES, _IDS_BYTES = 24, 40
 
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = self.older.pop(piece, None) or self.encode(piece)
-        if len(self) >= self.capacity:
-            self.older = dict(self)
-            self.clear()
-        if len(piece) <= self.longest:
-            self[piece] = ids
-        return ids
+    def __init__(self, encode: Callable[[bytes], bytes], capacity: int = 700_000) -> None:
+        self.encode = encode
+        self.table = np.zeros((capacity, self._KEY_BYTES + self._IDS_BYTES), np.uint8)
 
+    def ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each pre-token. Only those that are not remembered are encoded."""
+        keys = _padded(pieces, self._KEY_BYTES)
+        slots = reduce(lambda so_far, word: arrays.scramble(so_far ^ word), keys.view(np.uint64).T, 0) % len(self.table)
+        held_keys, held_ids = np.hsplit(self.table[slots], [self._KEY_BYTES])
+        is_held = (held_keys.view(np.uint64) == keys.view(np.uint64)).all(axis=1)
 
-def encode_texts(texts: pa.Array, encode_distinct: Callable[[np.ndarray], np.ndarray | list[bytes]]) -> pa.Array:
+        missing = pieces.filter(~is_held).to_numpy(zero_copy_only=False)
+        fresh = pa.array(list(map(self.encode, missing)), pa.large_binary())
+        new_keys, new_ids = keys[~is_held], _padded(fresh, self._IDS_BYTES)
+        fits = (new_keys[:, -1] < self._KEY_BYTES) & (new_ids[:, -1] < self._IDS_BYTES)
+        self.table[slots[~is_held][fits]] = np.hstack([new_keys, new_ids])[fits]
+        return arrays.interleave(is_held, _unpadded(held_ids[is_held]), fresh)
+
+
+def encode_texts(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The packed ids of each text, given a function from pre-tokens to their packed ids."""
     pieces, first_piece = split_pretokens(texts)
     encoded = pc.dictionary_encode(pieces)
-    distinct_ids = pa.array(encode_distinct(encoded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-    ids, piece_offsets = arrays.unpack(distinct_ids.take(encoded.indices))
+    ids, piece_offsets = arrays.unpack(encode_distinct(encoded.dictionary).take(encoded.indices))
     return arrays.pack(ids, piece_offsets[first_piece])
 
 
@@ -70,6 +77,20 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.pack(data, offsets), np.searchsorted(offsets, bounds)
 
 
+def _padded(values: pa.Array, width: int) -> np.ndarray:
+    """Each value as a row of `width` bytes. The last byte is its length, or `width` if it does not fit."""
+    data, offsets = arrays.unpack(values)
+    lengths = np.minimum(np.diff(offsets), width).astype(np.uint8)
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[offsets[:-1]]
+    rows *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    return arrays.pack(rows[np.arange(rows.shape[1], dtype=np.uint8) < rows[:, -1:]], arrays.offsets_of(rows[:, -1]))
+
+
 def _match_starts(points: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
     """Whether a match starts at each code point. `is_bound` marks where texts start, and the end of the last."""
     classes = _character_classes().take(points)

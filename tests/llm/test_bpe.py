@@ -2,6 +2,7 @@
 
 import hashlib
 import struct
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,24 @@ def test_broken_ids_and_bytes_have_a_defined_meaning(spark, vocabulary):
 def test_the_memory_of_encodings_is_bounded():
     recent = RecentEncodings(bytes.upper, capacity=10)
     pieces = [b"x%d" % (number % 37) for number in range(500)] + [b"y" * 100]
-    assert [recent[piece] for piece in pieces] == [piece.upper() for piece in pieces]
-    assert len(recent) + len(recent.older) <= 20 and b"y" * 100 not in recent
+    for _ in range(3):
+        assert recent.ids_of(pa.array(pieces, pa.large_binary())).to_pylist() == [piece.upper() for piece in pieces]
+    assert recent.table.nbytes == 640 and b"yyy" not in recent.table.tobytes()
+
+
+@pytest.mark.parametrize(("size", "ids_size", "encodings"), [(23, 39, 1), (24, 4, 2), (1, 40, 2), (256 + 5, 4, 2)])
+def test_a_pretoken_is_encoded_again_only_if_it_does_not_fit_a_slot(size, ids_size, encodings):
+    encode = Mock(return_value=b"i" * ids_size)
+    recent = RecentEncodings(encode, capacity=1)
+    for _ in range(2):
+        assert recent.ids_of(pa.array([b"x" * size], pa.large_binary())).to_pylist() == [b"i" * ids_size]
+    assert encode.call_count == encodings
+
+
+def test_pretokens_that_differ_only_in_trailing_zeros_are_told_apart():
+    recent = RecentEncodings(bytes.upper, capacity=1)
+    for piece in b"\0", b"a", b"a\0", b"a\0\0", b"a":
+        assert recent.ids_of(pa.array([piece], pa.large_binary())).to_pylist() == [piece.upper()]
 
 
 def test_the_query_digests_every_document(spark, expected_ids):
