@@ -1,9 +1,11 @@
 """Scores and attributions against a walk through the trees and against Shapley's formula over all subsets."""
 
 import math
+import random
 from functools import cache
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,46 @@ def test_small_trees_match_brute_force_also_on_their_thresholds(spark):
         assert shapley[2] == 0
 
 
+def random_tree(chance, depth):
+    """A full tree over four features. Its thresholds repeat, so some leaves are out of reach."""
+    inner = 2**depth - 1
+    nodes = [None] * inner + [leaf(chance.gauss(0, 1), chance.randint(1, 9)) for _ in range(inner + 1)]
+    for at in reversed(range(inner)):
+        below, above = 2 * at + 1, 2 * at + 2
+        cover = nodes[below].cover + nodes[above].cover
+        nodes[at] = Node(chance.randrange(4), float(chance.randrange(1, 8)), below, above, None, cover)
+    return nodes
+
+
+def comparisons(monkeypatch, column):
+    """How often a column of an ensemble compares one batch with a threshold."""
+    made = []
+
+    class Batch(np.ndarray):
+        def __lt__(self, threshold):
+            made.append(threshold)
+            return np.asarray(self) < threshold
+
+    batch = np.array([[0.0, 6.0, 6.0, 9.0], [0.0, -1.0, 1.0, 1.0], [0.0] * 4]).view(Batch)
+    monkeypatch.setattr(TreeEnsemble, "_apply", lambda ensemble, compute, result_type: compute(batch))
+    column()
+    return len(made)
+
+
+def test_shallow_and_deep_trees_match_brute_force(spark):
+    chance = random.Random(3)
+    ensemble = TreeEnsemble(("a", "b", "c", "d"), [random_tree(chance, depth) for depth in (0, 1, 3, 6, 6, 10)])
+    points = [[float(chance.randrange(9)) for _ in range(4)] for _ in range(61)]
+    table = frame(spark, "a double, b double, c double, d double", points).coalesce(1)
+    for *row, log_odds, shapley in table.select("*", ensemble.log_odds(), ensemble.attributions()).collect():
+        expected_log_odds, _, expected_shapley = brute_force(ensemble, row)
+        assert [log_odds, *shapley] == pytest.approx([expected_log_odds, *expected_shapley], abs=1e-12)
+
+
+def test_attribution_compares_a_batch_once_per_distinct_split(monkeypatch):
+    assert comparisons(monkeypatch, TreeEnsemble(SMALL.features, SMALL.trees * 20).attributions) == 3
+
+
 def test_request_attributions_match_brute_force_and_add_up_to_the_decisions(spark):
     data_dir = data_folder("sf0.001")
     ensemble = TreeEnsemble.from_table(read_table(spark, data_dir, "model_trees"), FEATURES)
