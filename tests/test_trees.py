@@ -117,6 +117,18 @@ def test_attribution_compares_a_batch_once_per_distinct_split(monkeypatch):
     assert comparisons(monkeypatch, TreeEnsemble(SMALL.features, SMALL.trees * 20).attributions) == 3
 
 
+def test_scoring_compares_a_batch_once_per_distinct_split(monkeypatch):
+    assert comparisons(monkeypatch, TreeEnsemble(SMALL.features, SMALL.trees * 20).log_odds) == 3
+
+
+def test_one_batch_can_reach_hundreds_of_leaves(spark):
+    halves = [(2 * step + 1) * 256 / 2**depth for depth in range(9) for step in range(2**depth)]
+    splits = [Node(0, threshold, 2 * at + 1, 2 * at + 2, None, 1) for at, threshold in enumerate(halves)]
+    rounding_down = TreeEnsemble(("id",), [splits + [leaf(float(number), 1) for number in range(512)]])
+    scored = spark.range(515, numPartitions=1).select("id", rounding_down.log_odds())
+    assert rows(scored) == [(number, min(number, 511)) for number in range(515)]
+
+
 def test_request_attributions_match_brute_force_and_add_up_to_the_decisions(spark):
     data_dir = data_folder("sf0.001")
     ensemble = TreeEnsemble.from_table(read_table(spark, data_dir, "model_trees"), FEATURES)
