@@ -1,5 +1,7 @@
 """Training, saving and reloading models, judged on held-out rows."""
 
+import random
+
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -133,6 +135,44 @@ def test_boosting_keeps_the_best_round(small, warehouse, settings):
     assert (area.positives + area.negatives, area.auc) == (curve.validation_rows, pytest.approx(curve.best_auc))
 
 
+def risky_by_sum(spark, count):
+    """Transactions made up for the test, which are frauds if four of their features add up to much."""
+    chance = random.Random(1)
+    drawn = ({name: chance.random() for name in ("c1", "c6", "c13", "d1")} for _ in range(count))
+    changes = [{**numbers, "isfraud": int(sum(numbers.values()) > 2)} for numbers in drawn]
+    return labelled_transactions(raw(spark, "card_transactions", changes))
+
+
+@pytest.fixture
+def fitted_rounds(monkeypatch):
+    """How many trees each fit has been asked for."""
+    asked, fit = [], GBTClassifier.fit
+
+    def recording_fit(booster, examples):
+        asked.append(booster.getMaxIter())
+        return fit(booster, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    return asked
+
+
+def test_a_search_over_many_rows_grows_no_tree_twice(spark, warehouse, fitted_rounds):
+    settings = BoostingSettings(max_rounds=12, max_depth=2, patience=2)
+    curve = training.find_best_round(risky_by_sum(spark, 1000), warehouse, settings).first()
+    assert curve.rounds_run > 3 and fitted_rounds == [12]
+
+
+def test_a_search_that_runs_out_of_trees_doubles_them_and_keeps_its_curve(spark, warehouse, fitted_rounds):
+    def curve(patience):
+        settings = BoostingSettings(max_rounds=24, max_depth=2, patience=patience)
+        return training.find_best_round(labelled, warehouse, settings).first().auc_by_round
+
+    labelled = risky_by_sum(spark, 200)
+    in_one_fit, refitted = curve(patience=24), curve(patience=5)
+    assert fitted_rounds[:3] == [24, 6, 12]
+    assert len(refitted) > 6 and refitted == in_one_fit[: len(refitted)]
+
+
 def test_no_model_goes_into_service_without_frauds_to_learn_from(spark, warehouse):
     harmless = labelled_transactions(raw(spark, "card_transactions", [{}] * 20))
     with pytest.raises(ModelError):
